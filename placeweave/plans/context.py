@@ -11,10 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from placeweave.operators import reconcile as rc
 from placeweave.operators import standardize as st
+from placeweave.operators.reconcile import with_ids
 from placeweave.sources.tables import output_root, read_raw, zone_path
 
 
@@ -81,7 +80,4 @@ class Inputs:
     def out(self, zone: str, table: str) -> str:
         return zone_path(output_root(self.spark, self.raw_dir), zone, table)
 
-
-def with_ids(df: DataFrame) -> DataFrame:
-    """Rows whose district_id and neighborhood_id are both present."""
-    return df.where(F.col("district_id").isNotNull() & F.col("neighborhood_id").isNotNull())
+__all__ = ["Inputs", "with_ids"]

@@ -1,0 +1,291 @@
+"""DuckDB SQL that states, independently of Spark, what the jobs return.
+
+Each constant is one statement over the raw tables registered as views under
+their own names. Tests run it beside the Spark job and compare the rows.
+Building blocks (name key, lenient casts, the formatted and reconciled
+sources) are shared fragments so every statement spells them the same way.
+"""
+
+from __future__ import annotations
+
+
+def name_key_sql(expr: str) -> str:
+    """Name key in DuckDB: accents stripped, separator runs to one space, lower, trim."""
+    return f"trim(lower(regexp_replace(strip_accents({expr}), '[-''’ \\t\\n\\v\\f\\r]+', ' ', 'g')))"
+
+
+def _trim_ws(expr: str) -> str:
+    return f"regexp_replace({expr}, '^[ \\t\\n\\v\\f\\r]+|[ \\t\\n\\v\\f\\r]+$', '', 'g')"
+
+
+def lenient_int_sql(expr: str) -> str:
+    t = _trim_ws(expr)
+    return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END)"
+
+
+def lenient_double_sql(expr: str) -> str:
+    t = _trim_ws(expr)
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({t} AS DOUBLE) END)"
+    )
+
+
+LISTING_COLUMNS_SQL = (
+    "propertyCode, source_file, fetched_at, thumbnail, externalReference, "
+    "CAST(numPhotos AS INTEGER) AS numPhotos, floor, price, propertyType, operation, size, exterior, "
+    "CAST(rooms AS INTEGER) AS rooms, CAST(bathrooms AS INTEGER) AS bathrooms, address, province, "
+    "municipality, district, country, neighborhood, latitude, longitude, showAddress, url, distance, "
+    "hasVideo, status, newDevelopment, hasLift, priceByArea, detailedType, suggestedTexts, hasPlan, "
+    "has3DTour, has360, hasStaging, topNewDevelopment, parkingSpace"
+)
+LISTING_OUT_COLUMNS_SQL = (
+    "propertyCode, source_file, fetched_at, thumbnail, externalReference, numPhotos, floor, price, "
+    "propertyType, operation, size, exterior, rooms, bathrooms, address, province, municipality, "
+    "district, country, neighborhood, latitude, longitude, showAddress, url, distance, hasVideo, "
+    "status, newDevelopment, hasLift, priceByArea, detailedType, suggestedTexts, hasPlan, has3DTour, "
+    "has360, hasStaging, topNewDevelopment, parkingSpace"
+)
+
+FORMATTED_LISTINGS_CTE = f"""
+fl AS (
+  SELECT {LISTING_COLUMNS_SQL},
+         {name_key_sql('district')} AS district_n, {name_key_sql('neighborhood')} AS neighborhood_n
+  FROM listing_snapshot
+  WHERE municipality = 'Rocafosca' AND district IS NOT NULL AND neighborhood IS NOT NULL
+)"""
+
+FORMATTED_INCOME_CTE = f"""
+fi AS (
+  SELECT district_name AS district, {lenient_int_sql('data_year')} AS year,
+         neighborhood_name AS neighborhood, tract_code AS tract,
+         {lenient_double_sql('income_index')} AS average_family_income,
+         {lenient_int_sql('residents')} AS population,
+         {name_key_sql('district_name')} AS district_n, {name_key_sql('neighborhood_name')} AS neighborhood_n
+  FROM income_row
+  WHERE district_name IS NOT NULL AND neighborhood_name IS NOT NULL
+)"""
+
+RECORDS_CTE = """
+rec AS (
+  SELECT request_url, fetched_at, unnest(result.records) AS r
+  FROM unemployment_page WHERE success
+)"""
+
+FORMATTED_UNEMPLOYMENT_CTE = f"""{RECORDS_CTE},
+latest AS (
+  SELECT r.* FROM rec
+  QUALIFY row_number() OVER (PARTITION BY r._id ORDER BY fetched_at DESC) = 1
+),
+fu AS (
+  SELECT Nom_Districte AS district, Nom_Barri AS neighborhood, Seccio_Censal AS tract,
+         {lenient_int_sql('"Any"')} AS year, {lenient_int_sql('Mes')} AS month,
+         {lenient_int_sql('Nombre')} AS count, Demanda_ocupacio AS demand_type, Sexe AS sex,
+         {name_key_sql('Nom_Districte')} AS district_n, {name_key_sql('Nom_Barri')} AS neighborhood_n
+  FROM latest
+  WHERE Nom_Districte <> 'No consta' AND Nom_Barri <> 'No consta'
+)"""
+
+
+def _reconciled(alias: str, source: str, lookup: str) -> str:
+    return f"""
+{alias} AS (
+  SELECT s.*, l.district_n_reconciled, l.neighborhood_n_reconciled, l.district_id, l.neighborhood_id
+  FROM {source} s LEFT JOIN {lookup} l
+    ON s.district_n = l.district_n AND s.neighborhood_n = l.neighborhood_n
+)"""
+
+
+RECONCILED_CTES = f"""WITH {FORMATTED_LISTINGS_CTE}, {FORMATTED_INCOME_CTE}, {FORMATTED_UNEMPLOYMENT_CTE},
+{_reconciled('rl', 'fl', 'portal_lookup')},
+{_reconciled('ie', 'fi', 'official_lookup')},
+{_reconciled('ur', 'fu', 'official_lookup')},
+totals AS (
+  SELECT district_id, neighborhood_id, district_n, neighborhood_n, district_n_reconciled,
+         neighborhood_n_reconciled, CAST(sum(count) AS BIGINT) AS annual_unemployment
+  FROM ur GROUP BY ALL
+),
+lu AS (
+  SELECT rl.district_id, rl.neighborhood_id, rl.district_n, rl.neighborhood_n,
+         {', '.join('rl.' + c.strip() for c in LISTING_OUT_COLUMNS_SQL.split(','))},
+         rl.district_n_reconciled, rl.neighborhood_n_reconciled, t.annual_unemployment
+  FROM rl LEFT JOIN totals t ON rl.district_id = t.district_id AND rl.neighborhood_id = t.neighborhood_id
+),
+place_income AS (
+  SELECT district_id, neighborhood_id, year,
+         sum(CASE WHEN average_family_income IS NOT NULL AND population IS NOT NULL
+                  THEN average_family_income * population END)
+           / nullif(sum(CASE WHEN average_family_income IS NOT NULL AND population IS NOT NULL
+                             THEN population END), 0) AS income,
+         CAST(sum(population) AS BIGINT) AS population,
+         count(DISTINCT tract) AS tracts, count(*) AS lines
+  FROM ie WHERE district_id IS NOT NULL AND neighborhood_id IS NOT NULL
+  GROUP BY ALL
+)"""
+
+FORMAT_LISTINGS_SQL = f"WITH {FORMATTED_LISTINGS_CTE} SELECT * FROM fl"
+FORMAT_INCOME_SQL = f"WITH {FORMATTED_INCOME_CTE} SELECT * FROM fi"
+FORMAT_UNEMPLOYMENT_SQL = f"WITH {FORMATTED_UNEMPLOYMENT_CTE} SELECT * FROM fu"
+LISTINGS_WITH_UNEMPLOYMENT_SQL = f"{RECONCILED_CTES} SELECT * FROM lu"
+INCOME_EXTENDED_SQL = f"""{RECONCILED_CTES}
+SELECT district_n, neighborhood_n, district, year, neighborhood, tract, average_family_income,
+       population, district_n_reconciled, neighborhood_n_reconciled, district_id, neighborhood_id
+FROM ie"""
+UNEMPLOYMENT_RECONCILED_SQL = f"{RECONCILED_CTES} SELECT * FROM ur"
+UNEMPLOYMENT_TOTALS_SQL = f"{RECONCILED_CTES} SELECT * FROM totals"
+INCOME_BY_NEIGHBOURHOOD_YEAR_SQL = f"{RECONCILED_CTES} SELECT * FROM place_income"
+LANDING_TO_FORMATTED_SQL = f"""{RECONCILED_CTES}
+SELECT 'listings' AS source, (SELECT count(*) FROM listing_snapshot) AS rows_read,
+       (SELECT count(*) FROM fl) AS rows_kept,
+       (SELECT count(*) FROM fl JOIN portal_lookup l USING (district_n, neighborhood_n)) AS rows_matched
+UNION ALL
+SELECT 'income', (SELECT count(*) FROM income_row), (SELECT count(*) FROM fi),
+       (SELECT count(*) FROM fi JOIN official_lookup l USING (district_n, neighborhood_n))
+UNION ALL
+SELECT 'unemployment', (SELECT count(*) FROM rec), (SELECT count(*) FROM fu),
+       (SELECT count(*) FROM fu JOIN official_lookup l USING (district_n, neighborhood_n))"""
+FORMATTED_TO_EXPLOITATION_SQL = f"""{RECONCILED_CTES}
+SELECT 'listings_unemployment' AS name, (SELECT count(*) FROM lu) AS rows
+UNION ALL SELECT 'income_extended', (SELECT count(*) FROM ie)"""
+
+INCOME_YOY_CHANGE_SQL = f"""{RECONCILED_CTES}
+SELECT a.district_id, a.neighborhood_id, a.year, a.income, b.income AS previous_income,
+       CASE WHEN b.income <> 0 THEN 100.0 * (a.income - b.income) / b.income END AS change_pct
+FROM place_income a LEFT JOIN place_income b
+  ON a.district_id = b.district_id AND a.neighborhood_id = b.neighborhood_id AND b.year = a.year - 1"""
+
+INCOME_RANK_BY_YEAR_SQL = f"""{RECONCILED_CTES}
+SELECT year, district_id, neighborhood_id, income,
+       CAST(rank() OVER (PARTITION BY year ORDER BY income DESC) AS INTEGER) AS rank,
+       CAST(count(*) OVER (PARTITION BY year) AS INTEGER) AS places
+FROM place_income WHERE income IS NOT NULL"""
+
+UNEMPLOYMENT_MONTHLY_BY_NEIGHBOURHOOD_SQL = f"""{RECONCILED_CTES}
+SELECT district_id, neighborhood_id, year, month, demand_type,
+       CAST(sum(count) AS BIGINT) AS job_seekers, count(*) AS records,
+       count(*) FILTER (WHERE count IS NULL) AS suppressed
+FROM ur WHERE district_id IS NOT NULL AND neighborhood_id IS NOT NULL GROUP BY ALL"""
+
+_REGISTERED = "ur WHERE district_id IS NOT NULL AND neighborhood_id IS NOT NULL AND demand_type = 'Atur Registrat'"
+
+UNEMPLOYMENT_SEX_SHARE_SQL = f"""{RECONCILED_CTES},
+s AS (
+  SELECT district_id, neighborhood_id, year,
+         CAST(coalesce(sum(CASE WHEN sex = 'Dones' THEN count END), 0) AS BIGINT) AS women,
+         CAST(coalesce(sum(CASE WHEN sex = 'Homes' THEN count END), 0) AS BIGINT) AS men
+  FROM {_REGISTERED} GROUP BY ALL)
+SELECT *, CASE WHEN women + men <> 0 THEN women / (women + men) END AS women_share FROM s"""
+
+UNEMPLOYMENT_PER_CAPITA_SQL = f"""{RECONCILED_CTES},
+u AS (
+  SELECT district_id, neighborhood_id, year, sum(count) / count(DISTINCT month) AS avg_monthly_unemployed
+  FROM {_REGISTERED} GROUP BY ALL)
+SELECT u.district_id, u.neighborhood_id, u.year, u.avg_monthly_unemployed, p.population,
+       1000.0 * u.avg_monthly_unemployed / p.population AS per_1000
+FROM u JOIN place_income p USING (district_id, neighborhood_id, year) WHERE p.population > 0"""
+
+UNEMPLOYMENT_TREND_YOY_SQL = f"""{RECONCILED_CTES},
+u AS (SELECT district_id, neighborhood_id, year, CAST(sum(count) AS BIGINT) AS unemployed FROM {_REGISTERED} GROUP BY ALL)
+SELECT a.district_id, a.neighborhood_id, a.year, a.unemployed, b.unemployed AS previous,
+       CASE WHEN b.unemployed <> 0 THEN 100.0 * (a.unemployed - b.unemployed) / b.unemployed END AS change_pct
+FROM u a LEFT JOIN u b ON a.district_id = b.district_id AND a.neighborhood_id = b.neighborhood_id AND b.year = a.year - 1"""
+
+_LATEST_INCOME = """
+latest_income AS (
+  SELECT district_id, neighborhood_id, year AS income_year, income AS average_family_income, population
+  FROM place_income WHERE income IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY district_id, neighborhood_id ORDER BY year DESC) = 1
+)"""
+
+UNEMPLOYMENT_WITH_INCOME_SQL = f"""{RECONCILED_CTES}, {_LATEST_INCOME}
+SELECT t.*, l.income_year, l.average_family_income, l.population
+FROM totals t LEFT JOIN latest_income l ON t.district_id = l.district_id AND t.neighborhood_id = l.neighborhood_id"""
+
+LISTINGS_WITH_INDICATORS_SQL = f"""{RECONCILED_CTES}, {_LATEST_INCOME}
+SELECT lu.*, l.income_year, l.average_family_income, l.population
+FROM lu LEFT JOIN latest_income l ON lu.district_id = l.district_id AND lu.neighborhood_id = l.neighborhood_id"""
+
+_RL_IDS = "rl WHERE district_id IS NOT NULL AND neighborhood_id IS NOT NULL"
+
+PRICE_VS_UNEMPLOYMENT_SQL = f"""{RECONCILED_CTES},
+p AS (SELECT district_id, neighborhood_id, avg(CASE WHEN priceByArea > 0 THEN priceByArea END) AS avg_price_per_m2
+      FROM {_RL_IDS} GROUP BY ALL),
+t AS (SELECT district_id, neighborhood_id, CAST(sum(annual_unemployment) AS BIGINT) AS annual_unemployment FROM totals GROUP BY ALL),
+j AS (SELECT p.*, t.annual_unemployment FROM p LEFT JOIN t USING (district_id, neighborhood_id)),
+c AS (SELECT CASE WHEN count(*) >= 2 AND stddev_pop(avg_price_per_m2) > 0 AND stddev_pop(annual_unemployment) > 0
+                  THEN corr(avg_price_per_m2, annual_unemployment) END AS correlation
+      FROM j WHERE avg_price_per_m2 IS NOT NULL AND annual_unemployment IS NOT NULL)
+SELECT j.*, c.correlation FROM j, c"""
+
+LISTINGS_PER_CAPITA_SQL = f"""{RECONCILED_CTES},
+l AS (SELECT district_id, neighborhood_id, count(DISTINCT propertyCode) AS listings FROM {_RL_IDS} GROUP BY ALL),
+p AS (SELECT district_id, neighborhood_id, year AS population_year, population FROM place_income WHERE population > 0
+      QUALIFY row_number() OVER (PARTITION BY district_id, neighborhood_id ORDER BY year DESC) = 1)
+SELECT l.district_id, l.neighborhood_id, l.listings, p.population_year, p.population,
+       1000.0 * l.listings / p.population AS per_1000
+FROM l LEFT JOIN p USING (district_id, neighborhood_id)"""
+
+AFFORDABILITY_BY_NEIGHBOURHOOD_SQL = f"""{RECONCILED_CTES}, {_LATEST_INCOME},
+m AS (SELECT district_id, neighborhood_id, median(CASE WHEN priceByArea > 0 THEN priceByArea END) AS median_price_per_m2
+      FROM {_RL_IDS} GROUP BY ALL)
+SELECT m.district_id, m.neighborhood_id, m.median_price_per_m2, l.income_year, l.average_family_income AS income,
+       CASE WHEN l.average_family_income <> 0 THEN m.median_price_per_m2 / l.average_family_income END AS ratio
+FROM m LEFT JOIN latest_income l USING (district_id, neighborhood_id)"""
+
+NEIGHBOURHOOD_PRICE_SUMMARY_SQL = f"""{RECONCILED_CTES}
+SELECT district_id, neighborhood_id, count(DISTINCT propertyCode) AS listings, count(*) AS observations,
+       median(CASE WHEN priceByArea > 0 THEN priceByArea END) AS median_price_per_m2,
+       avg(CASE WHEN price > 0 THEN price END) AS avg_price,
+       min(CASE WHEN price > 0 THEN price END) AS min_price,
+       max(CASE WHEN price > 0 THEN price END) AS max_price
+FROM {_RL_IDS} GROUP BY ALL"""
+
+DISTRICT_PRICE_ROLLUP_SQL = f"""{RECONCILED_CTES}
+SELECT CASE grouping(district_id, neighborhood_id) WHEN 0 THEN 'neighbourhood' WHEN 1 THEN 'district' ELSE 'all' END AS level,
+       district_id, neighborhood_id, count(*) AS observations,
+       avg(CASE WHEN priceByArea > 0 THEN priceByArea END) AS avg_price_per_m2
+FROM {_RL_IDS} GROUP BY ROLLUP (district_id, neighborhood_id)"""
+
+TOP_NEIGHBOURHOODS_BY_LISTINGS_SQL = f"""{RECONCILED_CTES}
+SELECT CAST(row_number() OVER (ORDER BY count(DISTINCT propertyCode) DESC, neighborhood_id) AS INTEGER) AS rank,
+       neighborhood_id, min(neighborhood_n_reconciled) AS label, count(DISTINCT propertyCode) AS listings
+FROM rl WHERE neighborhood_id IS NOT NULL GROUP BY neighborhood_id
+ORDER BY listings DESC, neighborhood_id LIMIT 10"""
+
+ROOMS_BY_DISTRICT_PIVOT_SQL = f"""{RECONCILED_CTES}
+SELECT district_id,
+       count(DISTINCT CASE WHEN rooms = 0 THEN propertyCode END) AS rooms_0,
+       count(DISTINCT CASE WHEN rooms = 1 THEN propertyCode END) AS rooms_1,
+       count(DISTINCT CASE WHEN rooms = 2 THEN propertyCode END) AS rooms_2,
+       count(DISTINCT CASE WHEN rooms = 3 THEN propertyCode END) AS rooms_3,
+       count(DISTINCT CASE WHEN rooms >= 4 THEN propertyCode END) AS rooms_4_plus
+FROM rl WHERE district_id IS NOT NULL GROUP BY district_id"""
+
+LISTING_FEATURE_MIX_SQL = f"""{RECONCILED_CTES}
+SELECT neighborhood_id, count(*) AS observations,
+       CASE WHEN count(hasLift) > 0 THEN count(*) FILTER (WHERE hasLift) / count(hasLift) END AS lift_share,
+       CASE WHEN count(exterior) > 0 THEN count(*) FILTER (WHERE exterior) / count(exterior) END AS exterior_share,
+       count(*) FILTER (WHERE parkingSpace IS NOT NULL AND parkingSpace.hasParkingSpace) / count(*) AS parking_share
+FROM rl WHERE neighborhood_id IS NOT NULL GROUP BY neighborhood_id"""
+
+PARKING_PRICE_STATS_SQL = f"""{RECONCILED_CTES}
+SELECT district_id, count(DISTINCT propertyCode) AS listings_with_parking,
+       count(*) FILTER (WHERE parkingSpace.isParkingSpaceIncludedInPrice) / count(*) AS included_share,
+       avg(parkingSpace.parkingSpacePrice) AS avg_parking_price
+FROM rl WHERE district_id IS NOT NULL AND parkingSpace IS NOT NULL AND parkingSpace.hasParkingSpace
+GROUP BY district_id"""
+
+COORDINATE_OUTLIERS_SQL = f"""{RECONCILED_CTES},
+r AS (SELECT * FROM rl WHERE neighborhood_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+c AS (SELECT neighborhood_id, median(latitude) AS c_lat, median(longitude) AS c_lon FROM r GROUP BY neighborhood_id),
+d AS (SELECT r.propertyCode, r.source_file, r.neighborhood_id, r.latitude, r.longitude,
+             2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(c.c_lat - r.latitude) / 2), 2)
+               + cos(radians(r.latitude)) * cos(radians(c.c_lat)) * pow(sin(radians(c.c_lon - r.longitude) / 2), 2)))) AS distance_km
+      FROM r JOIN c USING (neighborhood_id))
+SELECT * FROM d WHERE distance_km > 3"""
+
+PRICE_OUTLIERS_BY_NEIGHBOURHOOD_SQL = f"""{RECONCILED_CTES},
+r AS (SELECT propertyCode, source_file, neighborhood_id, priceByArea FROM rl WHERE neighborhood_id IS NOT NULL AND priceByArea > 0),
+q AS (SELECT neighborhood_id, quantile_cont(priceByArea, 0.25) AS q1, quantile_cont(priceByArea, 0.75) AS q3 FROM r GROUP BY neighborhood_id)
+SELECT r.*, q.q1, q.q3 FROM r JOIN q USING (neighborhood_id)
+WHERE r.priceByArea < q.q1 - 1.5 * (q.q3 - q.q1) OR r.priceByArea > q.q3 + 1.5 * (q.q3 - q.q1)"""
