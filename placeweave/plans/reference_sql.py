@@ -289,3 +289,159 @@ r AS (SELECT propertyCode, source_file, neighborhood_id, priceByArea FROM rl WHE
 q AS (SELECT neighborhood_id, quantile_cont(priceByArea, 0.25) AS q1, quantile_cont(priceByArea, 0.75) AS q3 FROM r GROUP BY neighborhood_id)
 SELECT r.*, q.q1, q.q3 FROM r JOIN q USING (neighborhood_id)
 WHERE r.priceByArea < q.q1 - 1.5 * (q.q3 - q.q1) OR r.priceByArea > q.q3 + 1.5 * (q.q3 - q.q1)"""
+
+_RECORDS_ONLY = "(SELECT unnest(result.records, recursive := true) FROM unemployment_page WHERE success)"
+
+COMPARE_SPELLINGS_SQL = f"""
+WITH names AS (
+  SELECT DISTINCT 'listings' AS source, neighborhood FROM listing_snapshot
+  UNION SELECT DISTINCT 'income', neighborhood_name FROM income_row
+  UNION SELECT DISTINCT 'unemployment', Nom_Barri FROM {_RECORDS_ONLY}
+  UNION SELECT DISTINCT 'official', neighborhood FROM official_lookup
+  UNION SELECT DISTINCT 'portal', neighborhood FROM portal_lookup
+), ranked AS (
+  SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY neighborhood NULLS FIRST) AS INTEGER) AS rank, neighborhood
+  FROM names
+)
+SELECT * FROM ranked WHERE rank <= 100"""
+
+SNAPSHOT_FILE_STATS_SQL = """
+SELECT source_file, CAST(strptime(substr(source_file, 1, 10), '%Y_%m_%d') AS DATE) AS snapshot_date,
+       count(*) AS rows, count(DISTINCT propertyCode) AS distinct_codes,
+       count(*) FILTER (WHERE municipality = 'Rocafosca') AS hub_rows,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM listing_snapshot GROUP BY source_file"""
+
+SNAPSHOT_FIELD_COVERAGE_SQL = """
+WITH f AS (
+  SELECT source_file, count(*) AS rows, count(externalReference) AS p0, count(floor) AS p1, count(hasLift) AS p2,
+         count(parkingSpace) AS p3, count(parkingSpace.parkingSpacePrice) AS p4, count(detailedType.subTypology) AS p5
+  FROM listing_snapshot GROUP BY source_file)
+SELECT source_file, 'externalReference' AS field, rows, p0 AS present FROM f
+UNION ALL SELECT source_file, 'floor', rows, p1 FROM f
+UNION ALL SELECT source_file, 'hasLift', rows, p2 FROM f
+UNION ALL SELECT source_file, 'parkingSpace', rows, p3 FROM f
+UNION ALL SELECT source_file, 'parkingSpace.parkingSpacePrice', rows, p4 FROM f
+UNION ALL SELECT source_file, 'detailedType.subTypology', rows, p5 FROM f"""
+
+DUPLICATE_ROW_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS "table", a.n AS rows, b.n AS distinct_rows, a.n - b.n AS repeated_rows
+FROM (SELECT count(*) AS n FROM {t}) a, (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM {t})) b"""
+    for t in ("listing_snapshot", "income_row", "unemployment_page", "official_lookup", "portal_lookup")
+)
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH l AS (
+  SELECT source_file,
+         CAST(floor((epoch_us(fetched_at) - epoch_us(CAST(strptime(substr(source_file, 1, 10), '%Y_%m_%d') AS DATE)::TIMESTAMP)) / 86400000000.0) AS INTEGER) AS lateness_days
+  FROM listing_snapshot)
+SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE lateness_days >= 1) AS late_rows, max(lateness_days) AS max_lateness_days
+FROM l GROUP BY source_file"""
+
+PAGE_FETCH_AUDIT_SQL = """
+WITH u AS (
+  SELECT request_url, count(*) AS responses, count(*) FILTER (WHERE NOT success) AS failed, count(DISTINCT fetched_at) AS fetches
+  FROM unemployment_page GROUP BY request_url),
+r AS (SELECT request_url, unnest(result.records, recursive := true) FROM unemployment_page WHERE success),
+v AS (SELECT request_url, _id, count(DISTINCT Nombre) + max(CASE WHEN Nombre IS NULL THEN 1 ELSE 0 END) AS n FROM r GROUP BY ALL),
+c AS (SELECT request_url, count(*) FILTER (WHERE n >= 2) AS revised_records FROM v GROUP BY request_url)
+SELECT u.*, coalesce(c.revised_records, 0) AS revised_records FROM u LEFT JOIN c USING (request_url)"""
+
+
+def _fails(expr: str, kind: str) -> str:
+    parsed = lenient_int_sql(expr) if kind == "int" else lenient_double_sql(expr)
+    return f"count(*) FILTER (WHERE {expr} IS NOT NULL AND {parsed} IS NULL)"
+
+
+LENIENT_CAST_REPORT_SQL = f"""
+SELECT 'income' AS source, 'data_year' AS "column", 'int' AS target_type, count(data_year) AS non_null_values, {_fails('data_year', 'int')} AS failed_values FROM income_row
+UNION ALL SELECT 'income', 'residents', 'int', count(residents), {_fails('residents', 'int')} FROM income_row
+UNION ALL SELECT 'income', 'income_index', 'double', count(income_index), {_fails('income_index', 'double')} FROM income_row
+UNION ALL SELECT 'unemployment', 'Any', 'int', count("Any"), {_fails('"Any"', 'int')} FROM {_RECORDS_ONLY}
+UNION ALL SELECT 'unemployment', 'Mes', 'int', count(Mes), {_fails('Mes', 'int')} FROM {_RECORDS_ONLY}
+UNION ALL SELECT 'unemployment', 'Nombre', 'int', count(Nombre), {_fails('Nombre', 'int')} FROM {_RECORDS_ONLY}"""
+
+LISTING_VALIDATION_QUARANTINE_SQL = """
+SELECT propertyCode, source_file, fetched_at, municipality, district, neighborhood,
+       CASE WHEN municipality IS NULL OR municipality <> 'Rocafosca' THEN 'other_municipality' ELSE 'incomplete_key' END AS reason
+FROM listing_snapshot
+WHERE municipality IS NULL OR municipality <> 'Rocafosca' OR district IS NULL OR neighborhood IS NULL"""
+
+INCOME_VALIDATION_REPORT_SQL = f"""
+WITH k AS (SELECT DISTINCT district_n, neighborhood_n FROM official_lookup),
+l AS (
+  SELECT i.*, {name_key_sql('district_name')} AS dn, {name_key_sql('neighborhood_name')} AS nn FROM income_row i),
+f AS (
+  SELECT l.source_file, l.data_year, l.district_name, l.neighborhood_name, l.tract_code,
+         (dn IS NULL OR nn IS NULL) AS no_key,
+         (dn IS NOT NULL AND nn IS NOT NULL AND k.district_n IS NULL) AS unmatched,
+         {lenient_int_sql('data_year')} IS NULL AS bad_year,
+         {lenient_double_sql('income_index')} IS NULL AS bad_income,
+         {lenient_int_sql('residents')} IS NULL AS bad_population
+  FROM l LEFT JOIN k ON l.dn = k.district_n AND l.nn = k.neighborhood_n)
+SELECT * FROM f WHERE no_key OR unmatched OR bad_year OR bad_income OR bad_population"""
+
+NORMALIZE_PLACE_NAMES_SQL = f"""
+WITH r AS (
+  SELECT district AS raw_name FROM listing_snapshot UNION SELECT neighborhood FROM listing_snapshot
+  UNION SELECT district_name FROM income_row UNION SELECT neighborhood_name FROM income_row
+  UNION SELECT Nom_Districte FROM {_RECORDS_ONLY} UNION SELECT Nom_Barri FROM {_RECORDS_ONLY})
+SELECT raw_name, strip_accents(raw_name) AS accent_free, {name_key_sql('raw_name')} AS name_key
+FROM r WHERE raw_name IS NOT NULL"""
+
+
+def _unmatched(source: str, data: str, lookup: str) -> str:
+    return f"""
+SELECT '{source}' AS source, 'district' AS level, 'data_only' AS side, district_n, NULL AS neighborhood_n, count(*) AS rows
+FROM {data} WHERE district_n NOT IN (SELECT district_n FROM {lookup}) GROUP BY district_n
+UNION ALL
+SELECT '{source}', 'district', 'lookup_only', district_n, NULL, 0
+FROM (SELECT DISTINCT district_n FROM {lookup}) WHERE district_n NOT IN (SELECT district_n FROM {data})
+UNION ALL
+SELECT '{source}', 'neighborhood', 'data_only', d.district_n, d.neighborhood_n, count(*)
+FROM {data} d ANTI JOIN {lookup} l USING (district_n, neighborhood_n) GROUP BY ALL
+UNION ALL
+SELECT '{source}', 'neighborhood', 'lookup_only', l.district_n, l.neighborhood_n, 0
+FROM (SELECT DISTINCT district_n, neighborhood_n FROM {lookup}) l ANTI JOIN {data} d USING (district_n, neighborhood_n)"""
+
+
+UNMATCHED_NAME_KEYS_SQL = f"""{RECONCILED_CTES}
+{_unmatched('listings', 'fl', 'portal_lookup')}
+UNION ALL {_unmatched('income', 'fi', 'official_lookup')}
+UNION ALL {_unmatched('unemployment', 'fu', 'official_lookup')}"""
+
+LOOKUP_KEY_UNIQUENESS_CHECK_SQL = """
+SELECT 'official' AS lookup, district_n, neighborhood_n, count(*) AS lines,
+       count(DISTINCT (district_id, neighborhood_id)) AS distinct_ids
+FROM official_lookup GROUP BY ALL HAVING count(*) >= 2
+UNION ALL
+SELECT 'portal', district_n, neighborhood_n, count(*), count(DISTINCT (district_id, neighborhood_id))
+FROM portal_lookup GROUP BY ALL HAVING count(*) >= 2"""
+
+CROSSWALK_ID_CONSISTENCY_SQL = """
+WITH o AS (SELECT neighborhood_id, count(*) AS official_lines, list_sort(list_distinct(list(neighborhood_n_reconciled))) AS ol
+           FROM official_lookup GROUP BY neighborhood_id),
+p AS (SELECT neighborhood_id, count(*) AS portal_lines, count(DISTINCT neighborhood_n) AS portal_keys,
+             list_sort(list_distinct(list(neighborhood_n_reconciled))) AS pl
+      FROM portal_lookup GROUP BY neighborhood_id)
+SELECT coalesce(o.neighborhood_id, p.neighborhood_id) AS neighborhood_id,
+       coalesce(official_lines, 0) AS official_lines, coalesce(portal_lines, 0) AS portal_lines,
+       coalesce(portal_keys, 0) AS portal_keys,
+       CASE WHEN ol IS NOT NULL AND pl IS NOT NULL THEN ol = pl END AS same_label
+FROM o FULL JOIN p ON o.neighborhood_id = p.neighborhood_id"""
+
+LOOKUP_KEY_RECOMPUTE_CHECK_SQL = f"""
+SELECT 'official' AS lookup, district, neighborhood, district_n, neighborhood_n,
+       coalesce(district_n = {name_key_sql('district')}, false) AS district_ok,
+       coalesce(neighborhood_n = {name_key_sql('neighborhood')}, false) AS neighborhood_ok
+FROM official_lookup
+UNION ALL
+SELECT 'portal', district, neighborhood, district_n, neighborhood_n,
+       coalesce(district_n = {name_key_sql('district')}, false),
+       coalesce(neighborhood_n = {name_key_sql('neighborhood')}, false)
+FROM portal_lookup"""
+
+RAW_NAME_VARIANTS_SQL = f"""{RECONCILED_CTES}
+SELECT 'listings' AS source, neighborhood_id, neighborhood, count(*) AS rows FROM rl GROUP BY ALL
+UNION ALL SELECT 'income', neighborhood_id, neighborhood, count(*) FROM ie GROUP BY ALL
+UNION ALL SELECT 'unemployment', neighborhood_id, neighborhood, count(*) FROM ur GROUP BY ALL"""
