@@ -160,11 +160,10 @@ def format_unemployment(pages: DataFrame, sentinel: str = SENTINEL) -> DataFrame
     return add_name_keys(standardize_unemployment(recorded))
 
 
-def upsert_records(pages: DataFrame) -> DataFrame:
-    """Job-seeker records keyed by ``_id``, the latest fetched version of each,
-    nothing filtered: the current-state table of all records."""
-    latest = latest_record_versions(unemployment_records(pages))
-    return latest.select(
+def standardize_record_columns(records: DataFrame) -> DataFrame:
+    """Record rows (with their response's request_url and fetched_at) in the
+    record-table layout: names as delivered, year, month and count as int."""
+    return records.select(
         "_id",
         "request_url",
         "fetched_at",

@@ -445,3 +445,57 @@ RAW_NAME_VARIANTS_SQL = f"""{RECONCILED_CTES}
 SELECT 'listings' AS source, neighborhood_id, neighborhood, count(*) AS rows FROM rl GROUP BY ALL
 UNION ALL SELECT 'income', neighborhood_id, neighborhood, count(*) FROM ie GROUP BY ALL
 UNION ALL SELECT 'unemployment', neighborhood_id, neighborhood, count(*) FROM ur GROUP BY ALL"""
+
+_DAILY = f"""WITH {FORMATTED_LISTINGS_CTE},
+obs AS (SELECT *, CAST(strptime(substr(source_file, 1, 10), '%Y_%m_%d') AS DATE) AS snapshot_date FROM fl),
+daily AS (
+  SELECT propertyCode, snapshot_date, price FROM obs
+  QUALIFY row_number() OVER (PARTITION BY propertyCode, snapshot_date ORDER BY fetched_at DESC, price ASC) = 1
+)"""
+
+LISTING_LATEST_STATE_SQL = f"""{_DAILY},
+per AS (SELECT propertyCode, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen,
+               CAST(count(DISTINCT snapshot_date) AS INTEGER) AS snapshots FROM obs GROUP BY propertyCode),
+best AS (SELECT * FROM obs QUALIFY row_number() OVER (PARTITION BY propertyCode ORDER BY snapshot_date DESC, fetched_at DESC, price ASC) = 1)
+SELECT per.propertyCode, first_seen, last_seen, snapshots, price, fetched_at, size, rooms, district_n, neighborhood_n
+FROM per JOIN best USING (propertyCode)"""
+
+LISTING_PRICE_HISTORY_SQL = f"""{_DAILY},
+c AS (SELECT *, CASE WHEN lag(price) OVER w IS NULL OR lag(price) OVER w <> price THEN 1 ELSE 0 END AS changed
+      FROM daily WINDOW w AS (PARTITION BY propertyCode ORDER BY snapshot_date)),
+v AS (SELECT *, sum(changed) OVER (PARTITION BY propertyCode ORDER BY snapshot_date) AS version FROM c),
+s AS (SELECT propertyCode, CAST(version AS INTEGER) AS version, min(snapshot_date) AS valid_from, any_value(price) AS price
+      FROM v GROUP BY ALL)
+SELECT propertyCode, version, valid_from, lead(valid_from) OVER (PARTITION BY propertyCode ORDER BY version) AS valid_to, price FROM s"""
+
+LISTING_TIME_ON_MARKET_SQL = f"""{_DAILY},
+per AS (SELECT propertyCode, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen,
+               CAST(count(DISTINCT snapshot_date) AS INTEGER) AS snapshots FROM obs GROUP BY propertyCode)
+SELECT *, CAST(last_seen - first_seen AS INTEGER) AS days_listed,
+       last_seen = (SELECT max(snapshot_date) FROM obs) AS still_listed FROM per"""
+
+SNAPSHOT_DIFF_SQL = f"""{_DAILY},
+d AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date
+      FROM (SELECT DISTINCT snapshot_date FROM daily))
+SELECT d.snapshot_date, d.previous_date,
+  (SELECT count(*) FROM daily c WHERE c.snapshot_date = d.snapshot_date) AS listings,
+  (SELECT count(*) FROM daily c WHERE c.snapshot_date = d.snapshot_date AND NOT EXISTS
+     (SELECT 1 FROM daily p WHERE p.snapshot_date = d.previous_date AND p.propertyCode = c.propertyCode)) AS new_listings,
+  (SELECT count(*) FROM daily p WHERE p.snapshot_date = d.previous_date AND NOT EXISTS
+     (SELECT 1 FROM daily c WHERE c.snapshot_date = d.snapshot_date AND p.propertyCode = c.propertyCode)) AS gone_listings,
+  (SELECT count(*) FROM daily c JOIN daily p ON p.propertyCode = c.propertyCode
+     WHERE c.snapshot_date = d.snapshot_date AND p.snapshot_date = d.previous_date AND c.price <> p.price) AS price_changed,
+  (SELECT count(*) FROM daily c JOIN daily p ON p.propertyCode = c.propertyCode
+     WHERE c.snapshot_date = d.snapshot_date AND p.snapshot_date = d.previous_date AND c.price = p.price) AS price_unchanged
+FROM d"""
+
+PRICE_DROP_EVENTS_SQL = f"""{_DAILY},
+p AS (SELECT *, lag(price) OVER (PARTITION BY propertyCode ORDER BY snapshot_date) AS previous_price FROM daily)
+SELECT propertyCode, snapshot_date, previous_price, price, 100.0 * (previous_price - price) / previous_price AS drop_pct
+FROM p WHERE previous_price > 0 AND price < previous_price"""
+
+UNEMPLOYMENT_RECORD_UPSERT_SQL = f"""WITH {RECORDS_CTE}
+SELECT r._id, request_url, fetched_at, r.Nom_Districte AS district, r.Nom_Barri AS neighborhood, r.Seccio_Censal AS tract,
+       {lenient_int_sql('r."Any"')} AS year, {lenient_int_sql('r.Mes')} AS month, {lenient_int_sql('r.Nombre')} AS count,
+       r.Demanda_ocupacio AS demand_type, r.Sexe AS sex
+FROM rec QUALIFY row_number() OVER (PARTITION BY r._id ORDER BY fetched_at DESC) = 1"""
