@@ -499,3 +499,16 @@ SELECT r._id, request_url, fetched_at, r.Nom_Districte AS district, r.Nom_Barri
        {lenient_int_sql('r."Any"')} AS year, {lenient_int_sql('r.Mes')} AS month, {lenient_int_sql('r.Nombre')} AS count,
        r.Demanda_ocupacio AS demand_type, r.Sexe AS sex
 FROM rec QUALIFY row_number() OVER (PARTITION BY r._id ORDER BY fetched_at DESC) = 1"""
+
+STREAM_LISTING_DEDUP_SQL = """
+SELECT * FROM listing_snapshot
+WHERE fetched_at <= CAST(strptime(substr(source_file, 1, 10), '%Y_%m_%d') AS DATE)::TIMESTAMPTZ + INTERVAL 60 DAY
+QUALIFY row_number() OVER (PARTITION BY propertyCode, source_file ORDER BY fetched_at) = 1"""
+
+STREAM_DAILY_PRICE_BY_NEIGHBOURHOOD_SQL = f"""{RECONCILED_CTES}
+SELECT CAST(strptime(substr(source_file, 1, 10), '%Y_%m_%d') AS DATE) AS snapshot_date, neighborhood_id,
+       count(*) AS observations, avg(CASE WHEN priceByArea > 0 THEN priceByArea END) AS avg_price_per_m2
+FROM rl
+WHERE neighborhood_id IS NOT NULL
+  AND fetched_at <= CAST(strptime(substr(source_file, 1, 10), '%Y_%m_%d') AS DATE)::TIMESTAMPTZ + INTERVAL 7 DAY
+GROUP BY ALL"""
