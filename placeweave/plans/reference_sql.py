@@ -512,3 +512,41 @@ FROM rl
 WHERE neighborhood_id IS NOT NULL
   AND fetched_at <= CAST(strptime(substr(source_file, 1, 10), '%Y_%m_%d') AS DATE)::TIMESTAMPTZ + INTERVAL 7 DAY
 GROUP BY ALL"""
+
+
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (
+        f"2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) "
+        f"+ cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))"
+    )
+
+
+MISSING_NEIGHBOURHOOD_FILL_SQL = f"""
+WITH hub AS (
+  SELECT *, {name_key_sql('district')} AS district_n, {name_key_sql('neighborhood')} AS neighborhood_n
+  FROM listing_snapshot WHERE municipality = 'Rocafosca'),
+r AS (
+  SELECT hub.*, l.neighborhood_id FROM hub LEFT JOIN portal_lookup l
+    ON hub.district_n = l.district_n AND hub.neighborhood_n = l.neighborhood_n
+  WHERE hub.latitude IS NOT NULL AND hub.longitude IS NOT NULL),
+refs AS (SELECT DISTINCT latitude AS rlat, longitude AS rlon, neighborhood_id AS rid FROM r WHERE neighborhood_id IS NOT NULL),
+t AS (SELECT * FROM r WHERE neighborhood_id IS NULL),
+pts AS (SELECT DISTINCT latitude, longitude FROM t),
+best AS (
+  SELECT latitude, longitude, rid AS filled_id, {_haversine_sql('latitude', 'longitude', 'rlat', 'rlon')} AS distance_km
+  FROM pts, refs
+  QUALIFY row_number() OVER (PARTITION BY latitude, longitude ORDER BY distance_km, rid) = 1)
+SELECT t.propertyCode, t.source_file, t.fetched_at, t.neighborhood, best.filled_id, best.distance_km
+FROM t JOIN best USING (latitude, longitude)"""
+
+INCOME_PROJECTION_SQL = f"""{RECONCILED_CTES},
+pi AS (SELECT * FROM place_income WHERE income IS NOT NULL),
+tr AS (
+  SELECT district_id, neighborhood_id, regr_slope(income, year) AS annual_change, count(*) AS observed_years,
+         max(year) AS base_year, arg_max(income, year) AS base_income
+  FROM pi GROUP BY ALL HAVING count(*) >= 2),
+yrs AS (SELECT unnest(range((SELECT max(year) FROM fi) + 1, (SELECT max(year) FROM fi) + 4)) AS year)
+SELECT district_id, neighborhood_id, CAST(yrs.year AS INTEGER) AS year,
+       base_income + annual_change * (yrs.year - base_year) AS projected_income,
+       base_year, base_income, annual_change, observed_years
+FROM tr, yrs"""
