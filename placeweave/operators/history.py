@@ -160,7 +160,9 @@ def price_cuts(daily: DataFrame) -> DataFrame:
 
 def merge_records(state: DataFrame | None, records: DataFrame) -> DataFrame:
     """Upsert job-seeker records by ``_id``: the version with the latest
-    ``fetched_at`` wins whatever order responses are merged in."""
+    ``fetched_at`` (then the greater request URL) wins whatever order
+    responses are merged in."""
     both = records if state is None else state.unionByName(records)
     payload = [c for c in both.columns if c != "_id"]
-    return both.groupBy("_id").agg(F.max_by(F.struct(*payload), F.col("fetched_at")).alias("r")).select("_id", "r.*")
+    order = F.struct(F.col("fetched_at"), F.col("request_url"))
+    return both.groupBy("_id").agg(F.max_by(F.struct(*payload), order).alias("r")).select("_id", "r.*")

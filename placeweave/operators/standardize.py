@@ -130,13 +130,18 @@ def unemployment_records(pages: DataFrame) -> DataFrame:
     )
 
 
+def latest_version_order() -> Column:
+    """Orders versions of a record: later fetch first; among copies fetched at
+    the same instant, the greater request URL, so the choice is repeatable."""
+    return F.struct(F.col("fetched_at"), F.col("request_url"))
+
+
 def latest_record_versions(records: DataFrame) -> DataFrame:
     """One row per record ``_id``: the version from the latest response.
-    Copies fetched at the same instant are identical, so any of them will do.
     Aggregated with max_by, which combines map-side before the shuffle."""
     payload = [c for c in records.columns if c != "_id"]
     return records.groupBy("_id").agg(
-        F.max_by(F.struct(*payload), F.col("fetched_at")).alias("r")
+        F.max_by(F.struct(*payload), latest_version_order()).alias("r")
     ).select("_id", "r.*")
 
 
@@ -155,7 +160,7 @@ def standardize_unemployment(records: DataFrame) -> DataFrame:
 
 def format_unemployment(pages: DataFrame, sentinel: str = SENTINEL) -> DataFrame:
     """Latest version of every job-seeker record, recorded places only, with keys."""
-    latest = latest_record_versions(unemployment_records(pages).drop("request_url"))
+    latest = latest_record_versions(unemployment_records(pages))
     recorded = filter_sentinels(latest, ["Nom_Districte", "Nom_Barri"], sentinel)
     return add_name_keys(standardize_unemployment(recorded))
 

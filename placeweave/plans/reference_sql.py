@@ -75,7 +75,7 @@ rec AS (
 FORMATTED_UNEMPLOYMENT_CTE = f"""{RECORDS_CTE},
 latest AS (
   SELECT r.* FROM rec
-  QUALIFY row_number() OVER (PARTITION BY r._id ORDER BY fetched_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY r._id ORDER BY fetched_at DESC, request_url DESC) = 1
 ),
 fu AS (
   SELECT Nom_Districte AS district, Nom_Barri AS neighborhood, Seccio_Censal AS tract,
@@ -498,7 +498,7 @@ UNEMPLOYMENT_RECORD_UPSERT_SQL = f"""WITH {RECORDS_CTE}
 SELECT r._id, request_url, fetched_at, r.Nom_Districte AS district, r.Nom_Barri AS neighborhood, r.Seccio_Censal AS tract,
        {lenient_int_sql('r."Any"')} AS year, {lenient_int_sql('r.Mes')} AS month, {lenient_int_sql('r.Nombre')} AS count,
        r.Demanda_ocupacio AS demand_type, r.Sexe AS sex
-FROM rec QUALIFY row_number() OVER (PARTITION BY r._id ORDER BY fetched_at DESC) = 1"""
+FROM rec QUALIFY row_number() OVER (PARTITION BY r._id ORDER BY fetched_at DESC, request_url DESC) = 1"""
 
 STREAM_LISTING_DEDUP_SQL = """
 SELECT * FROM listing_snapshot

@@ -31,7 +31,7 @@ def stream_unemployment_records(
     pages = table_stream(spark, raw_dir, "unemployment_page", max_files_per_trigger)
     records = st.standardize_record_columns(st.unemployment_records(pages))
     payload = [c for c in RECORD_TABLE_COLUMNS if c != "_id"]
-    latest = records.groupBy("_id").agg(F.max_by(F.struct(*payload), F.col("fetched_at")).alias("r"))
+    latest = records.groupBy("_id").agg(F.max_by(F.struct(*payload), st.latest_version_order()).alias("r"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.select("_id", "r.*").write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
@@ -46,6 +46,6 @@ def stream_unemployment_records(
     run_to_end(q)
     changes = spark.read.parquet(log)
     table = changes.groupBy("_id").agg(
-        F.max_by(F.struct(*payload), F.struct(F.col("fetched_at"), F.col("batch_id"))).alias("r")
+        F.max_by(F.struct(*payload), F.struct(F.col("fetched_at"), F.col("request_url"), F.col("batch_id"))).alias("r")
     )
     return table.select("_id", "r.*").select(*RECORD_TABLE_COLUMNS)
