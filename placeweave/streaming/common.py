@@ -15,8 +15,9 @@ from placeweave.sources.tables import output_root
 def table_stream(spark: SparkSession, raw_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The files of one raw table as a stream, oldest file first. The schema
     is taken from the table's own footer, so no inference pass runs."""
-    schema = spark.read.parquet(os.path.join(raw_dir, f"{table}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    pattern = f"{table}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(raw_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(raw_dir)

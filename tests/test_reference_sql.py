@@ -1,0 +1,87 @@
+"""Every job with a reference statement returns exactly its rows, on the
+smallest scale and on the tables with nulls, repeats and repeated keys."""
+
+import pytest
+
+from placeweave.plans import analytics, audits, history, indicators, market, pipeline, publish
+from placeweave.plans import reference_sql as ref
+from placeweave.streaming import listings as listing_streams
+from placeweave.streaming import unemployment as unemployment_streams
+from tests.oracle import assert_same, duck
+
+CASES = [
+    (publish.listings_with_unemployment, ref.LISTINGS_WITH_UNEMPLOYMENT_SQL),
+    (pipeline.landing_to_exploitation, ref.LISTINGS_WITH_UNEMPLOYMENT_SQL),
+    (publish.format_listings, ref.FORMAT_LISTINGS_SQL),
+    (publish.format_income, ref.FORMAT_INCOME_SQL),
+    (publish.format_unemployment, ref.FORMAT_UNEMPLOYMENT_SQL),
+    (publish.income_extended, ref.INCOME_EXTENDED_SQL),
+    (publish.unemployment_reconciled, ref.UNEMPLOYMENT_RECONCILED_SQL),
+    (publish.unemployment_totals, ref.UNEMPLOYMENT_TOTALS_SQL),
+    (pipeline.landing_to_formatted, ref.LANDING_TO_FORMATTED_SQL),
+    (pipeline.formatted_to_exploitation, ref.FORMATTED_TO_EXPLOITATION_SQL),
+    (indicators.income_by_neighbourhood_year, ref.INCOME_BY_NEIGHBOURHOOD_YEAR_SQL),
+    (indicators.income_yoy_change, ref.INCOME_YOY_CHANGE_SQL),
+    (indicators.income_rank_by_year, ref.INCOME_RANK_BY_YEAR_SQL),
+    (indicators.unemployment_monthly_by_neighbourhood, ref.UNEMPLOYMENT_MONTHLY_BY_NEIGHBOURHOOD_SQL),
+    (indicators.unemployment_sex_share, ref.UNEMPLOYMENT_SEX_SHARE_SQL),
+    (indicators.unemployment_per_capita, ref.UNEMPLOYMENT_PER_CAPITA_SQL),
+    (indicators.unemployment_trend_yoy, ref.UNEMPLOYMENT_TREND_YOY_SQL),
+    (indicators.unemployment_with_income, ref.UNEMPLOYMENT_WITH_INCOME_SQL),
+    (indicators.listings_with_indicators, ref.LISTINGS_WITH_INDICATORS_SQL),
+    (indicators.price_vs_unemployment, ref.PRICE_VS_UNEMPLOYMENT_SQL),
+    (indicators.listings_per_capita, ref.LISTINGS_PER_CAPITA_SQL),
+    (indicators.affordability_by_neighbourhood, ref.AFFORDABILITY_BY_NEIGHBOURHOOD_SQL),
+    (market.neighbourhood_price_summary, ref.NEIGHBOURHOOD_PRICE_SUMMARY_SQL),
+    (market.district_price_rollup, ref.DISTRICT_PRICE_ROLLUP_SQL),
+    (market.top_neighbourhoods_by_listings, ref.TOP_NEIGHBOURHOODS_BY_LISTINGS_SQL),
+    (market.rooms_by_district_pivot, ref.ROOMS_BY_DISTRICT_PIVOT_SQL),
+    (market.listing_feature_mix, ref.LISTING_FEATURE_MIX_SQL),
+    (market.parking_price_stats, ref.PARKING_PRICE_STATS_SQL),
+    (market.coordinate_outliers, ref.COORDINATE_OUTLIERS_SQL),
+    (market.price_outliers_by_neighbourhood, ref.PRICE_OUTLIERS_BY_NEIGHBOURHOOD_SQL),
+    (audits.compare_spellings, ref.COMPARE_SPELLINGS_SQL),
+    (audits.snapshot_file_stats, ref.SNAPSHOT_FILE_STATS_SQL),
+    (audits.snapshot_field_coverage, ref.SNAPSHOT_FIELD_COVERAGE_SQL),
+    (audits.duplicate_row_audit, ref.DUPLICATE_ROW_AUDIT_SQL),
+    (audits.late_arrival_report, ref.LATE_ARRIVAL_REPORT_SQL),
+    (audits.page_fetch_audit, ref.PAGE_FETCH_AUDIT_SQL),
+    (audits.lenient_cast_report, ref.LENIENT_CAST_REPORT_SQL),
+    (audits.listing_validation_quarantine, ref.LISTING_VALIDATION_QUARANTINE_SQL),
+    (audits.income_validation_report, ref.INCOME_VALIDATION_REPORT_SQL),
+    (audits.normalize_place_names, ref.NORMALIZE_PLACE_NAMES_SQL),
+    (audits.unmatched_name_keys, ref.UNMATCHED_NAME_KEYS_SQL),
+    (audits.lookup_key_uniqueness_check, ref.LOOKUP_KEY_UNIQUENESS_CHECK_SQL),
+    (audits.crosswalk_id_consistency, ref.CROSSWALK_ID_CONSISTENCY_SQL),
+    (audits.lookup_key_recompute_check, ref.LOOKUP_KEY_RECOMPUTE_CHECK_SQL),
+    (audits.raw_name_variants, ref.RAW_NAME_VARIANTS_SQL),
+    (history.listing_latest_state, ref.LISTING_LATEST_STATE_SQL),
+    (history.listing_price_history, ref.LISTING_PRICE_HISTORY_SQL),
+    (history.listing_time_on_market, ref.LISTING_TIME_ON_MARKET_SQL),
+    (history.snapshot_diff, ref.SNAPSHOT_DIFF_SQL),
+    (history.price_drop_events, ref.PRICE_DROP_EVENTS_SQL),
+    (history.unemployment_record_upsert, ref.UNEMPLOYMENT_RECORD_UPSERT_SQL),
+    (analytics.missing_neighbourhood_fill, ref.MISSING_NEIGHBOURHOOD_FILL_SQL),
+    (analytics.income_projection, ref.INCOME_PROJECTION_SQL),
+    (listing_streams.stream_listing_ingest, ref.FORMAT_LISTINGS_SQL),
+    (listing_streams.stream_listing_enrichment, ref.LISTINGS_WITH_UNEMPLOYMENT_SQL),
+    (listing_streams.stream_daily_price_by_neighbourhood, ref.STREAM_DAILY_PRICE_BY_NEIGHBOURHOOD_SQL),
+    (unemployment_streams.stream_unemployment_records, ref.UNEMPLOYMENT_RECORD_UPSERT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.rsplit('.', 1)[1]}.{j.__name__}" for j, _ in CASES])
+def test_job_matches_reference_sql_small(spark, sf_small, job, sql):
+    assert_same(job(spark, sf_small), duck(sf_small), sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.rsplit('.', 1)[1]}.{j.__name__}" for j, _ in CASES])
+def test_job_matches_reference_sql_odd(spark, odd_dir, job, sql):
+    assert_same(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_dedup_keeps_earliest_fetch_per_listing_and_file(spark, odd_dir):
+    """Rows tied on fetched_at may differ elsewhere, so only the fixed columns compare."""
+    got = listing_streams.stream_listing_dedup(spark, odd_dir).select("propertyCode", "source_file", "fetched_at")
+    sql = f"SELECT propertyCode, source_file, fetched_at FROM ({ref.STREAM_LISTING_DEDUP_SQL})"
+    assert_same(got, duck(odd_dir), sql)
