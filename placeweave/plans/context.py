@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from placeweave.operators import reconcile as rc
 from placeweave.operators import standardize as st
 from placeweave.operators.reconcile import with_ids
-from placeweave.sources.tables import output_root, read_raw, zone_path
+from placeweave.sources.tables import output_root, read_raw, spread_input, zone_path
+
+# Tables whose rows carry the per-row work (name keys, record unpacking).
+SPREAD_TABLES = ("listing_snapshot", "unemployment_page", "income_row")
 
 
 @dataclass
@@ -27,7 +30,8 @@ class Inputs:
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_raw(self.spark, self.raw_dir, name)
+            df = read_raw(self.spark, self.raw_dir, name)
+            self._cache[name] = spread_input(df) if name in SPREAD_TABLES else df
         return self._cache[name]
 
     @property

@@ -16,14 +16,25 @@ def _listings(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def neighbourhood_price_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return with_ids(_listings(spark, raw_dir)).groupBy(*IDS).agg(
+    """Listings, observations, median price per m² and price range per place.
+
+    The distinct count and the median are separate aggregations joined on
+    the place IDs: in one aggregation Spark's distinct rewrite would keep a
+    median buffer per (place, listing) pair instead of one per place."""
+    rows = with_ids(_listings(spark, raw_dir))
+    counts = rows.groupBy(*IDS).agg(
         F.count_distinct("propertyCode").alias("listings"),
         F.count(F.lit(1)).alias("observations"),
+    )
+    prices = rows.groupBy(*IDS).agg(
         F.median(mk.positive("priceByArea")).alias("median_price_per_m2"),
         F.avg(mk.positive("price")).alias("avg_price"),
         F.min(mk.positive("price")).alias("min_price"),
         F.max(mk.positive("price")).alias("max_price"),
     )
+    return counts.join(prices, IDS).select(
+        *IDS, "listings", "observations", "median_price_per_m2", "avg_price", "min_price", "max_price"
+    )
 
 
 def district_price_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -30,6 +30,18 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(raw_dir, f"{name}.parquet"))
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's
+    parallelism (a small file with one row group is read by a single task)
+    round-robin over all cores. Large inputs already split into many tasks
+    and are returned unchanged, so this adds no shuffle at scale. Catalyst
+    still pushes filters and column pruning below the repartition."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session. Only a local session
     without one gets a fresh temporary folder (as in tests)."""
