@@ -94,3 +94,22 @@ def repeated_rows(df: DataFrame, table: str) -> DataFrame:
         F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
     ).select(F.lit(table).alias("table"), "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
+
+
+def distinct_sorted(df: DataFrame, column: str, n: int = 100) -> DataFrame:
+    """The first ``n`` distinct values of one column, ascending with nulls
+    first; planned as a top-k over the distinct values, not a full sort."""
+    return df.select(column).distinct().orderBy(F.col(column).asc_nulls_first()).limit(n)
+
+
+def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
+    """A repeatable ``n``-row preview: the first rows in ``order_by`` order."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def row_funnel(df: DataFrame, predicate, source: str) -> DataFrame:
+    """Rows before and after a cleaning predicate, counted in one pass."""
+    return df.agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(predicate).alias("rows_kept"),
+    ).select(F.lit(source).alias("source"), "rows_read", "rows_kept")

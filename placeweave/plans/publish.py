@@ -20,6 +20,7 @@ from placeweave.plans.columns import (
     TOTALS_COLUMNS,
     UNEMPLOYMENT_RECONCILED_COLUMNS,
 )
+from placeweave.operators.profile import preview
 from placeweave.plans.context import Inputs
 from placeweave.sources.tables import read_table, write_table
 
@@ -94,4 +95,4 @@ def preview_rows(spark: SparkSession, raw_dir: str, n: int = 5) -> DataFrame:
     a repeatable preview planned as a top-k (no full sort)."""
     inp = Inputs(spark, raw_dir)
     out = inp.listings_with_unemployment().select(*LISTINGS_UNEMPLOYMENT_COLUMNS)
-    return out.orderBy("source_file", "propertyCode", "fetched_at").limit(n)
+    return preview(out, ["source_file", "propertyCode", "fetched_at"], n)

@@ -37,3 +37,14 @@ def test_repeated_rows(spark):
     df = spark.createDataFrame(DATA, SCHEMA)
     r = repeated_rows(df, "t").first()
     assert (r.rows, r.distinct_rows, r.repeated_rows) == (5, 4, 1)
+
+
+def test_distinct_sorted_and_funnel(spark):
+    from pyspark.sql import functions as F
+
+    from placeweave.operators.profile import distinct_sorted, row_funnel
+
+    df = spark.createDataFrame([("b",), (None,), ("a",), ("b",)], "v string")
+    assert [r.v for r in distinct_sorted(df, "v", 2).collect()] == [None, "a"]
+    r = row_funnel(df, F.col("v").isNotNull(), "t").first()
+    assert (r.source, r.rows_read, r.rows_kept) == ("t", 4, 3)
