@@ -291,3 +291,52 @@ def raw_name_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
         parts.append(df.groupBy("neighborhood_id", "neighborhood").agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(source).alias("source"), "neighborhood_id", "neighborhood", "rows"))
     return _union(parts)
+
+
+def listing_funnel_by_snapshot(spark: SparkSession, raw_dir: str, city: str = st.HUB_CITY) -> DataFrame:
+    """Per snapshot file: rows read, hub-city rows, rows kept by formatting
+    (hub city, both names present) and kept rows whose keys are on a portal
+    crosswalk line, with the reconciled share of kept rows. Shows on which day
+    listings are lost and at which step."""
+    inp = Inputs(spark, raw_dir)
+    known = rc.broadcast_if_small(inp.portal.select(*rc.KEYS).distinct().withColumn("_known", F.lit(True)))
+    hub = F.col("municipality") == F.lit(city)
+    kept = hub & st.complete_names()
+    rows = st.add_name_keys(inp.listings).join(known, rc.KEYS, "left")
+    out = rows.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(hub).alias("hub_rows"),
+        F.count_if(kept).alias("kept_rows"),
+        F.count_if(kept & F.col("_known").isNotNull()).alias("reconciled_rows"),
+    )
+    return out.select(
+        "source_file", snapshot_date().alias("snapshot_date"), "rows_read", "hub_rows", "kept_rows", "reconciled_rows",
+        F.when(F.col("kept_rows") > 0, F.col("reconciled_rows") / F.col("kept_rows")).alias("reconciled_share"),
+    )
+
+
+def crosswalk_coverage_by_source(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per formatted source and district key: rows, rows whose (district,
+    neighbourhood) keys reconcile, distinct neighbourhood keys and how many of
+    them reconcile. Points crosswalk maintenance at the districts that lose
+    the most rows."""
+    inp = Inputs(spark, raw_dir)
+    parts = []
+    for source, data, lookup in (
+        ("listings", inp.formatted_listings(), inp.portal),
+        ("income", inp.formatted_income(), inp.official),
+        ("unemployment", inp.formatted_unemployment(), inp.official),
+    ):
+        known = rc.broadcast_if_small(lookup.select(*rc.KEYS).distinct().withColumn("_known", F.lit(True)))
+        rows = data.select(*rc.KEYS).join(known, rc.KEYS, "left")
+        matched = F.col("_known").isNotNull()
+        per_key = rows.groupBy(*rc.KEYS).agg(F.count(F.lit(1)).alias("rows"), F.max(matched.cast("int")).alias("m"))
+        parts.append(
+            per_key.groupBy("district_n").agg(
+                F.sum("rows").cast("long").alias("rows"),
+                F.sum(F.col("rows") * F.col("m")).cast("long").alias("matched_rows"),
+                F.count(F.lit(1)).alias("keys"),
+                F.sum("m").cast("long").alias("matched_keys"),
+            ).select(F.lit(source).alias("source"), "district_n", "rows", "matched_rows", "keys", "matched_keys")
+        )
+    return _union(parts)

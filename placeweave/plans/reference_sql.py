@@ -550,3 +550,38 @@ SELECT district_id, neighborhood_id, CAST(yrs.year AS INTEGER) AS year,
        base_income + annual_change * (yrs.year - base_year) AS projected_income,
        base_year, base_income, annual_change, observed_years
 FROM tr, yrs"""
+
+LISTING_FUNNEL_BY_SNAPSHOT_SQL = f"""
+WITH k AS (SELECT DISTINCT district_n, neighborhood_n FROM portal_lookup),
+r AS (
+  SELECT l.source_file, l.municipality = 'Rocafosca' AS hub,
+         l.municipality = 'Rocafosca' AND l.district IS NOT NULL AND l.neighborhood IS NOT NULL AS kept,
+         k.district_n IS NOT NULL AS known
+  FROM listing_snapshot l LEFT JOIN k
+    ON {name_key_sql('l.district')} = k.district_n AND {name_key_sql('l.neighborhood')} = k.neighborhood_n),
+a AS (
+  SELECT source_file, count(*) AS rows_read, count(*) FILTER (WHERE hub) AS hub_rows,
+         count(*) FILTER (WHERE kept) AS kept_rows, count(*) FILTER (WHERE kept AND known) AS reconciled_rows
+  FROM r GROUP BY source_file)
+SELECT source_file, CAST(strptime(substr(source_file, 1, 10), '%Y_%m_%d') AS DATE) AS snapshot_date,
+       rows_read, hub_rows, kept_rows, reconciled_rows,
+       CASE WHEN kept_rows > 0 THEN reconciled_rows / kept_rows END AS reconciled_share
+FROM a"""
+
+
+def _coverage(source: str, data: str, lookup: str) -> str:
+    return f"""
+SELECT '{source}' AS source, district_n, CAST(sum(rows) AS BIGINT) AS rows,
+       CAST(sum(rows * m) AS BIGINT) AS matched_rows, count(*) AS keys, CAST(sum(m) AS BIGINT) AS matched_keys
+FROM (
+  SELECT d.district_n, d.neighborhood_n, count(*) AS rows,
+         max(CASE WHEN EXISTS (SELECT 1 FROM {lookup} l WHERE l.district_n = d.district_n AND l.neighborhood_n = d.neighborhood_n)
+                  THEN 1 ELSE 0 END) AS m
+  FROM {data} d GROUP BY ALL)
+GROUP BY district_n"""
+
+
+CROSSWALK_COVERAGE_BY_SOURCE_SQL = f"""{RECONCILED_CTES}
+{_coverage('listings', 'fl', 'portal_lookup')}
+UNION ALL {_coverage('income', 'fi', 'official_lookup')}
+UNION ALL {_coverage('unemployment', 'fu', 'official_lookup')}"""

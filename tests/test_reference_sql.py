@@ -55,6 +55,8 @@ CASES = [
     (audits.crosswalk_id_consistency, ref.CROSSWALK_ID_CONSISTENCY_SQL),
     (audits.lookup_key_recompute_check, ref.LOOKUP_KEY_RECOMPUTE_CHECK_SQL),
     (audits.raw_name_variants, ref.RAW_NAME_VARIANTS_SQL),
+    (audits.listing_funnel_by_snapshot, ref.LISTING_FUNNEL_BY_SNAPSHOT_SQL),
+    (audits.crosswalk_coverage_by_source, ref.CROSSWALK_COVERAGE_BY_SOURCE_SQL),
     (history.listing_latest_state, ref.LISTING_LATEST_STATE_SQL),
     (history.listing_price_history, ref.LISTING_PRICE_HISTORY_SQL),
     (history.listing_time_on_market, ref.LISTING_TIME_ON_MARKET_SQL),

@@ -4,7 +4,6 @@ on random made-up points and graphs."""
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from placeweave.operators.graph import connected_components
 from placeweave.operators.spatial import nearest_reference
