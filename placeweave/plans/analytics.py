@@ -117,7 +117,7 @@ def price_per_m2_model(
     per_area, overall = md.area_medians(train)
     per_area, overall = per_area.checkpoint(), overall.checkpoint()
     model = md.fit(md.with_features(train, md.training_priors(train), per_area, overall))
-    path = model_dir or os.path.join(inp.out("models", "price_per_m2"), "linear")
+    path = model_dir or os.path.join(inp.out("price_per_m2_model", "models", "price_per_m2"), "linear")
     model.write().overwrite().save(path)
     saved = LinearRegressionModel.load(path)
     scored = md.score(saved, md.with_features(test, md.scoring_priors(train), per_area, overall))

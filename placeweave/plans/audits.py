@@ -167,7 +167,7 @@ def listing_validation_quarantine(spark: SparkSession, raw_dir: str, city: str =
     """Split raw listing rows: kept rows are written as formatted listings, the
     rest to a quarantine table with the first reason that applies."""
     inp = Inputs(spark, raw_dir)
-    write_table(inp.formatted_listings(), inp.out("formatted", "listings"))
+    write_table(inp.formatted_listings(), inp.out("listing_validation_quarantine", "formatted", "listings"))
     reason = (
         F.when(F.col("municipality").isNull() | (F.col("municipality") != F.lit(city)), "other_municipality")
         .when(F.col("district").isNull() | F.col("neighborhood").isNull(), "incomplete_key")
@@ -175,7 +175,7 @@ def listing_validation_quarantine(spark: SparkSession, raw_dir: str, city: str =
     quarantine = inp.listings.select(
         "propertyCode", "source_file", "fetched_at", "municipality", "district", "neighborhood", reason.alias("reason")
     ).where(F.col("reason").isNotNull())
-    path = inp.out("quarantine", "listings")
+    path = inp.out("listing_validation_quarantine", "quarantine", "listings")
     write_table(quarantine, path)
     return read_table(spark, path)
 
@@ -194,7 +194,7 @@ def income_validation_report(spark: SparkSession, raw_dir: str) -> DataFrame:
         (~F.coalesce(is_valid_double("income_index"), F.lit(False))).alias("bad_income"),
         (~F.coalesce(is_valid_int("residents"), F.lit(False))).alias("bad_population"),
     ).where("no_key OR unmatched OR bad_year OR bad_income OR bad_population")
-    path = inp.out("quarantine", "income")
+    path = inp.out("income_validation_report", "quarantine", "income")
     write_table(flagged, path)
     return read_table(spark, path)
 

@@ -81,7 +81,8 @@ class Inputs:
         return rc.attach_unemployment(self.reconciled_listings(), self.unemployment_totals())
 
     # ---- outputs ----------------------------------------------------------
-    def out(self, zone: str, table: str) -> str:
-        return zone_path(output_root(self.spark, self.raw_dir), zone, table)
+    def out(self, job: str, zone: str, table: str) -> str:
+        """Where ``job`` writes ``zone``/``table`` by default."""
+        return zone_path(output_root(self.spark, self.raw_dir, job), zone, table)
 
 __all__ = ["Inputs", "with_ids"]

@@ -8,26 +8,28 @@ from pyspark.sql import functions as F
 from placeweave.operators import history as hs
 from placeweave.operators import standardize as st
 from placeweave.plans.context import Inputs
+from placeweave.sources.state import merge_incrementally
 from placeweave.sources.tables import read_table, write_table
 
 PRICE_HISTORY_COLUMNS = ["propertyCode", "version", "valid_from", "valid_to", "price"]
 
 
-def listing_latest_state(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Merge the snapshots into the current-state table (one row per listing)
-    and return its published columns."""
+def listing_latest_state(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge newly arrived snapshot rows into the current-state table (one row
+    per listing) and return its published columns. Each run merges the rows
+    fetched since the previous run; the merge is order-independent, so late
+    rows of old snapshots never replace newer observations."""
     inp = Inputs(spark, raw_dir)
-    state = hs.merge_listing_state(None, inp.formatted_listings())
-    path = inp.out("state", "listing_latest")
-    write_table(state, path)
-    return hs.state_view(read_table(spark, path))
+    root = state_dir or inp.out("listing_latest_state", "state", "listing_latest_v1")
+    state = merge_incrementally(spark, root, inp.formatted_listings(), hs.merge_listing_state)
+    return hs.state_view(state)
 
 
 def listing_price_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Versioned asking-price history: one row per period of unchanged price."""
     inp = Inputs(spark, raw_dir)
     daily = hs.daily_prices(inp.formatted_listings())
-    path = inp.out("state", "listing_price_history")
+    path = inp.out("listing_price_history", "state", "listing_price_history")
     write_table(hs.price_versions(daily), path)
     return read_table(spark, path).select(*PRICE_HISTORY_COLUMNS)
 
@@ -46,11 +48,11 @@ def price_drop_events(spark: SparkSession, raw_dir: str) -> DataFrame:
     return hs.price_cuts(hs.daily_prices(Inputs(spark, raw_dir).formatted_listings()))
 
 
-def unemployment_record_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Merge the records of every successful response into the table keyed by
-    record ``_id``; refetched versions replace older ones."""
+def unemployment_record_upsert(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the records of successful responses fetched since the previous
+    run into the table keyed by record ``_id``; refetched versions replace
+    older ones, failed responses are skipped."""
     inp = Inputs(spark, raw_dir)
-    state = hs.merge_records(None, st.standardize_record_columns(st.unemployment_records(inp.pages)))
-    path = inp.out("state", "unemployment_records")
-    write_table(state, path)
-    return read_table(spark, path)
+    records = st.standardize_record_columns(st.unemployment_records(inp.pages))
+    root = state_dir or inp.out("unemployment_record_upsert", "state", "unemployment_records_v1")
+    return merge_incrementally(spark, root, records, hs.merge_records)

@@ -25,8 +25,8 @@ from placeweave.plans.context import Inputs
 from placeweave.sources.tables import read_table, write_table
 
 
-def _publish(inp: Inputs, df: DataFrame, zone: str, table: str) -> DataFrame:
-    path = inp.out(zone, table)
+def _publish(inp: Inputs, job: str, df: DataFrame, zone: str, table: str) -> DataFrame:
+    path = inp.out(job, zone, table)
     write_table(df, path)
     return read_table(inp.spark, path)
 
@@ -34,19 +34,19 @@ def _publish(inp: Inputs, df: DataFrame, zone: str, table: str) -> DataFrame:
 def format_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Hub-city listing rows with int counts and name keys; writes formatted listings."""
     inp = Inputs(spark, raw_dir)
-    return _publish(inp, inp.formatted_listings().select(*FORMATTED_LISTING_COLUMNS), "formatted", "listings")
+    return _publish(inp, "format_listings", inp.formatted_listings().select(*FORMATTED_LISTING_COLUMNS), "formatted", "listings")
 
 
 def format_income(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Renamed, cast income lines with name keys; writes formatted income."""
     inp = Inputs(spark, raw_dir)
-    return _publish(inp, inp.formatted_income().select(*FORMATTED_INCOME_COLUMNS), "formatted", "income")
+    return _publish(inp, "format_income", inp.formatted_income().select(*FORMATTED_INCOME_COLUMNS), "formatted", "income")
 
 
 def format_unemployment(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Latest version of each job-seeker record of recorded places, with keys."""
     inp = Inputs(spark, raw_dir)
-    return _publish(inp, inp.formatted_unemployment().select(*FORMATTED_UNEMPLOYMENT_COLUMNS), "formatted", "unemployment")
+    return _publish(inp, "format_unemployment", inp.formatted_unemployment().select(*FORMATTED_UNEMPLOYMENT_COLUMNS), "formatted", "unemployment")
 
 
 def format_lookups(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def format_lookups(spark: SparkSession, raw_dir: str) -> DataFrame:
     inp = Inputs(spark, raw_dir)
     parts = []
     for name, lookup in (("official", inp.official), ("portal", inp.portal)):
-        written = _publish(inp, lookup.select(*LOOKUP_COLUMNS), "formatted", f"{name}_lookup")
+        written = _publish(inp, "format_lookups", lookup.select(*LOOKUP_COLUMNS), "formatted", f"{name}_lookup")
         per_key = written.groupBy(*rc.KEYS).agg(F.count(F.lit(1)).alias("lines"))
         parts.append(
             per_key.agg(
@@ -71,13 +71,13 @@ def listings_with_unemployment(spark: SparkSession, raw_dir: str) -> DataFrame:
     neighbourhood's job-seeker total; writes the published listing table."""
     inp = Inputs(spark, raw_dir)
     out = inp.listings_with_unemployment().select(*LISTINGS_UNEMPLOYMENT_COLUMNS)
-    return _publish(inp, out, "exploitation", "listings_unemployment")
+    return _publish(inp, "listings_with_unemployment", out, "exploitation", "listings_unemployment")
 
 
 def income_extended(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every formatted income line with official IDs and labels; writes the income output."""
     inp = Inputs(spark, raw_dir)
-    return _publish(inp, inp.income_extended().select(*INCOME_EXTENDED_COLUMNS), "exploitation", "income_extended")
+    return _publish(inp, "income_extended", inp.income_extended().select(*INCOME_EXTENDED_COLUMNS), "exploitation", "income_extended")
 
 
 def unemployment_reconciled(spark: SparkSession, raw_dir: str) -> DataFrame:

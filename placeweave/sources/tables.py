@@ -5,8 +5,9 @@ Raw inputs are Parquet tables named after their source (``listing_snapshot``,
 in one directory. Outputs go to zones (``formatted``, ``exploitation``,
 ``quarantine``, ``state``) under an output root that lives in shared storage:
 the session setting ``placeweave.output.dir`` if present, otherwise a folder
-below the cluster's ``spark.checkpoint.dir``. Each raw directory gets its own
-subfolder, so jobs over different inputs never overwrite each other.
+below the cluster's ``spark.checkpoint.dir``. Each raw directory and each job
+gets its own subfolder, so jobs over different inputs never overwrite each
+other. Callers that want one shared warehouse pass ``out_root``.
 
 Every write replaces a table whole (``mode("overwrite")``): a rerun after a
 stop rewrites the table from scratch, never appends, so no table can hold rows
@@ -56,10 +57,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d
 
 
-def output_root(spark: SparkSession, raw_dir: str) -> str:
+def output_root(spark: SparkSession, raw_dir: str, job: str | None = None) -> str:
+    """Default output folder for the jobs over ``raw_dir``. With ``job`` given,
+    each job gets its own folder, so one job rewriting its tables never
+    replaces files another job's result is still reading."""
     base = spark.conf.get(OUTPUT_DIR_SETTING, None) or os.path.join(checkpoint_root(spark), "placeweave")
     tag = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:12]
-    return os.path.join(base, tag)
+    return os.path.join(base, tag, job) if job else os.path.join(base, tag)
 
 
 def zone_path(root: str, zone: str, table: str) -> str:

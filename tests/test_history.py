@@ -75,3 +75,21 @@ def test_snapshot_changes(spark):
 def test_time_on_market(spark):
     out = {r.propertyCode: r for r in hs.time_on_market(rows(spark, DATA), F.to_date(F.lit("2024-01-07"))).collect()}
     assert (out["a"].days_listed, out["a"].still_listed, out["b"].still_listed, out["b"].snapshots) == (6, True, False, 2)
+
+
+def test_incremental_state_runs_equal_one_run(spark, scratch):
+    from placeweave.sources.state import latest_version, merge_incrementally
+
+    root = scratch + "/state"
+    by_fetch = sorted(DATA, key=lambda d: d[2])
+    # Three runs, each seeing the rows ingested so far; the last run sees a
+    # late row of an old snapshot that must not replace newer observations.
+    late = obs("a", 1, 23, 1.0)
+    for upto in (3, 7, len(by_fetch)):
+        state = merge_incrementally(spark, root, rows(spark, by_fetch[:upto]), hs.merge_listing_state)
+    state = merge_incrementally(spark, root, rows(spark, by_fetch + [late]), hs.merge_listing_state)
+    whole = hs.merge_listing_state(None, rows(spark, DATA + [late]))
+    assert sorted(tuple(r) for r in hs.state_view(state).collect()) == sorted(tuple(r) for r in hs.state_view(whole).collect())
+    assert latest_version(spark, root)[0] == 4
+    again = merge_incrementally(spark, root, rows(spark, by_fetch + [late]), hs.merge_listing_state)
+    assert sorted(tuple(r) for r in hs.state_view(again).collect()) == sorted(tuple(r) for r in hs.state_view(whole).collect())
