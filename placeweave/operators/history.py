@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeweave.functions.dates import snapshot_date
+from placeweave.operators.reconcile import broadcast_if_small
 
 CODE = "propertyCode"
 STATE_COLUMNS = ["price", "fetched_at", "size", "rooms", "district_n", "neighborhood_n"]
@@ -121,15 +122,23 @@ def time_on_market(formatted_listings: DataFrame, latest_date: Column) -> DataFr
     )
 
 
-def snapshot_changes(daily: DataFrame) -> DataFrame:
-    """New, gone, repriced and unchanged listings between consecutive snapshot dates."""
-    dates = daily.select("snapshot_date").distinct()
+def snapshot_steps(formatted_listings: DataFrame) -> DataFrame:
+    """Each distinct snapshot date with the previous and next one. Computed
+    from the file-name column alone and materialised, so the row-count check
+    that licenses broadcasting it is cheap."""
+    dates = formatted_listings.select(snapshot_date().alias("snapshot_date")).distinct()
     order = Window.orderBy("snapshot_date")
-    # The distinct snapshot dates are few and fixed; ordering them in one task is cheap.
+    # Snapshot dates are few (one per portal file); ordering them in one task is cheap.
     steps = dates.select("snapshot_date", F.lag("snapshot_date").over(order).alias("previous_date"),
                          F.lead("snapshot_date").over(order).alias("next_date"))
-    cur = daily.join(F.broadcast(steps.select("snapshot_date", "previous_date")), "snapshot_date")
-    prev = daily.join(F.broadcast(steps.select("snapshot_date", "next_date")), "snapshot_date").where(
+    return steps.checkpoint()
+
+
+def snapshot_changes(daily: DataFrame, steps: DataFrame) -> DataFrame:
+    """New, gone, repriced and unchanged listings between consecutive snapshot dates."""
+    steps = broadcast_if_small(steps)
+    cur = daily.join(steps.select("snapshot_date", "previous_date"), "snapshot_date")
+    prev = daily.join(steps.select("snapshot_date", "next_date"), "snapshot_date").where(
         F.col("next_date").isNotNull()
     ).select(CODE, F.col("next_date").alias("snapshot_date"), F.col("price").alias("previous_price"))
     both = cur.join(prev, [CODE, "snapshot_date"], "full")
@@ -141,7 +150,7 @@ def snapshot_changes(daily: DataFrame) -> DataFrame:
         F.count_if(here & before & (F.col("price") != F.col("previous_price"))).alias("price_changed"),
         F.count_if(here & before & (F.col("price") == F.col("previous_price"))).alias("price_unchanged"),
     )
-    return counts.join(F.broadcast(steps.select("snapshot_date", "previous_date")), "snapshot_date").select(
+    return counts.join(steps.select("snapshot_date", "previous_date"), "snapshot_date").select(
         "snapshot_date", "previous_date", "listings", "new_listings", "gone_listings", "price_changed", "price_unchanged"
     )
 

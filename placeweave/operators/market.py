@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions.geo import haversine_km
-from placeweave.operators.reconcile import broadcast_if_small
+from placeweave.operators.reconcile import broadcast_if_bounded
 
 
 def positive(c: str) -> Column:
@@ -29,20 +29,23 @@ def share(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator != 0, numerator / denominator)
 
 
-def interquartile_outliers(df: DataFrame, group: str, value: str) -> DataFrame:
+def interquartile_outliers(df: DataFrame, group: str, value: str, groups_bound: DataFrame) -> DataFrame:
     """Rows whose ``value`` lies outside q1 - 1.5 IQR .. q3 + 1.5 IQR of its group
-    (quartiles interpolated between sorted values at p*(n-1))."""
+    (quartiles interpolated between sorted values at p*(n-1)). There are at
+    most as many groups as ``groups_bound`` has rows; that licenses
+    broadcasting the fences back to the rows."""
     fences = df.groupBy(group).agg(F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
     fences = fences.select(group, F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    return df.join(broadcast_if_small(fences), group).where(
+    return df.join(broadcast_if_bounded(fences, groups_bound), group).where(
         (F.col(value) < F.col("q1") - 1.5 * iqr) | (F.col(value) > F.col("q3") + 1.5 * iqr)
     )
 
 
-def far_from_centre(df: DataFrame, group: str, max_km: float) -> DataFrame:
+def far_from_centre(df: DataFrame, group: str, max_km: float, groups_bound: DataFrame) -> DataFrame:
     """Rows more than ``max_km`` from their group's centre (median latitude,
-    median longitude), with the distance."""
+    median longitude), with the distance. Centres are broadcast back under
+    the group-count bound ``groups_bound``."""
     centres = df.groupBy(group).agg(F.median("latitude").alias("c_lat"), F.median("longitude").alias("c_lon"))
     d = haversine_km(F.col("latitude"), F.col("longitude"), F.col("c_lat"), F.col("c_lon"))
-    return df.join(broadcast_if_small(centres), group).withColumn("distance_km", d).where(F.col("distance_km") > max_km)
+    return df.join(broadcast_if_bounded(centres, groups_bound), group).withColumn("distance_km", d).where(F.col("distance_km") > max_km)

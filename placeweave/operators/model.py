@@ -16,6 +16,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placeweave.operators.reconcile import broadcast_if_small
+
 FEATURES = ["prior_or_zero", "has_prior", "area_median", "area_median_unseen"]
 
 
@@ -38,13 +40,14 @@ def area_medians(train: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def with_features(rows: DataFrame, prior: DataFrame, per_area: DataFrame, overall: DataFrame) -> DataFrame:
     """Join the prior (propertyCode[, snapshot_date] -> prior) and the area
-    medians, and derive the model's features. Area and overall medians are
-    small tables (one row per neighbourhood, one row)."""
+    medians, and derive the model's features. The area and overall medians
+    are materialised small tables (one row per neighbourhood, one row), so
+    their size check is cheap."""
     keys = [c for c in prior.columns if c != "prior"]
     out = (
         rows.join(prior, keys, "left")
-        .join(F.broadcast(per_area), "neighborhood_id", "left")
-        .join(F.broadcast(overall), how="left")
+        .join(broadcast_if_small(per_area), "neighborhood_id", "left")
+        .join(broadcast_if_small(overall), how="left")
     )
     seen_area = F.col("area_median").isNotNull()
     median = F.coalesce(F.col("area_median"), F.col("overall_median"))

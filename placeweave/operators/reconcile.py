@@ -36,6 +36,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def broadcast_if_bounded(df: DataFrame, bound: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast hint for a table whose row count is at most that of ``bound``
+    (for example a per-place aggregate, one row per crosswalk ID), checked on
+    the small ``bound`` instead of computing ``df`` twice."""
+    if bound.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def crosswalk(lookup: DataFrame, broadcast: bool = True) -> DataFrame:
     side = lookup.select(*LOOKUP_SELECT)
     return broadcast_if_small(side) if broadcast else side
@@ -52,6 +61,11 @@ def lookup_match_count(df: DataFrame, lookup: DataFrame) -> DataFrame:
     return df.join(crosswalk(lookup), KEYS, "inner").agg(F.count(F.lit(1)).alias("rows_matched"))
 
 
+def with_ids(df: DataFrame) -> DataFrame:
+    """Rows whose district_id and neighborhood_id are both present."""
+    return df.where(F.col("district_id").isNotNull() & F.col("neighborhood_id").isNotNull())
+
+
 def unemployment_totals(reconciled_unemployment: DataFrame) -> DataFrame:
     """Job-seeker count per reconciled place across every year, month, sex and
     demand type (despite the historic name ``annual_unemployment``). Null IDs
@@ -61,16 +75,16 @@ def unemployment_totals(reconciled_unemployment: DataFrame) -> DataFrame:
     )
 
 
-def attach_unemployment(listings: DataFrame, totals: DataFrame) -> DataFrame:
+def attach_unemployment(listings: DataFrame, totals: DataFrame, official: DataFrame | None = None) -> DataFrame:
     """Left join of reconciled listings to totals on IDs. Null IDs never match;
-    no match gives a null total. The totals side is left to adaptive
-    execution, which broadcasts it from its measured size."""
-    return listings.join(totals.select(*IDS, "annual_unemployment"), IDS, "left")
-
-
-def with_ids(df: DataFrame) -> DataFrame:
-    """Rows whose district_id and neighborhood_id are both present."""
-    return df.where(F.col("district_id").isNotNull() & F.col("neighborhood_id").isNotNull())
+    no match gives a null total. Totals with IDs come from matched crosswalk
+    lines, so there are at most as many as the crosswalk (``official``) has
+    lines: that bound licenses broadcasting them, and the listing side is
+    never shuffled. Without the crosswalk, adaptive execution decides."""
+    side = with_ids(totals).select(*IDS, "annual_unemployment")
+    if official is not None:
+        side = broadcast_if_bounded(side, official)
+    return listings.join(side, IDS, "left")
 
 
 def unmatched_keys(df: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:

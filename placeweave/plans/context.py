@@ -78,7 +78,7 @@ class Inputs:
         return rc.unemployment_totals(self.unemployment_reconciled())
 
     def listings_with_unemployment(self) -> DataFrame:
-        return rc.attach_unemployment(self.reconciled_listings(), self.unemployment_totals())
+        return rc.attach_unemployment(self.reconciled_listings(), self.unemployment_totals(), self.official)
 
     # ---- outputs ----------------------------------------------------------
     def out(self, job: str, zone: str, table: str) -> str:

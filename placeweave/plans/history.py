@@ -41,7 +41,8 @@ def listing_time_on_market(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return hs.snapshot_changes(hs.daily_prices(Inputs(spark, raw_dir).formatted_listings()))
+    formatted = Inputs(spark, raw_dir).formatted_listings()
+    return hs.snapshot_changes(hs.daily_prices(formatted), hs.snapshot_steps(formatted))
 
 
 def price_drop_events(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeweave.operators import indicators as ind
-from placeweave.operators.reconcile import IDS, broadcast_if_small
+from placeweave.operators.reconcile import IDS, broadcast_if_bounded
 from placeweave.plans.columns import LISTINGS_UNEMPLOYMENT_COLUMNS, TOTALS_COLUMNS
 from placeweave.plans.context import Inputs, with_ids
 
@@ -100,7 +100,8 @@ def listings_with_indicators(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Flagship rows plus the place's latest income year, index and population."""
     inp = Inputs(spark, raw_dir)
     listings = inp.listings_with_unemployment().select(*LISTINGS_UNEMPLOYMENT_COLUMNS)
-    return listings.join(_latest_place_income(inp), IDS, "left").select(
+    income = broadcast_if_bounded(_latest_place_income(inp), inp.official)
+    return listings.join(income, IDS, "left").select(
         *LISTINGS_UNEMPLOYMENT_COLUMNS, "income_year", "average_family_income", "population"
     )
 
@@ -130,7 +131,7 @@ def listings_per_capita(spark: SparkSession, raw_dir: str) -> DataFrame:
     inp = Inputs(spark, raw_dir)
     listings = with_ids(inp.reconciled_listings()).groupBy(*IDS).agg(F.count_distinct("propertyCode").alias("listings"))
     pop = ind.latest_population(ind.place_income(inp.income_extended()))
-    return listings.join(broadcast_if_small(pop), IDS, "left").select(
+    return listings.join(broadcast_if_bounded(pop, inp.official), IDS, "left").select(
         *IDS, "listings", "population_year", "population",
         (1000.0 * F.col("listings") / F.col("population")).alias("per_1000"),
     )

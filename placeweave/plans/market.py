@@ -127,14 +127,17 @@ def approx_frequent_spellings(spark: SparkSession, raw_dir: str, min_share: floa
 
 
 def coordinate_outliers(spark: SparkSession, raw_dir: str, max_km: float = 3.0) -> DataFrame:
-    rows = _listings(spark, raw_dir).where(
+    inp = Inputs(spark, raw_dir)
+    rows = inp.reconciled_listings().where(
         F.col("neighborhood_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
-    out = mk.far_from_centre(rows.select("propertyCode", "source_file", "neighborhood_id", "latitude", "longitude"), "neighborhood_id", max_km)
+    out = mk.far_from_centre(rows.select("propertyCode", "source_file", "neighborhood_id", "latitude", "longitude"), "neighborhood_id", max_km, inp.portal)
     return out.select("propertyCode", "source_file", "neighborhood_id", "latitude", "longitude", "distance_km")
 
 
 def price_outliers_by_neighbourhood(spark: SparkSession, raw_dir: str) -> DataFrame:
-    rows = _listings(spark, raw_dir).where(F.col("neighborhood_id").isNotNull() & (F.col("priceByArea") > 0))
-    out = mk.interquartile_outliers(rows.select("propertyCode", "source_file", "neighborhood_id", "priceByArea"), "neighborhood_id", "priceByArea")
+    inp = Inputs(spark, raw_dir)
+    rows = inp.reconciled_listings().where(F.col("neighborhood_id").isNotNull() & (F.col("priceByArea") > 0))
+    cols = rows.select("propertyCode", "source_file", "neighborhood_id", "priceByArea")
+    out = mk.interquartile_outliers(cols, "neighborhood_id", "priceByArea", inp.portal)
     return out.select("propertyCode", "source_file", "neighborhood_id", "priceByArea", "q1", "q3")

@@ -65,7 +65,8 @@ def test_price_history_merge_matches_full_rebuild(spark):
 
 
 def test_snapshot_changes(spark):
-    out = {str(r.snapshot_date): tuple(r)[1:] for r in hs.snapshot_changes(hs.daily_prices(rows(spark, DATA))).collect()}
+    df = rows(spark, DATA)
+    out = {str(r.snapshot_date): tuple(r)[1:] for r in hs.snapshot_changes(hs.daily_prices(df), hs.snapshot_steps(df)).collect()}
     assert out["2024-01-01"][1:] == (1, 1, 0, 0, 0)
     assert out["2024-01-03"][1:] == (2, 1, 0, 1, 0)
     assert out["2024-01-05"][1:] == (2, 0, 0, 1, 1)
