@@ -30,27 +30,24 @@ def one_row_per_snapshot(listings: DataFrame) -> DataFrame:
     return best.select("propertyCode", "snapshot_date", "r.*").where(F.col("priceByArea") > 0)
 
 
-def area_medians(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+def area_medians(train: DataFrame) -> tuple[DataFrame, float | None]:
+    """Training median price per m² per neighbourhood, and overall (a scalar)."""
     per_area = train.where(F.col("neighborhood_id").isNotNull()).groupBy("neighborhood_id").agg(
         F.median("priceByArea").alias("area_median")
     )
-    overall = train.agg(F.median("priceByArea").alias("overall_median"))
+    overall = train.agg(F.median("priceByArea")).first()[0]
     return per_area, overall
 
 
-def with_features(rows: DataFrame, prior: DataFrame, per_area: DataFrame, overall: DataFrame) -> DataFrame:
+def with_features(rows: DataFrame, prior: DataFrame, per_area: DataFrame, overall: float | None) -> DataFrame:
     """Join the prior (propertyCode[, snapshot_date] -> prior) and the area
-    medians, and derive the model's features. The area and overall medians
-    are materialised small tables (one row per neighbourhood, one row), so
-    their size check is cheap."""
+    medians, and derive the model's features. The area medians are a
+    materialised small table (one row per neighbourhood), so its size check
+    is cheap; the overall median is a literal."""
     keys = [c for c in prior.columns if c != "prior"]
-    out = (
-        rows.join(prior, keys, "left")
-        .join(broadcast_if_small(per_area), "neighborhood_id", "left")
-        .join(broadcast_if_small(overall), how="left")
-    )
+    out = rows.join(prior, keys, "left").join(broadcast_if_small(per_area), "neighborhood_id", "left")
     seen_area = F.col("area_median").isNotNull()
-    median = F.coalesce(F.col("area_median"), F.col("overall_median"))
+    median = F.coalesce(F.col("area_median"), F.lit(overall).cast("double"))
     return out.select(
         *rows.columns,
         F.coalesce(F.col("prior"), F.lit(0.0)).alias("prior_or_zero"),

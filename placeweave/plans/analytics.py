@@ -115,7 +115,7 @@ def price_per_m2_model(
     train = rows.where(F.col("snapshot_date") < split).checkpoint()
     test = rows.where(F.col("snapshot_date") >= split)
     per_area, overall = md.area_medians(train)
-    per_area, overall = per_area.checkpoint(), overall.checkpoint()
+    per_area = per_area.checkpoint()
     model = md.fit(md.with_features(train, md.training_priors(train), per_area, overall))
     path = model_dir or os.path.join(inp.out("price_per_m2_model", "models", "price_per_m2"), "linear")
     model.write().overwrite().save(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.dates import snapshot_date
 from placeweave.operators import market as mk
-from placeweave.operators.reconcile import IDS, with_ids
+from placeweave.operators.reconcile import IDS, broadcast_if_bounded, with_ids
 from placeweave.plans.context import Inputs
 
 
@@ -21,7 +21,8 @@ def neighbourhood_price_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     The distinct count and the median are separate aggregations joined on
     the place IDs: in one aggregation Spark's distinct rewrite would keep a
     median buffer per (place, listing) pair instead of one per place."""
-    rows = with_ids(_listings(spark, raw_dir))
+    inp = Inputs(spark, raw_dir)
+    rows = with_ids(inp.reconciled_listings())
     counts = rows.groupBy(*IDS).agg(
         F.count_distinct("propertyCode").alias("listings"),
         F.count(F.lit(1)).alias("observations"),
@@ -32,7 +33,7 @@ def neighbourhood_price_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.min(mk.positive("price")).alias("min_price"),
         F.max(mk.positive("price")).alias("max_price"),
     )
-    return counts.join(prices, IDS).select(
+    return counts.join(broadcast_if_bounded(prices, inp.portal), IDS).select(
         *IDS, "listings", "observations", "median_price_per_m2", "avg_price", "min_price", "max_price"
     )
 

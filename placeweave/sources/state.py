@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -39,12 +39,9 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"v={version}"))
 
 
-def commit_version(spark: SparkSession, root: str, version: int, state: DataFrame, mark) -> DataFrame:
-    """Write ``state`` as ``version`` with its high-water ``mark``, then commit it."""
-    state.write.mode("overwrite").parquet(os.path.join(root, f"v={version}"))
+def commit_marker(spark: SparkSession, root: str, version: int, mark) -> None:
     marker = spark.createDataFrame([(version, mark)], "v int, mark timestamp")
     marker.write.mode("overwrite").parquet(os.path.join(root, "_commits", f"v={version}"))
-    return read_version(spark, root, version)
 
 
 def merge_incrementally(spark: SparkSession, root: str, rows: DataFrame, merge, mark_column: str = "fetched_at") -> DataFrame:
@@ -56,13 +53,16 @@ def merge_incrementally(spark: SparkSession, root: str, rows: DataFrame, merge,
     that arrive late are still merged on the next run."""
     current = latest_version(spark, root)
     if current is None:
-        state, new_rows, version = None, rows, 1
+        state, new_rows, version, previous_mark = None, rows, 1, None
     else:
-        v, mark = current
+        v, previous_mark = current
         state = read_version(spark, root, v)
-        new_rows = rows.where(F.col(mark_column) >= F.lit(mark)) if mark is not None else rows
+        new_rows = rows.where(F.col(mark_column) >= F.lit(previous_mark)) if previous_mark is not None else rows
         version = v + 1
-    mark = new_rows.agg(F.max(mark_column)).first()[0]
-    if mark is None and state is not None:
-        return state
-    return commit_version(spark, root, version, merge(state, new_rows), mark)
+    # The new high-water mark is observed while the merge runs: one pass.
+    seen = Observation(f"merge_mark_{version}")
+    observed = new_rows.observe(seen, F.max(mark_column).alias("mark"))
+    merge(state, observed).write.mode("overwrite").parquet(os.path.join(root, f"v={version}"))
+    mark = seen.get["mark"]
+    commit_marker(spark, root, version, mark if mark is not None else previous_mark)
+    return read_version(spark, root, version)
