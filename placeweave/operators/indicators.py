@@ -46,6 +46,17 @@ def latest_income(place_income_df: DataFrame) -> DataFrame:
     )
 
 
+def income_of_year(place_income_df: DataFrame, year: int | None = None) -> DataFrame:
+    """Per place, one income row: that of ``year``, or when no year is given
+    the place's latest year with non-null income. Joining it never
+    multiplies rows across income years."""
+    if year is None:
+        return latest_income(place_income_df)
+    return place_income_df.where((F.col("year") == F.lit(year)) & F.col("income").isNotNull()).select(
+        *IDS, F.col("year").alias("income_year"), "income", "population"
+    )
+
+
 def latest_population(place_income_df: DataFrame) -> DataFrame:
     """Per place, its latest year with population > 0."""
     return (

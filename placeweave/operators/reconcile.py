@@ -50,9 +50,25 @@ def crosswalk(lookup: DataFrame, broadcast: bool = True) -> DataFrame:
     return broadcast_if_small(side) if broadcast else side
 
 
-def reconcile(df: DataFrame, lookup: DataFrame, broadcast: bool = True) -> DataFrame:
+class RepeatedKeys(ValueError):
+    """A crosswalk has name keys on more than one line."""
+
+
+def check_unique_keys(lookup: DataFrame) -> None:
+    """Raise when any name key occurs on two or more crosswalk lines (such
+    keys multiply the rows of every join against the crosswalk)."""
+    repeated = lookup.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 1).limit(5).collect()
+    if repeated:
+        raise RepeatedKeys(f"crosswalk keys on several lines: {[tuple(r) for r in repeated]}")
+
+
+def reconcile(df: DataFrame, lookup: DataFrame, broadcast: bool = True, require_unique: bool = False) -> DataFrame:
     """Left join on the name keys, adding two reconciled labels and two IDs.
-    Unmatched rows stay with nulls; the keys move to the front."""
+    Unmatched rows stay with nulls; the keys move to the front. A repeated
+    crosswalk line repeats the row, as a plain join does; ``require_unique``
+    checks the crosswalk first and raises instead."""
+    if require_unique:
+        check_unique_keys(lookup)
     return df.join(crosswalk(lookup, broadcast), KEYS, "left")
 
 

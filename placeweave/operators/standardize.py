@@ -136,13 +136,15 @@ def latest_version_order() -> Column:
     return F.struct(F.col("fetched_at"), F.col("request_url"))
 
 
-def latest_record_versions(records: DataFrame) -> DataFrame:
-    """One row per record ``_id``: the version from the latest response.
+def latest_record_versions(records: DataFrame, with_copies: bool = False) -> DataFrame:
+    """One row per record ``_id``: the version from the latest response
+    (with ``copies``, how many stored versions there were, if asked).
     Aggregated with max_by, which combines map-side before the shuffle."""
     payload = [c for c in records.columns if c != "_id"]
-    return records.groupBy("_id").agg(
-        F.max_by(F.struct(*payload), latest_version_order()).alias("r")
-    ).select("_id", "r.*")
+    aggs = [F.max_by(F.struct(*payload), latest_version_order()).alias("r")]
+    if with_copies:
+        aggs.append(F.count(F.lit(1)).alias("copies"))
+    return records.groupBy("_id").agg(*aggs).select("_id", "r.*", *(["copies"] if with_copies else []))
 
 
 def standardize_unemployment(records: DataFrame) -> DataFrame:

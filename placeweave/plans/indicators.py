@@ -81,26 +81,28 @@ def unemployment_trend_yoy(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def _latest_place_income(inp: Inputs) -> DataFrame:
-    latest = ind.latest_income(ind.place_income(inp.income_extended()))
-    return latest.select(*IDS, "income_year", F.col("income").alias("average_family_income"), "population")
+def _place_income_at(inp: Inputs, year: int | None) -> DataFrame:
+    chosen = ind.income_of_year(ind.place_income(inp.income_extended()), year)
+    return chosen.select(*IDS, "income_year", F.col("income").alias("average_family_income"), "population")
 
 
-def unemployment_with_income(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Totals with each place's latest income year, index and population; one
-    row per totals row (income years never multiply rows)."""
+def unemployment_with_income(spark: SparkSession, raw_dir: str, year: int | None = None) -> DataFrame:
+    """Totals with each place's income year, index and population (the place's
+    latest year with income unless ``year`` is given); one row per totals row,
+    so income years never multiply rows."""
     inp = Inputs(spark, raw_dir)
     totals = inp.unemployment_totals().select(*TOTALS_COLUMNS)
-    return totals.join(_latest_place_income(inp), IDS, "left").select(
+    return totals.join(_place_income_at(inp, year), IDS, "left").select(
         *TOTALS_COLUMNS, "income_year", "average_family_income", "population"
     )
 
 
-def listings_with_indicators(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Flagship rows plus the place's latest income year, index and population."""
+def listings_with_indicators(spark: SparkSession, raw_dir: str, year: int | None = None) -> DataFrame:
+    """Flagship rows plus the place's income year, index and population (its
+    latest year with income unless ``year`` is given)."""
     inp = Inputs(spark, raw_dir)
     listings = inp.listings_with_unemployment().select(*LISTINGS_UNEMPLOYMENT_COLUMNS)
-    income = broadcast_if_bounded(_latest_place_income(inp), inp.official)
+    income = broadcast_if_bounded(_place_income_at(inp, year), inp.official)
     return listings.join(income, IDS, "left").select(
         *LISTINGS_UNEMPLOYMENT_COLUMNS, "income_year", "average_family_income", "population"
     )
