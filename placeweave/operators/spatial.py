@@ -4,54 +4,34 @@ Reference points are bucketed into square cells; a query point looks only at
 the 3x3 block of cells around its own. The nearest candidate found there is
 provably the nearest overall when it is closer than any point outside the
 block can be (a haversine lower bound from the block's edges); otherwise the
-point moves on to a grid four times coarser. Dense areas resolve on fine
-cells with few candidates each, and only the few points far from every
-reference climb to coarse cells, so no query point is compared with all
-references of its area. The last level spans the globe, so every point
-resolves. The number of levels is fixed and small, so each level's results
-are persisted (memory, then disk) rather than checkpointed: lineage never
-grows beyond the level count, and a lost partition is recomputed from it.
+point moves on to a grid four times coarser. Every point starts on the
+finest grid, so dense areas (a neighbourhood holding a large share of all
+listings) resolve on tiny cells with few candidates each, and only the few
+points far from every reference climb to coarse cells: no query point is
+compared with all references of its area. The last level spans the globe, so every point
+resolves. Each level's resolved and still-pending points are checkpointed
+(written to the cluster's checkpoint folder): the next level's plan then
+starts from those files, so plans stay small however many levels run and a
+lost executor never forces earlier levels to be recomputed.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions.geo import EARTH_RADIUS_KM, haversine_km
 
-FINEST_CELL_DEG = 0.0005
-LEVELS = 9
+# Finest cells are about 11 m; each level is four times coarser.
+FINEST_CELL_DEG = 0.0001
+LEVELS = 11
 GLOBE_CELL_DEG = 180.0
 
 
-# The search starts on the finest level whose cells hold about this many
-# references on average over the references' bounding box.
-REFS_PER_START_CELL = 4.0
-
-
 def grid_levels(finest: float = FINEST_CELL_DEG, levels: int = LEVELS) -> list[float]:
     return [finest * 4**k for k in range(levels)] + [GLOBE_CELL_DEG]
 
 
-def start_levels(refs: DataFrame, levels: list[float]) -> list[float]:
-    """Drop the levels finer than the references' average spacing needs: one
-    small aggregate gives their bounding box and count."""
-    box = refs.agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.max("lat") - F.min("lat")).alias("h"),
-        (F.max("lon") - F.min("lon")).alias("w"),
-    ).first()
-    if not box or not box["n"]:
-        return levels
-    area = max(box["h"] or 0.0, 1e-9) * max(box["w"] or 0.0, 1e-9)
-    wanted = (REFS_PER_START_CELL * area / box["n"]) ** 0.5
-    usable = [s for s in levels if s >= wanted]
-    first = levels.index(usable[0]) if usable else len(levels) - 1
-    return levels[max(0, first - 1):]
-
-
 def _block_bound_km(lat: Column, lon: Column, s: float) -> Column:
     """Smallest possible distance from (lat, lon) to any point outside the 3x3
     block of cells of size ``s`` degrees around it."""
@@ -71,9 +51,9 @@ def nearest_reference(points: DataFrame, references: DataFrame, levels: list[flo
     """For each distinct (lat, lon) of ``points``: the ``ref_id`` of the nearest
     of ``references`` (lat, lon, ref_id) by haversine distance, the smallest
     ``ref_id`` on equal distance, and that distance in km."""
-    refs = references.select("lat", "lon", "ref_id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    levels = levels or start_levels(refs, grid_levels())
-    pending = points.select("lat", "lon").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    levels = levels or grid_levels()
+    refs = references.select("lat", "lon", "ref_id").distinct().checkpoint()
+    pending = points.select("lat", "lon").distinct().checkpoint()
     offsets = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
     resolved_parts: list[DataFrame] = []
     for s in levels:
@@ -97,9 +77,9 @@ def nearest_reference(points: DataFrame, references: DataFrame, levels: list[flo
         )
         if s < GLOBE_CELL_DEG:
             best = best.where(F.col("distance_km") < _block_bound_km(F.col("lat"), F.col("lon"), s))
-        best = best.persist(StorageLevel.MEMORY_AND_DISK)
+        best = best.checkpoint()
         resolved_parts.append(best)
-        pending = pending.join(best.select("lat", "lon"), ["lat", "lon"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        pending = pending.join(best.select("lat", "lon"), ["lat", "lon"], "left_anti").checkpoint()
     out = resolved_parts[0]
     for p in resolved_parts[1:]:
         out = out.unionByName(p)

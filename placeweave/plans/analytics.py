@@ -96,12 +96,12 @@ def property_entity_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
     codes = rows.select(F.concat(F.lit("c:"), "propertyCode").alias("node")).distinct()
     labels = connected_components(codes, edges).where(F.col("node").startswith("c:"))
     per = labels.select(F.substring("node", 3, 1_000_000).alias("propertyCode"), "component")
-    w = Window.partitionBy("component")
-    return per.select(
-        "propertyCode",
-        F.min("propertyCode").over(w).alias("dwelling_id"),
-        F.count(F.lit(1)).over(w).alias("dwelling_codes"),
+    # Per-cluster figures come from a map-side combined aggregate, not a window,
+    # so one very large cluster never has to fit in one task.
+    sizes = per.groupBy("component").agg(
+        F.min("propertyCode").alias("dwelling_id"), F.count(F.lit(1)).alias("dwelling_codes")
     )
+    return per.join(sizes, "component").select("propertyCode", "dwelling_id", "dwelling_codes")
 
 
 def price_per_m2_model(
