@@ -60,8 +60,8 @@ def name_variant_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
         lines.select(F.concat(F.lit("k:"), F.col("neighborhood_n")).alias("src"), target.alias("dst"))
     ).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     labels = connected_components(key_nodes.unionByName(id_nodes), edges)
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return labels.select("node", F.col("component").alias("cluster"), size.alias("cluster_size"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select("node", F.col("component").alias("cluster"), "cluster_size")
 
 
 # Dwellings match when type, size, rooms, bathrooms and floor agree and they
