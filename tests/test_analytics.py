@@ -1,4 +1,4 @@
-"""Quality and consistency of the analyses without a fixed reference output."""
+"""Quality and consistency of the analyses whose output has no single exact form."""
 
 import math
 

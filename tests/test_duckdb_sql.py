@@ -1,10 +1,10 @@
-"""Every job with a reference statement returns exactly its rows, on the
+"""Every job with a DuckDB statement of its result returns exactly its rows, on the
 smallest scale and on the tables with nulls, repeats and repeated keys."""
 
 import pytest
 
 from placeweave.plans import analytics, audits, history, indicators, market, pipeline, publish
-from placeweave.plans import reference_sql as ref
+from placeweave.plans import duckdb_sql as ref
 from placeweave.streaming import listings as listing_streams
 from placeweave.streaming import unemployment as unemployment_streams
 from tests.oracle import assert_same, duck
@@ -73,12 +73,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.rsplit('.', 1)[1]}.{j.__name__}" for j, _ in CASES])
-def test_job_matches_reference_sql_small(spark, sf_small, job, sql):
+def test_job_matches_duckdb_sql_small(spark, sf_small, job, sql):
     assert_same(job(spark, sf_small), duck(sf_small), sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.rsplit('.', 1)[1]}.{j.__name__}" for j, _ in CASES])
-def test_job_matches_reference_sql_odd(spark, odd_dir, job, sql):
+def test_job_matches_duckdb_sql_odd(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
 
 
