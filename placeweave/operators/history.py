@@ -33,12 +33,24 @@ def observation_order() -> Column:
     return F.struct(F.col("snapshot_date"), F.col("fetched_at"), (-F.col("price")).alias("neg_price"))
 
 
+def daily_observations(formatted_listings: DataFrame) -> DataFrame:
+    """One row per (propertyCode, snapshot_date): that date's price and the
+    fetch it came from (latest fetch; lowest price among equal fetches)."""
+    rows = with_snapshot_date(formatted_listings)
+    return merge_daily(rows.select(CODE, "snapshot_date", "price", "fetched_at"))
+
+
+def merge_daily(observations: DataFrame) -> DataFrame:
+    """Reduce daily observations (possibly from several merges) to one per
+    listing and date; idempotent and independent of order."""
+    order = F.struct(F.col("fetched_at"), (-F.col("price")).alias("neg_price"))
+    best = observations.groupBy(CODE, "snapshot_date").agg(F.max_by(F.struct("price", "fetched_at"), order).alias("b"))
+    return best.select(CODE, "snapshot_date", "b.price", "b.fetched_at")
+
+
 def daily_prices(formatted_listings: DataFrame) -> DataFrame:
     """One row per (propertyCode, snapshot_date) with that date's price."""
-    rows = with_snapshot_date(formatted_listings)
-    return rows.groupBy(CODE, "snapshot_date").agg(
-        F.max_by(F.col("price"), F.struct(F.col("fetched_at"), (-F.col("price")))).alias("price")
-    )
+    return daily_observations(formatted_listings).select(CODE, "snapshot_date", "price")
 
 
 def listing_state_delta(formatted_listings: DataFrame) -> DataFrame:
@@ -94,16 +106,15 @@ def price_versions(daily: DataFrame) -> DataFrame:
     )
 
 
-def merge_price_history(history: DataFrame, daily_history: DataFrame, new_daily: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge new daily prices into the history: listings the new rows touch
-    get their versions rebuilt (closing the open version when the price
-    changes); every other listing's versions are kept as they are. Returns
-    the new history and the new daily-price table."""
+def merge_price_history(history: DataFrame, daily_state: DataFrame, new_daily: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge new daily observations (``daily_observations``) into the history:
+    listings the new rows touch get their versions rebuilt from the merged
+    days (closing the open version when the price changes, splitting one
+    when a late day differs); every other listing's versions are kept as
+    they are. Returns the new history and the new daily state."""
     touched = new_daily.select(CODE).distinct()
-    merged_daily = daily_history.unionByName(new_daily).groupBy(CODE, "snapshot_date").agg(
-        F.min("price").alias("price")
-    )
-    rebuilt = price_versions(merged_daily.join(touched, CODE, "left_semi"))
+    merged_daily = merge_daily(daily_state.unionByName(new_daily))
+    rebuilt = price_versions(merged_daily.join(touched, CODE, "left_semi").select(CODE, "snapshot_date", "price"))
     kept = history.join(touched, CODE, "left_anti")
     return kept.unionByName(rebuilt), merged_daily
 

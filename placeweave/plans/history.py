@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.operators import history as hs
 from placeweave.operators import standardize as st
 from placeweave.plans.context import Inputs
-from placeweave.sources.state import merge_incrementally
+from placeweave.sources.state import commit_marker, latest_version, merge_incrementally, read_version, version_path
 from placeweave.sources.tables import read_table, write_table
 
 PRICE_HISTORY_COLUMNS = ["propertyCode", "version", "valid_from", "valid_to", "price"]
@@ -25,13 +25,42 @@ def listing_latest_state(spark: SparkSession, raw_dir: str, state_dir: str | Non
     return hs.state_view(state)
 
 
-def listing_price_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Versioned asking-price history: one row per period of unchanged price."""
+def listing_price_history(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge newly fetched listing rows into the versioned price history (one
+    row per period of unchanged asking price) and return it.
+
+    The state holds the history and the daily prices it was built from, as
+    one committed version. A run reads only rows fetched since the previous
+    run, merges them into the daily prices, and rebuilds the versions of the
+    listings whose daily prices changed (closing the open version when the
+    price changes); all other listings keep their versions untouched."""
     inp = Inputs(spark, raw_dir)
-    daily = hs.daily_prices(inp.formatted_listings())
-    path = inp.out("listing_price_history", "state", "listing_price_history")
-    write_table(hs.price_versions(daily), path)
-    return read_table(spark, path).select(*PRICE_HISTORY_COLUMNS)
+    root = state_dir or inp.out("listing_price_history", "state", "price_history_v1")
+    rows = inp.formatted_listings()
+    current = latest_version(spark, root)
+    version, previous_mark = (1, None) if current is None else (current[0] + 1, current[1])
+    if previous_mark is not None:
+        rows = rows.where(F.col("fetched_at") >= F.lit(previous_mark))
+    seen = Observation(f"price_history_mark_{version}")
+    new_daily = hs.daily_observations(rows.observe(seen, F.max("fetched_at").alias("mark")))
+    if current is None:
+        new_daily.write.mode("overwrite").parquet(version_path(root, version, "daily"))
+        daily = read_table(spark, version_path(root, version, "daily"))
+        history = hs.price_versions(daily.select("propertyCode", "snapshot_date", "price"))
+    else:
+        old_daily = read_version(spark, root, current[0], "daily")
+        old_history = read_version(spark, root, current[0], "history")
+        merged_daily = hs.merge_daily(old_daily.unionByName(new_daily))
+        merged_daily.write.mode("overwrite").parquet(version_path(root, version, "daily"))
+        daily = read_table(spark, version_path(root, version, "daily"))
+        # Listings whose daily prices took a new row in this merge.
+        touched = daily.where(F.col("fetched_at") >= F.lit(previous_mark)).select("propertyCode").distinct()
+        rebuilt = hs.price_versions(daily.join(touched, "propertyCode", "left_semi").select("propertyCode", "snapshot_date", "price"))
+        history = old_history.join(touched, "propertyCode", "left_anti").unionByName(rebuilt)
+    history.select(*PRICE_HISTORY_COLUMNS).write.mode("overwrite").parquet(version_path(root, version, "history"))
+    mark = seen.get["mark"]
+    commit_marker(spark, root, version, mark if mark is not None else previous_mark)
+    return read_version(spark, root, version, "history")
 
 
 def listing_time_on_market(spark: SparkSession, raw_dir: str) -> DataFrame:

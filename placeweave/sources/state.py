@@ -35,8 +35,12 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, object] | None:
     return row["c"]["v"], row["c"]["mark"]
 
 
-def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, f"v={version}"))
+def read_version(spark: SparkSession, root: str, version: int, part: str = "") -> DataFrame:
+    return spark.read.parquet(os.path.join(root, f"v={version}", part))
+
+
+def version_path(root: str, version: int, part: str = "") -> str:
+    return os.path.join(root, f"v={version}", part)
 
 
 def commit_marker(spark: SparkSession, root: str, version: int, mark) -> None:

@@ -1,11 +1,17 @@
 """Listing state and price history on hand-built snapshots (made-up listings)."""
 
 import datetime as dt
+import os
 import random
+import shutil
+
+import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
 from placeweave.operators import history as hs
+from placeweave.plans.history import listing_price_history
+from tests.test_streaming import OTHER_TABLES
 
 SCHEMA = "propertyCode string, source_file string, fetched_at timestamp, price double, size double, rooms int, district_n string, neighborhood_n string"
 
@@ -57,11 +63,26 @@ def test_price_versions_and_cuts(spark):
 
 def test_price_history_merge_matches_full_rebuild(spark):
     first = rows(spark, [d for d in DATA if d[1] < "2024_01_05"])
-    later = rows(spark, [d for d in DATA if d[1] >= "2024_01_05"])
-    d1 = hs.daily_prices(first)
-    history, daily = hs.merge_price_history(hs.price_versions(d1), d1, hs.daily_prices(later))
-    full = hs.price_versions(hs.daily_prices(rows(spark, DATA)))
+    later = rows(spark, [d for d in DATA if d[1] >= "2024_01_05"] + [obs("a", 1, 23, 95.0)])  # a late, later fetch of day 1
+    d1 = hs.daily_observations(first)
+    history, daily = hs.merge_price_history(hs.price_versions(d1.drop("fetched_at")), d1, hs.daily_observations(later))
+    full = hs.price_versions(hs.daily_prices(rows(spark, DATA + [obs("a", 1, 23, 95.0)])))
     assert sorted(tuple(r) for r in history.collect()) == sorted(tuple(r) for r in full.collect())
+    assert [r.price for r in history.where("propertyCode = 'a' AND version = 1").collect()] == [95.0]
+
+
+def test_price_history_job_runs_incrementally(spark, sf_small, scratch):
+    raw = scratch + "/raw"
+    os.makedirs(raw)
+    for name in OTHER_TABLES + ["unemployment_page"]:
+        shutil.copy(os.path.join(sf_small, f"{name}.parquet"), os.path.join(raw, f"{name}.parquet"))
+    table = pq.read_table(os.path.join(sf_small, "listing_snapshot.parquet")).sort_by("fetched_at")
+    state = scratch + "/state"
+    for upto in (table.num_rows // 3, 2 * table.num_rows // 3, table.num_rows):
+        pq.write_table(table.slice(0, upto), os.path.join(raw, "listing_snapshot.parquet"))
+        out = listing_price_history(spark, raw, state_dir=state)
+    whole = listing_price_history(spark, sf_small, state_dir=scratch + "/whole")
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in whole.collect())
 
 
 def test_snapshot_changes(spark):
