@@ -157,6 +157,7 @@ def stream_daily_price_by_neighbourhood(
     max_files_per_trigger: int | None = None,
     lateness_days: int = 7,
     city: str = st.HUB_CITY,
+    close_at_end: bool = True,
 ) -> DataFrame:
     """Per snapshot date and reconciled neighbourhood: observations and mean
     price per m², emitted once the snapshot closes.
@@ -164,8 +165,10 @@ def stream_daily_price_by_neighbourhood(
     Rows fetched more than ``lateness_days`` after their snapshot date are
     dropped. The event-time watermark on the snapshot date trails the newest
     snapshot by the same limit; a snapshot's groups are emitted (append mode)
-    once the watermark passes it and its state is then discarded. When the
-    input is exhausted an end-of-input row closes the remaining snapshots."""
+    once the watermark passes it and its state is then discarded. With
+    ``close_at_end`` (for a finite input), an end-of-input row then closes the
+    remaining snapshots; a job that keeps running on new files passes False,
+    and its newest snapshots close when later snapshots arrive."""
     folder = run_folder(spark, raw_dir, "daily_price", run_dir)
     control = os.path.join(folder, "control")
     sink = os.path.join(folder, "daily_price")
@@ -195,8 +198,9 @@ def stream_daily_price_by_neighbourhood(
         run_to_end(q)
 
     run()
-    _end_of_input_marker(spark, rows.schema, os.path.join(control, "end"), city)
-    run()
+    if close_at_end:
+        _end_of_input_marker(spark, rows.schema, os.path.join(control, "end"), city)
+        run()
     return read_table(spark, sink).select(
         F.to_date("snapshot_ts").alias("snapshot_date"), "neighborhood_id", "observations", "avg_price_per_m2"
     )
