@@ -95,7 +95,7 @@ def property_entity_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
         edges = edges.unionByName(g)
     codes = rows.select(F.concat(F.lit("c:"), "propertyCode").alias("node")).distinct()
     labels = connected_components(codes, edges).where(F.col("node").startswith("c:"))
-    per = labels.select(F.substring("node", 3, 1_000_000).alias("propertyCode"), "component")
+    per = labels.select(F.regexp_replace("node", "^c:", "").alias("propertyCode"), "component")
     # Per-cluster figures come from a map-side combined aggregate, not a window,
     # so one very large cluster never has to fit in one task.
     sizes = per.groupBy("component").agg(
