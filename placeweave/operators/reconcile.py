@@ -10,6 +10,8 @@ Joins keep plain SQL semantics: a repeated crosswalk line repeats the row.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,25 +31,36 @@ TOTAL_GROUP = ["district_id", "neighborhood_id", "district_n", "neighborhood_n",
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Size checks already made, per DataFrame object (a DataFrame's files are
+# fixed when it is created, so its row count cannot change).
+_SMALL: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def _fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, by a count that stops
+    after ``max_rows + 1`` rows."""
+    known = _SMALL.get(df)
+    if known is None:
+        known = df.limit(max_rows + 1).count() <= max_rows
+        _SMALL[df] = known
+    return known
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint only after a bounded count proves the side is small."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if _fits(df, max_rows) else df
 
 
 def broadcast_if_bounded(df: DataFrame, bound: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for a table whose row count is at most that of ``bound``
     (for example a per-place aggregate, one row per crosswalk ID), checked on
     the small ``bound`` instead of computing ``df`` twice."""
-    if bound.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if _fits(bound, max_rows) else df
 
 
 def crosswalk(lookup: DataFrame, broadcast: bool = True) -> DataFrame:
     side = lookup.select(*LOOKUP_SELECT)
-    return broadcast_if_small(side) if broadcast else side
+    return broadcast_if_bounded(side, lookup) if broadcast else side
 
 
 class RepeatedKeys(ValueError):
