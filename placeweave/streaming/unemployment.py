@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.operators import standardize as st
-from placeweave.streaming.common import run_folder, run_to_end, table_stream
+from placeweave.sources.state import commit_marker, latest_version, read_version, version_path
+from placeweave.streaming.common import read_if_present, run_folder, run_to_end, table_stream
 
 RECORD_TABLE_COLUMNS = [
     "_id", "request_url", "fetched_at", "district", "neighborhood", "tract", "year", "month", "count",
     "demand_type", "sex",
 ]
+RECORD_TABLE_SCHEMA = (
+    "_id bigint, request_url string, fetched_at timestamp, district string, neighborhood string, tract string, "
+    "year int, month int, count int, demand_type string, sex string"
+)
 
 
 def stream_unemployment_records(
@@ -24,8 +29,8 @@ def stream_unemployment_records(
 
     The keyed table lives in the streaming state store (checkpointed, so a
     restart resumes it); each batch's changed records are written to the
-    batch's own folder of a change log, replaced whole on replay. The table
-    is the latest version per ``_id`` across that log."""
+    batch's own folder of a change log, replaced whole on replay. After the
+    run the log is compacted into the published record table."""
     folder = run_folder(spark, raw_dir, "unemployment_records", run_dir)
     log = os.path.join(folder, "record_changes")
     pages = table_stream(spark, raw_dir, "unemployment_page", max_files_per_trigger)
@@ -44,8 +49,38 @@ def stream_unemployment_records(
         .start()
     )
     run_to_end(q)
-    changes = spark.read.parquet(log)
-    table = changes.groupBy("_id").agg(
-        F.max_by(F.struct(*payload), F.struct(F.col("fetched_at"), F.col("request_url"), F.col("batch_id"))).alias("r")
-    )
-    return table.select("_id", "r.*").select(*RECORD_TABLE_COLUMNS)
+    return compact_records(spark, folder)
+
+
+def _latest_per_id(changes: DataFrame) -> DataFrame:
+    payload = [c for c in RECORD_TABLE_COLUMNS if c != "_id"]
+    order = F.struct(F.col("fetched_at"), F.col("request_url"), F.col("batch_id"))
+    return changes.groupBy("_id").agg(F.max_by(F.struct(*payload), order).alias("r")).select("_id", "r.*")
+
+
+def compact_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The record table: the newest compacted version plus the change-log
+    batches written after it, reduced to the latest version per ``_id``.
+    When newer batches exist, the result is written as a new compacted
+    version (numbered by the last batch it includes) and committed, so later
+    reads skip the batches it covers by partition pruning."""
+    log = os.path.join(folder, "record_changes")
+    compacted = os.path.join(folder, "record_table")
+    changes = read_if_present(spark, log)
+    current = latest_version(spark, compacted)
+    if changes is None and current is None:
+        return spark.createDataFrame([], RECORD_TABLE_SCHEMA)
+    parts = []
+    if current is not None:
+        parts.append(read_version(spark, compacted, current[0]).withColumn("batch_id", F.lit(current[0])))
+    if changes is not None:
+        newer = changes if current is None else changes.where(F.col("batch_id") > F.lit(current[0]))
+        parts.append(newer.select("_id", *[c for c in RECORD_TABLE_COLUMNS if c != "_id"], "batch_id"))
+    last = None if changes is None else changes.agg(F.max("batch_id")).first()[0]
+    if current is not None and (last is None or last <= current[0]):
+        return read_version(spark, compacted, current[0]).select(*RECORD_TABLE_COLUMNS)
+    table = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    table = _latest_per_id(table).select(*RECORD_TABLE_COLUMNS)
+    table.write.mode("overwrite").parquet(version_path(compacted, last))
+    commit_marker(spark, compacted, last, None)
+    return read_version(spark, compacted, last).select(*RECORD_TABLE_COLUMNS)
