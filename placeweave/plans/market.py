@@ -65,11 +65,11 @@ def rooms_by_district_pivot(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct listings per district and room count (0..3, 4 and more)."""
     rooms = F.col("rooms")
     bucket = F.when(rooms >= 4, "rooms_4_plus").when(rooms >= 0, F.concat(F.lit("rooms_"), rooms.cast("string")))
+    # Rows with null rooms count in no column but still give their district a row.
     codes = (
         _listings(spark, raw_dir)
-        .where(F.col("district_id").isNotNull() & rooms.isNotNull())
+        .where(F.col("district_id").isNotNull())
         .select("district_id", bucket.alias("bucket"), "propertyCode")
-        .where(F.col("bucket").isNotNull())
         .distinct()
     )
     buckets = ["rooms_0", "rooms_1", "rooms_2", "rooms_3", "rooms_4_plus"]

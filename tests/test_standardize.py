@@ -1,10 +1,14 @@
 """Cleaning rules on small made-up rows, one case per edge."""
 
 import datetime as dt
+import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from placeweave.operators import standardize as st
+from placeweave.plans.market import rooms_by_district_pivot
 from placeweave.sources.tables import read_table, write_table
 
 LISTING = "propertyCode string, municipality string, district string, neighborhood string, numPhotos bigint, rooms bigint, bathrooms bigint"
@@ -56,3 +60,22 @@ def test_flatten_structs_names_and_nulls(spark):
     flat = st.flatten_structs(df)
     assert flat.columns == ["k", "s.x", "s.y"]
     assert [tuple(r) for r in flat.orderBy("k").collect()] == [(1, "a", True), (2, None, None)]
+
+
+def test_rooms_pivot_keeps_districts_without_room_counts(spark, scratch):
+    # Made-up tables: one district whose only listing has no room count.
+    raw = scratch + "/raw"
+    os.makedirs(raw)
+    lookup = pa.table({
+        "district": ["D", "E"], "neighborhood": ["N", "M"], "district_n_reconciled": ["D", "E"], "district_n": ["d", "e"],
+        "district_id": ["Q1", "Q3"], "neighborhood_n_reconciled": ["N", "M"], "neighborhood_n": ["n", "m"], "neighborhood_id": ["Q2", "Q4"],
+    })
+    pq.write_table(lookup, os.path.join(raw, "portal_lookup.parquet"))
+    listings = pa.table({
+        "propertyCode": ["1", "2", "3"], "municipality": ["Rocafosca"] * 3, "district": ["D", "D", "E"],
+        "neighborhood": ["N", "N", "M"], "rooms": pa.array([2, 5, None], pa.int64()),
+        "numPhotos": pa.array([1, 1, 1], pa.int64()), "bathrooms": pa.array([1, 1, 1], pa.int64()),
+    })
+    pq.write_table(listings, os.path.join(raw, "listing_snapshot.parquet"))
+    got = {r.district_id: tuple(r)[1:] for r in rooms_by_district_pivot(spark, raw).collect()}
+    assert got == {"Q1": (0, 0, 1, 0, 1), "Q3": (0, 0, 0, 0, 0)}
