@@ -40,9 +40,9 @@ def listing_price_history(spark: SparkSession, raw_dir: str, state_dir: str | No
     current = latest_version(spark, root)
     version, previous_mark = (1, None) if current is None else (current[0] + 1, current[1])
     if previous_mark is not None:
-        rows = rows.where(F.col("fetched_at") >= F.lit(previous_mark))
+        rows = rows.where(F.unix_micros("fetched_at") >= F.lit(previous_mark))
     seen = Observation(f"price_history_mark_{version}")
-    new_daily = hs.daily_observations(rows.observe(seen, F.max("fetched_at").alias("mark")))
+    new_daily = hs.daily_observations(rows.observe(seen, F.max(F.unix_micros("fetched_at")).alias("mark")))
     if current is None:
         new_daily.write.mode("overwrite").parquet(version_path(root, version, "daily"))
         daily = read_table(spark, version_path(root, version, "daily"))
@@ -54,7 +54,7 @@ def listing_price_history(spark: SparkSession, raw_dir: str, state_dir: str | No
         merged_daily.write.mode("overwrite").parquet(version_path(root, version, "daily"))
         daily = read_table(spark, version_path(root, version, "daily"))
         # Listings whose daily prices took a new row in this merge.
-        touched = daily.where(F.col("fetched_at") >= F.lit(previous_mark)).select("propertyCode").distinct()
+        touched = daily.where(F.unix_micros("fetched_at") >= F.lit(previous_mark)).select("propertyCode").distinct()
         rebuilt = hs.price_versions(daily.join(touched, "propertyCode", "left_semi").select("propertyCode", "snapshot_date", "price"))
         history = old_history.join(touched, "propertyCode", "left_anti").unionByName(rebuilt)
     history.select(*PRICE_HISTORY_COLUMNS).write.mode("overwrite").parquet(version_path(root, version, "history"))

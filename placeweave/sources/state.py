@@ -4,8 +4,9 @@ A state table lives in ``<root>/v=<n>`` folders. A version counts only once
 its commit marker ``<root>/_commits/v=<n>`` exists, written after the data:
 a run stopped mid-write leaves an uncommitted folder that the next run
 overwrites with the same version number, so readers never see partial
-state. Each version records how far the input was merged (a high-water
-mark), so the next run reads only newer input.
+state. The marker also records how far the input was merged (a high-water
+mark: microseconds since the epoch of the latest timestamp merged, so no
+time zone can shift it), and the next run reads only newer input.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def version_path(root: str, version: int, part: str = "") -> str:
 
 
 def commit_marker(spark: SparkSession, root: str, version: int, mark) -> None:
-    marker = spark.createDataFrame([(version, mark)], "v int, mark timestamp")
+    marker = spark.createDataFrame([(version, mark)], "v int, mark bigint")
     marker.write.mode("overwrite").parquet(os.path.join(root, "_commits", f"v={version}"))
 
 
@@ -61,11 +62,11 @@ def merge_incrementally(spark: SparkSession, root: str, rows: DataFrame, merge,
     else:
         v, previous_mark = current
         state = read_version(spark, root, v)
-        new_rows = rows.where(F.col(mark_column) >= F.lit(previous_mark)) if previous_mark is not None else rows
+        new_rows = rows.where(F.unix_micros(mark_column) >= F.lit(previous_mark)) if previous_mark is not None else rows
         version = v + 1
     # The new high-water mark is observed while the merge runs: one pass.
     seen = Observation(f"merge_mark_{version}")
-    observed = new_rows.observe(seen, F.max(mark_column).alias("mark"))
+    observed = new_rows.observe(seen, F.max(F.unix_micros(mark_column)).alias("mark"))
     merge(state, observed).write.mode("overwrite").parquet(os.path.join(root, f"v={version}"))
     mark = seen.get["mark"]
     commit_marker(spark, root, version, mark if mark is not None else previous_mark)

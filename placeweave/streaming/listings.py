@@ -182,7 +182,9 @@ def stream_daily_price_by_neighbourhood(
     watermarked = timely.withWatermark("snapshot_ts", f"{int(lateness_days)} days")
     real = watermarked.where(F.col("snapshot_ts") < F.to_timestamp(F.lit(END_OF_INPUT_TS)))
     listings = rc.reconcile(st.format_listings(real, city), inp.portal).where(F.col("neighborhood_id").isNotNull())
-    daily = listings.groupBy("snapshot_ts", "neighborhood_id").agg(
+    # The date comes from the file name (not from the UTC timestamp), so the
+    # session time zone cannot shift it; it is determined by snapshot_ts.
+    daily = listings.groupBy("snapshot_ts", snapshot_date().alias("snapshot_date"), "neighborhood_id").agg(
         F.count(F.lit(1)).alias("observations"),
         F.avg(F.when(F.col("priceByArea") > 0, F.col("priceByArea"))).alias("avg_price_per_m2"),
     )
@@ -201,6 +203,4 @@ def stream_daily_price_by_neighbourhood(
     if close_at_end:
         _end_of_input_marker(spark, rows.schema, os.path.join(control, "end"), city)
         run()
-    return read_table(spark, sink).select(
-        F.to_date("snapshot_ts").alias("snapshot_date"), "neighborhood_id", "observations", "avg_price_per_m2"
-    )
+    return read_table(spark, sink).select("snapshot_date", "neighborhood_id", "observations", "avg_price_per_m2")
