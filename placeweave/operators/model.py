@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placeweave.operators.quantiles import exact_quantile
 from placeweave.operators.reconcile import broadcast_if_small
 
 FEATURES = ["prior_or_zero", "has_prior", "area_median", "area_median_unseen"]
@@ -32,10 +33,11 @@ def one_row_per_snapshot(listings: DataFrame) -> DataFrame:
 
 def area_medians(train: DataFrame) -> tuple[DataFrame, float | None]:
     """Training median price per m² per neighbourhood, and overall (a scalar)."""
-    per_area = train.where(F.col("neighborhood_id").isNotNull()).groupBy("neighborhood_id").agg(
-        F.median("priceByArea").alias("area_median")
+    per_area = exact_quantile(
+        train.where(F.col("neighborhood_id").isNotNull()), ["neighborhood_id"], "priceByArea", 0.5, "area_median"
     )
-    overall = train.agg(F.median("priceByArea")).first()[0]
+    whole = exact_quantile(train.withColumn("_all", F.lit(0)), ["_all"], "priceByArea", 0.5, "m").first()
+    overall = whole["m"] if whole else None
     return per_area, overall
 
 

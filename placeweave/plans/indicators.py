@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeweave.operators import indicators as ind
+from placeweave.operators.quantiles import exact_quantile
 from placeweave.operators.reconcile import IDS, broadcast_if_bounded
 from placeweave.plans.columns import LISTINGS_UNEMPLOYMENT_COLUMNS, TOTALS_COLUMNS
 from placeweave.plans.context import Inputs, with_ids
@@ -142,9 +143,10 @@ def listings_per_capita(spark: SparkSession, raw_dir: str) -> DataFrame:
 def affordability_by_neighbourhood(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Median asking price per m² beside the latest income index, and their ratio."""
     inp = Inputs(spark, raw_dir)
-    medians = with_ids(inp.reconciled_listings()).groupBy(*IDS).agg(
-        F.median(F.when(F.col("priceByArea") > 0, F.col("priceByArea"))).alias("median_price_per_m2")
-    )
+    listings = with_ids(inp.reconciled_listings())
+    places = listings.select(*IDS).distinct()
+    median = exact_quantile(listings.where(F.col("priceByArea") > 0), IDS, "priceByArea", 0.5, "median_price_per_m2", inp.portal)
+    medians = places.join(broadcast_if_bounded(median, inp.portal), IDS, "left")
     income = ind.latest_income(ind.place_income(inp.income_extended())).select(*IDS, "income_year", "income")
     return medians.join(income, IDS, "left").select(
         *IDS, "median_price_per_m2", "income_year", "income",
