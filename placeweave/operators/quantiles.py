@@ -7,7 +7,9 @@ Here a bounded quantile sketch first narrows each wanted rank to a narrow
 value range around it; one counting pass checks that the range really holds
 the rank (any group where it does not falls back to its whole range) and
 counts the rows below it; only the rows inside the range, a tiny slice of
-the group, are then ranked to pick the exact values. The result is the
+the group, are then reduced to (value, count) pairs and ranked by running
+counts to pick the exact values, so even a value repeated across a large
+part of a group costs a single row. The result is the
 interpolated quantile at position p * (n - 1) (0-based), the same definition
 as Spark's ``percentile``: the median of an even count is the mean of the
 two middle values.
@@ -23,6 +25,11 @@ from placeweave.operators.reconcile import broadcast_if_bounded
 DEFAULT_ACCURACY = 20_000
 
 
+def _holds(rank):
+    """The value row whose run of equal values covers 0-based ``rank``."""
+    return (F.col("_start") <= rank) & (rank < F.col("_end"))
+
+
 def exact_quantile(
     df: DataFrame,
     keys: list[str],
@@ -76,11 +83,14 @@ def exact_quantile(
     inside = rows.join(small(bounds), keys).where(
         (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
     )
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_v")) - 1 + F.col("_below")
-    ranked = inside.withColumn("_r", rank).where((F.col("_r") == F.col("_i")) | (F.col("_r") == F.col("_j")))
-    picked = ranked.groupBy(*keys).agg(
-        F.max(F.when(F.col("_r") == F.col("_i"), F.col("_v"))).alias("_vi"),
-        F.max(F.when(F.col("_r") == F.col("_j"), F.col("_v"))).alias("_vj"),
+    # Equal values collapse to one (value, count) row first, so a value shared
+    # by a large part of a group costs one row; ranks come from running counts.
+    per_value = inside.groupBy(*keys, "_v", "_i", "_j", "_f", "_below").agg(F.count(F.lit(1)).alias("_c"))
+    running = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    spans = per_value.withColumn("_end", running + F.col("_below")).withColumn("_start", F.col("_end") - F.col("_c"))
+    picked = spans.groupBy(*keys).agg(
+        F.max(F.when(_holds(F.col("_i")), F.col("_v"))).alias("_vi"),
+        F.max(F.when(_holds(F.col("_j")), F.col("_v"))).alias("_vj"),
         F.first("_f").alias("_f"),
     )
     return picked.select(*keys, (F.col("_vi") + F.col("_f") * (F.col("_vj") - F.col("_vi"))).alias(name))

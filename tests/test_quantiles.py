@@ -23,3 +23,13 @@ def test_matches_percentile(spark, p):
     assert got.keys() == want.keys()
     for g in want:
         assert got[g] == pytest.approx(want[g], rel=1e-12, abs=1e-12)
+
+
+def test_heavy_ties_collapse(spark):
+    # A third of the rows share one value at the median; others spread around it.
+    rows = [("g", 3000.0)] * 3000 + [("g", float(v)) for v in range(6000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for p in (0.25, 0.5, 0.75):
+        got = exact_quantile(df, ["g"], "v", p, "q", accuracy=100).first().q
+        want = df.agg(F.percentile("v", p)).first()[0]
+        assert got == pytest.approx(want)
