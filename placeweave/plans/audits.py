@@ -3,6 +3,7 @@ API fetch quality and rows that fail validation."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -167,7 +168,6 @@ def listing_validation_quarantine(spark: SparkSession, raw_dir: str, city: str =
     """Split raw listing rows: kept rows are written as formatted listings, the
     rest to a quarantine table with the first reason that applies."""
     inp = Inputs(spark, raw_dir)
-    write_table(inp.formatted_listings(), inp.out("listing_validation_quarantine", "formatted", "listings"))
     reason = (
         F.when(F.col("municipality").isNull() | (F.col("municipality") != F.lit(city)), "other_municipality")
         .when(F.col("district").isNull() | F.col("neighborhood").isNull(), "incomplete_key")
@@ -176,7 +176,11 @@ def listing_validation_quarantine(spark: SparkSession, raw_dir: str, city: str =
         "propertyCode", "source_file", "fetched_at", "municipality", "district", "neighborhood", reason.alias("reason")
     ).where(F.col("reason").isNotNull())
     path = inp.out("listing_validation_quarantine", "quarantine", "listings")
-    write_table(quarantine, path)
+    kept = inp.out("listing_validation_quarantine", "formatted", "listings")
+    # The two tables are independent: write them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(write_table, inp.formatted_listings(), kept), pool.submit(write_table, quarantine, path)]:
+            done.result()
     return read_table(spark, path)
 
 
