@@ -37,10 +37,13 @@ def spread_input(df: DataFrame) -> DataFrame:
     round-robin over all cores. Large inputs already split into many tasks
     and are returned unchanged, so this adds no shuffle at scale. Catalyst
     still pushes filters and column pruning below the repartition."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(target) if partitions < target else df
 
 
 def checkpoint_root(spark: SparkSession) -> str:
