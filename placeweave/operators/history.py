@@ -186,3 +186,28 @@ def merge_records(state: DataFrame | None, records: DataFrame) -> DataFrame:
     payload = [c for c in both.columns if c != "_id"]
     order = F.struct(F.col("fetched_at"), F.col("request_url"))
     return both.groupBy("_id").agg(F.max_by(F.struct(*payload), order).alias("r")).select("_id", "r.*")
+
+
+def relisting_events(daily: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each return of a listing after missing one or more snapshots: the date
+    it was last seen before the gap, the date it came back, how many
+    snapshots it missed and the gap in days."""
+    order = Window.orderBy("snapshot_date")
+    # Snapshot dates are few (one per portal file); numbering them in one task is cheap.
+    numbered = broadcast_if_small(
+        steps.select("snapshot_date", F.row_number().over(order).alias("ordinal")).checkpoint()
+    )
+    w = Window.partitionBy(CODE).orderBy("snapshot_date")
+    seen = daily.select(CODE, "snapshot_date").join(numbered, "snapshot_date").select(
+        CODE, "snapshot_date", "ordinal",
+        F.lag("snapshot_date").over(w).alias("last_seen_before"),
+        F.lag("ordinal").over(w).alias("previous_ordinal"),
+    )
+    returns = seen.where(F.col("ordinal") - F.col("previous_ordinal") > 1)
+    return returns.select(
+        CODE,
+        "last_seen_before",
+        F.col("snapshot_date").alias("returned_on"),
+        (F.col("ordinal") - F.col("previous_ordinal") - 1).cast("int").alias("missed_snapshots"),
+        F.datediff("snapshot_date", "last_seen_before").alias("gap_days"),
+    )

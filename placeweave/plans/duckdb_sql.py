@@ -585,3 +585,15 @@ CROSSWALK_COVERAGE_BY_SOURCE_SQL = f"""{RECONCILED_CTES}
 {_coverage('listings', 'fl', 'portal_lookup')}
 UNION ALL {_coverage('income', 'fi', 'official_lookup')}
 UNION ALL {_coverage('unemployment', 'fu', 'official_lookup')}"""
+
+LISTING_RELISTING_EVENTS_SQL = f"""{_DAILY},
+n AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS ordinal FROM (SELECT DISTINCT snapshot_date FROM obs)),
+s AS (
+  SELECT d.propertyCode, d.snapshot_date, n.ordinal,
+         lag(d.snapshot_date) OVER (PARTITION BY d.propertyCode ORDER BY d.snapshot_date) AS last_seen_before,
+         lag(n.ordinal) OVER (PARTITION BY d.propertyCode ORDER BY d.snapshot_date) AS previous_ordinal
+  FROM daily d JOIN n USING (snapshot_date))
+SELECT propertyCode, last_seen_before, snapshot_date AS returned_on,
+       CAST(ordinal - previous_ordinal - 1 AS INTEGER) AS missed_snapshots,
+       CAST(snapshot_date - last_seen_before AS INTEGER) AS gap_days
+FROM s WHERE ordinal - previous_ordinal > 1"""

@@ -86,3 +86,10 @@ def unemployment_record_upsert(spark: SparkSession, raw_dir: str, state_dir: str
     records = st.standardize_record_columns(st.unemployment_records(inp.pages))
     root = state_dir or inp.out("unemployment_record_upsert", "state", "unemployment_records_v1")
     return merge_incrementally(spark, root, records, hs.merge_records)
+
+
+def listing_relisting_events(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hub-city listings that drop out of one or more snapshots and come back:
+    withdrawn-and-relisted offers, or portal gaps, per listing and return."""
+    formatted = Inputs(spark, raw_dir).formatted_listings()
+    return hs.relisting_events(hs.daily_prices(formatted), hs.snapshot_steps(formatted))

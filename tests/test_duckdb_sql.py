@@ -63,6 +63,7 @@ CASES = [
     (history.snapshot_diff, ref.SNAPSHOT_DIFF_SQL),
     (history.price_drop_events, ref.PRICE_DROP_EVENTS_SQL),
     (history.unemployment_record_upsert, ref.UNEMPLOYMENT_RECORD_UPSERT_SQL),
+    (history.listing_relisting_events, ref.LISTING_RELISTING_EVENTS_SQL),
     (analytics.missing_neighbourhood_fill, ref.MISSING_NEIGHBOURHOOD_FILL_SQL),
     (analytics.income_projection, ref.INCOME_PROJECTION_SQL),
     (listing_streams.stream_listing_ingest, ref.FORMAT_LISTINGS_SQL),

@@ -115,3 +115,10 @@ def test_incremental_state_runs_equal_one_run(spark, scratch):
     assert latest_version(spark, root)[0] == 4
     again = merge_incrementally(spark, root, rows(spark, by_fetch + [late]), hs.merge_listing_state)
     assert sorted(tuple(r) for r in hs.state_view(again).collect()) == sorted(tuple(r) for r in hs.state_view(whole).collect())
+
+
+def test_relisting_events(spark):
+    df = rows(spark, DATA + [obs("d", 1, 4, 10.0), obs("d", 7, 4, 10.0)])
+    events = hs.relisting_events(hs.daily_prices(df), hs.snapshot_steps(df)).collect()
+    got = [(r.propertyCode, str(r.last_seen_before), str(r.returned_on), r.missed_snapshots, r.gap_days) for r in events]
+    assert got == [("d", "2024-01-01", "2024-01-07", 2, 6)]
