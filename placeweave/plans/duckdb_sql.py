@@ -597,3 +597,18 @@ SELECT propertyCode, last_seen_before, snapshot_date AS returned_on,
        CAST(ordinal - previous_ordinal - 1 AS INTEGER) AS missed_snapshots,
        CAST(snapshot_date - last_seen_before AS INTEGER) AS gap_days
 FROM s WHERE ordinal - previous_ordinal > 1"""
+
+INCOME_TRACT_OUTLIERS_SQL = f"""{RECONCILED_CTES},
+l AS (SELECT * FROM ie WHERE district_id IS NOT NULL AND neighborhood_id IS NOT NULL
+        AND average_family_income IS NOT NULL AND population > 0),
+m AS (
+  SELECT district_id, neighborhood_id, year,
+         sum(population * average_family_income) / sum(population) AS place_income,
+         sqrt(greatest(0.0, sum(CAST(population AS DOUBLE) * average_family_income * average_family_income) / sum(population)
+              - pow(sum(population * average_family_income) / sum(population), 2))) AS place_sd
+  FROM l GROUP BY ALL HAVING count(*) >= 2),
+z AS (
+  SELECT l.district_id, l.neighborhood_id, l.year, l.tract, l.average_family_income, l.population, m.place_income, m.place_sd,
+         (l.average_family_income - m.place_income) / m.place_sd AS z
+  FROM l JOIN m USING (district_id, neighborhood_id, year) WHERE m.place_sd > 0)
+SELECT * FROM z WHERE abs(z) > 2.0"""

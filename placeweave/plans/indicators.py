@@ -152,3 +152,28 @@ def affordability_by_neighbourhood(spark: SparkSession, raw_dir: str) -> DataFra
         *IDS, "median_price_per_m2", "income_year", "income",
         F.when(F.col("income") != 0, F.col("median_price_per_m2") / F.col("income")).alias("ratio"),
     )
+
+
+def income_tract_outliers(spark: SparkSession, raw_dir: str, deviations: float = 2.0) -> DataFrame:
+    """Census-tract income lines whose index lies more than ``deviations``
+    population-weighted standard deviations from their place's weighted mean
+    that year: tracts to check before trusting a neighbourhood's figure.
+    Lines need both an index and a positive population to count."""
+    lines = with_ids(Inputs(spark, raw_dir).income_extended()).where(
+        F.col("average_family_income").isNotNull() & (F.col("population") > 0)
+    )
+    w = F.col("population").cast("double")
+    x = F.col("average_family_income")
+    moments = lines.groupBy(*IDS, "year").agg(
+        F.sum(w).alias("_w"), F.sum(w * x).alias("_wx"), F.sum(w * x * x).alias("_wxx"), F.count(F.lit(1)).alias("_lines")
+    )
+    mean = F.col("_wx") / F.col("_w")
+    sd = F.sqrt(F.greatest(F.lit(0.0), F.col("_wxx") / F.col("_w") - mean * mean))
+    stats = moments.where(F.col("_lines") >= 2).select(*IDS, "year", mean.alias("place_income"), sd.alias("place_sd"))
+    z = (x - F.col("place_income")) / F.col("place_sd")
+    return (
+        lines.join(stats, [*IDS, "year"])
+        .where(F.col("place_sd") > 0)
+        .select(*IDS, "year", "tract", "average_family_income", "population", "place_income", "place_sd", z.alias("z"))
+        .where(F.abs(F.col("z")) > deviations)
+    )

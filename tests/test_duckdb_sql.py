@@ -32,6 +32,7 @@ CASES = [
     (indicators.price_vs_unemployment, ref.PRICE_VS_UNEMPLOYMENT_SQL),
     (indicators.listings_per_capita, ref.LISTINGS_PER_CAPITA_SQL),
     (indicators.affordability_by_neighbourhood, ref.AFFORDABILITY_BY_NEIGHBOURHOOD_SQL),
+    (indicators.income_tract_outliers, ref.INCOME_TRACT_OUTLIERS_SQL),
     (market.neighbourhood_price_summary, ref.NEIGHBOURHOOD_PRICE_SUMMARY_SQL),
     (market.district_price_rollup, ref.DISTRICT_PRICE_ROLLUP_SQL),
     (market.top_neighbourhoods_by_listings, ref.TOP_NEIGHBOURHOODS_BY_LISTINGS_SQL),

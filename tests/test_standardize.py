@@ -79,3 +79,23 @@ def test_rooms_pivot_keeps_districts_without_room_counts(spark, scratch):
     pq.write_table(listings, os.path.join(raw, "listing_snapshot.parquet"))
     got = {r.district_id: tuple(r)[1:] for r in rooms_by_district_pivot(spark, raw).collect()}
     assert got == {"Q1": (0, 0, 1, 0, 1), "Q3": (0, 0, 0, 0, 0)}
+
+
+def test_income_tract_outliers(spark, scratch):
+    from placeweave.plans.indicators import income_tract_outliers
+
+    # Made-up tables: nine ordinary tracts and one far above them in one place-year.
+    raw = scratch + "/raw"
+    os.makedirs(raw)
+    pq.write_table(pa.table({
+        "district": ["Dist"], "neighborhood": ["Barri"], "district_n_reconciled": ["Dist"], "district_n": ["dist"],
+        "district_id": ["Q1"], "neighborhood_n_reconciled": ["Barri"], "neighborhood_n": ["barri"], "neighborhood_id": ["Q2"],
+    }), os.path.join(raw, "official_lookup.parquet"))
+    n = 10
+    pq.write_table(pa.table({
+        "source_file": ["2020.csv"] * n, "data_year": ["2020"] * n, "district_code": ["1"] * n, "district_name": ["Dist"] * n,
+        "neighborhood_code": ["1"] * n, "neighborhood_name": ["Barri"] * n, "tract_code": [f"{i:02d}" for i in range(n)],
+        "residents": ["10"] * n, "income_index": ["100"] * (n - 1) + ["300"],
+    }), os.path.join(raw, "income_row.parquet"))
+    got = [(r.tract, round(r.place_income, 6), round(r.place_sd, 6), round(r.z, 6)) for r in income_tract_outliers(spark, raw).collect()]
+    assert got == [("09", 120.0, 60.0, 3.0)]
