@@ -20,7 +20,7 @@ def listing_latest_state(spark: SparkSession, raw_dir: str, state_dir: str | Non
     fetched since the previous run; the merge is order-independent, so late
     rows of old snapshots never replace newer observations."""
     inp = Inputs(spark, raw_dir)
-    root = state_dir or inp.out("listing_latest_state", "state", "listing_latest_v1")
+    root = state_dir or inp.out("listing_latest_state", "state", "listing_latest_v2")
     state = merge_incrementally(spark, root, inp.formatted_listings(), hs.merge_listing_state)
     return hs.state_view(state)
 
@@ -35,7 +35,7 @@ def listing_price_history(spark: SparkSession, raw_dir: str, state_dir: str | No
     listings whose daily prices changed (closing the open version when the
     price changes); all other listings keep their versions untouched."""
     inp = Inputs(spark, raw_dir)
-    root = state_dir or inp.out("listing_price_history", "state", "price_history_v1")
+    root = state_dir or inp.out("listing_price_history", "state", "price_history_v2")
     rows = inp.formatted_listings()
     current = latest_version(spark, root)
     version, previous_mark = (1, None) if current is None else (current[0] + 1, current[1])
@@ -84,7 +84,7 @@ def unemployment_record_upsert(spark: SparkSession, raw_dir: str, state_dir: str
     older ones, failed responses are skipped."""
     inp = Inputs(spark, raw_dir)
     records = st.standardize_record_columns(st.unemployment_records(inp.pages))
-    root = state_dir or inp.out("unemployment_record_upsert", "state", "unemployment_records_v1")
+    root = state_dir or inp.out("unemployment_record_upsert", "state", "unemployment_records_v2")
     return merge_incrementally(spark, root, records, hs.merge_records)
 
 

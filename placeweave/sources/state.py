@@ -1,5 +1,8 @@
 """Versioned state tables for incremental merges.
 
+Callers name state folders with a format suffix (``..._v2``) and change it
+whenever the stored layout changes, so a folder never mixes layouts.
+
 A state table lives in ``<root>/v=<n>`` folders. A version counts only once
 its commit marker ``<root>/_commits/v=<n>`` exists, written after the data:
 a run stopped mid-write leaves an uncommitted folder that the next run
