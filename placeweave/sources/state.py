@@ -16,21 +16,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from placeweave.sources.tables import read_if_present
 
 
 def latest_version(spark: SparkSession, root: str) -> tuple[int, object] | None:
     """(version, high-water mark) of the newest committed version, if any."""
-    commits = _read(spark, os.path.join(root, "_commits"))
+    commits = read_if_present(spark, os.path.join(root, "_commits"))
     if commits is None:
         return None
     row = commits.agg(F.max_by(F.struct("v", "mark"), "v").alias("c")).first()

@@ -20,6 +20,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = ("listing_snapshot", "unemployment_page", "income_row", "official_lookup", "portal_lookup")
@@ -83,3 +84,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there
+    yet. Local paths are checked directly (no failing query); other file
+    systems are tried and a missing path is recognised from the error."""
+    local = path.startswith("file:") or "://" not in path
+    if local and not os.path.exists(path[len("file:"):] if path.startswith("file:") else path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
