@@ -1,11 +1,12 @@
-"""Connected components by iterated minimum-label propagation.
-
-Every node starts labelled with itself; each round, a node takes the
-smallest label among itself and its neighbours. Labels stop changing after
-at most as many rounds as the longest shortest path in a component, and the
-final label is the smallest node of the component. Each round is two
-shuffles over the edge list; the label table is checkpointed every round so
-lineage stays short.
+"""Connected components by alternating star contractions.
+
+Links are rewritten until every node points straight at the smallest node of
+its component. A *large star* links each node's larger neighbours to its
+smallest neighbour; a *small star* does the same with its smaller ones. Each
+step keeps the components as they are, and the number of rounds grows with
+the logarithm of the component size, not with its longest path. Every step
+is a combined aggregation and a join on the node, so a node with very many
+links is split like any skewed join key.
 """
 
 from __future__ import annotations
@@ -13,27 +14,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeweave.sources.tables import stored
+
+
+def _smallest(links: DataFrame) -> DataFrame:
+    return links.groupBy("src").agg(F.min("dst").alias("low")).withColumnRenamed("src", "of")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = _smallest(both).withColumn("low", F.least("of", "low"))
+    larger = both.where(F.col("dst") > F.col("src")).join(low, F.col("src") == F.col("of"))
+    return larger.select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    low = _smallest(links)
+    moved = links.join(low, F.col("src") == F.col("of")).where(F.col("dst") != F.col("low"))
+    return (
+        moved.select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        .unionByName(low.select(F.col("of").alias("src"), F.col("low").alias("dst")))
+        .distinct()
+    )
+
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes`` (node), ``edges`` (src, dst) -> (node, component) where
-    component is the smallest node (binary string order) of its component.
-    Edge endpoints are nodes even when ``nodes`` lacks them."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    all_nodes = nodes.select("node").unionByName(both.select(F.col("src").alias("node"))).distinct()
-    labels = all_nodes.select("node", F.col("node").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "component")
-        updated = (
-            labels.unionByName(offers)
-            .groupBy("node")
-            .agg(F.min("component").alias("component"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("component", "old"), "node").where(
-            F.col("component") != F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
+    component is the smallest node (binary order for strings) of its
+    component. Edge endpoints are nodes even when ``nodes`` lacks them; edges
+    with a null end and loops link nothing."""
+    ends = edges.where(F.col("src") != F.col("dst"))
+    links = stored(ends.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), "links")
+    seen = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == seen or not state[0]:
             break
-    return labels
+        seen = state
+        links = stored(_small_star(_large_star(links)), "links")
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).where("node is not null")
+    everything = nodes.select("node").unionByName(ends).distinct()
+    found = links.withColumnRenamed("src", "of").withColumnRenamed("dst", "component")
+    return everything.join(found, F.col("node") == F.col("of"), "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )

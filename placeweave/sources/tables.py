@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d
 
 
+def shared_folder(spark: SparkSession, label: str) -> str:
+    """A new folder name in the storage that the driver and all executors share."""
+    return os.path.join(checkpoint_root(spark), "placeweave-steps", f"{label}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to shared storage and read back. Later jobs start from
+    the written rows, so a lost executor never causes earlier steps to run
+    again, and values such as partition numbers stay what they were. Unlike a
+    checkpoint, the rows are computed once and compressed."""
+    path = shared_folder(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession, raw_dir: str, job: str | None = None) -> str:
     """Default output folder for the jobs over ``raw_dir``. With ``job`` given,
     each job gets its own folder, so one job rewriting its tables never
