@@ -106,19 +106,6 @@ def price_versions(daily: DataFrame) -> DataFrame:
     )
 
 
-def merge_price_history(history: DataFrame, daily_state: DataFrame, new_daily: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge new daily observations (``daily_observations``) into the history:
-    listings the new rows touch get their versions rebuilt from the merged
-    days (closing the open version when the price changes, splitting one
-    when a late day differs); every other listing's versions are kept as
-    they are. Returns the new history and the new daily state."""
-    touched = new_daily.select(CODE).distinct()
-    merged_daily = merge_daily(daily_state.unionByName(new_daily))
-    rebuilt = price_versions(merged_daily.join(touched, CODE, "left_semi").select(CODE, "snapshot_date", "price"))
-    kept = history.join(touched, CODE, "left_anti")
-    return kept.unionByName(rebuilt), merged_daily
-
-
 def time_on_market(formatted_listings: DataFrame, latest_date: Column) -> DataFrame:
     rows = with_snapshot_date(formatted_listings)
     per = rows.groupBy(CODE).agg(

@@ -68,9 +68,9 @@ def latest_population(place_income_df: DataFrame) -> DataFrame:
 
 
 def previous_year(value: str, keys: list[str]) -> Column:
-    """The same keys' ``value`` for year - 1 exactly (null if that year is absent)."""
+    """The same keys' ``value`` for year - 1 exactly (null if that year or the row's own is absent)."""
     w = Window.partitionBy(*keys).orderBy("year").rangeBetween(-1, -1)
-    return F.max(value).over(w)
+    return F.when(F.col("year").isNotNull(), F.max(value).over(w))
 
 
 def change_pct(current: str, previous: str) -> Column:

@@ -1,9 +1,8 @@
 """Column profiles, value samples and sorted distinct lists as tables.
 
-Profiles aggregate every column of a table in one scan: rows are unpivoted
-into (column, value) pairs that feed a map-side partial aggregation, so only
-per-task distinct values are shuffled for exact counts, and one HyperLogLog++
-sketch per column (over 64-bit value hashes) for approximate counts. Samples and sorted lists
+Exact profiles unpivot rows into (column, value) pairs that feed a map-side
+partial aggregation, so only per-task distinct values are shuffled.
+Approximate ones keep one HyperLogLog++ sketch per column. Samples and sorted lists
 keep the first k distinct values per column with a ranking window whose
 limit Spark applies per task before the shuffle (window group limit), so a
 column with billions of distinct values never reaches one task whole.
@@ -11,7 +10,7 @@ column with billions of distinct values never reaches one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeweave.operators.standardize import flatten_structs
@@ -19,48 +18,63 @@ from placeweave.operators.standardize import flatten_structs
 
 def _value_text(c, data_type: str):
     """A column's values as text for exact distinct counting. Doubles are first
-    normalised (-0.0 + 0.0 is 0.0) so text equality matches value equality."""
+    normalised (-0.0 + 0.0 is 0.0) so text equality matches value equality;
+    timestamps are compared as instants, not as local time."""
     if data_type in ("double", "float"):
         c = c + F.lit(0.0)
+    elif data_type == "timestamp":
+        c = F.unix_micros(c)
     return c.cast("string")
 
 
-def profile_columns(df: DataFrame, table: str, exact: bool = True, rsd: float = 0.02) -> DataFrame:
-    """One row per column: table, column, data_type, null_count and the
-    distinct non-null count (exact, or a HyperLogLog++ estimate when ``exact``
-    is false). Struct columns are profiled as their 'parent.child' fields.
+def _column(f):
+    return F.col(f"`{f.name}`")
+
+
+def _described(flat: DataFrame, table: str, figures: Column) -> Column:
+    """One struct per column from ``figures``, a map from column name to its numbers."""
+    return F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table"), F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("data_type"), figures[f.name].alias("figures"))
+        for f in flat.schema.fields
+    ]))
+
+
+def profile_columns(df: DataFrame, table: str) -> DataFrame:
+    """One row per column: table, column, data_type, null_count and the exact
+    number of distinct non-null values. Struct columns are profiled as their
+    'parent.child' fields. An empty table has a row of zeros per column.
 
     Rows are unpivoted to (column, value) pairs feeding one grouped
     aggregation, so the plan stays the same size however wide the table is."""
     flat = flatten_structs(df)
-    fields = flat.schema.fields
-    types = {f.name: f.dataType.simpleString() for f in fields}
-    if exact:
-        values = [_value_text(F.col(f"`{f.name}`"), types[f.name]) for f in fields]
-    else:
-        values = [F.when(F.col(f"`{f.name}`").isNotNull(), F.xxhash64(F.col(f"`{f.name}`"))) for f in fields]
-    pairs = flat.select(
-        F.explode(F.array(*[F.struct(F.lit(f.name).alias("column"), v.alias("value")) for f, v in zip(fields, values)])).alias("p")
-    ).select("p.column", "p.value")
-    if exact:
-        per_value = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-        stats = per_value.groupBy("column").agg(
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
-            F.count("value").alias("distinct_count"),
-        )
-        distinct_name = "distinct_count"
-    else:
-        stats = pairs.groupBy("column").agg(
-            F.count_if(F.col("value").isNull()).alias("null_count"),
-            F.approx_count_distinct("value", rsd).alias("approx_distinct"),
-        )
-        distinct_name = "approx_distinct"
-    type_map = F.create_map(*[x for f in fields for x in (F.lit(f.name), F.lit(types[f.name]))])
-    return stats.select(
-        F.lit(table).alias("table"), "column", type_map[F.col("column")].alias("data_type"), "null_count", distinct_name
+    values = [
+        F.struct(F.lit(f.name).alias("column"), _value_text(_column(f), f.dataType.simpleString()).alias("value")) for f in flat.schema.fields
+    ]
+    per_value = flat.select(F.inline(F.array(*values))).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    stats = per_value.groupBy("column").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    figures = F.map_from_entries(F.collect_list(F.struct("column", F.struct("null_count", "distinct_count"))))
+    return stats.agg(figures.alias("f")).select(_described(flat, table, F.col("f"))).select(
+        "table", "column", "data_type", *[F.coalesce(f"figures.{c}", F.lit(0)).alias(c) for c in ("null_count", "distinct_count")]
     )
 
 
+def approx_profile_columns(df: DataFrame, table: str, rsd: float = 0.02) -> DataFrame:
+    """:func:`profile_columns` with HyperLogLog++ estimates: one aggregate over
+    the table as it is, with a sketch of fixed size per column."""
+    flat = flatten_structs(df)
+    figures = [
+        F.struct(
+            F.lit(table).alias("table"), F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.count_if(_column(f).isNull()).alias("null_count"), F.approx_count_distinct(F.xxhash64(_column(f)) if f.dataType.typeName() in ("array", "map") else _column(f), rsd).alias("approx_distinct"),
+        )
+        for f in flat.schema.fields
+    ]
+    return flat.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+
+
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
 

@@ -17,6 +17,8 @@ lost executor never forces earlier levels to be recomputed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +82,5 @@ def nearest_reference(points: DataFrame, references: DataFrame, levels: list[flo
         best = best.checkpoint()
         resolved_parts.append(best)
         pending = pending.join(best.select("lat", "lon"), ["lat", "lon"], "left_anti").checkpoint()
-    out = resolved_parts[0]
-    for p in resolved_parts[1:]:
-        out = out.unionByName(p)
-    return out
+    nothing = refs.select("lat", "lon", "ref_id", F.lit(0.0).alias("distance_km")).limit(0)
+    return reduce(DataFrame.unionByName, resolved_parts, nothing)

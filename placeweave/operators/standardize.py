@@ -22,6 +22,7 @@ SENTINEL = "No consta"
 KEY_COLUMNS = ("district_n", "neighborhood_n")
 
 # Counts delivered by the portal as 64-bit integers, stored as int.
+LISTING_DOUBLE_COLUMNS = ("price", "priceByArea", "size", "latitude", "longitude")
 LISTING_INT_COLUMNS = ("numPhotos", "rooms", "bathrooms")
 
 RECORD_FIELDS = (
@@ -93,8 +94,10 @@ def flatten_structs(df: DataFrame) -> DataFrame:
 
 
 def standardize_listings(df: DataFrame) -> DataFrame:
-    """Portal counts become int; every other column keeps its value and place."""
-    return df.withColumns({c: F.col(c).try_cast("int") for c in LISTING_INT_COLUMNS})
+    """Portal counts become int, and measures double, whatever type the files
+    gave them; every other column keeps its value and place."""
+    types = dict.fromkeys(LISTING_INT_COLUMNS, "int") | dict.fromkeys(LISTING_DOUBLE_COLUMNS, "double")
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items() if c in df.columns})
 
 
 def format_listings(raw: DataFrame, city: str = HUB_CITY) -> DataFrame:

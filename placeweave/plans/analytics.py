@@ -65,7 +65,8 @@ def name_variant_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # Dwellings match when type, size, rooms, bathrooms and floor agree and they
-# lie within about 25 m (half a 0.00045-degree cell) of each other.
+# share a 0.00045-degree cell (about 50 m) of one of four shifted grids: always
+# within about 25 m of each other, never beyond a cell.
 DWELLING_CELL_DEG = 0.00045
 
 
@@ -93,7 +94,8 @@ def property_entity_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
     edges = grids[0]
     for g in grids[1:]:
         edges = edges.unionByName(g)
-    codes = rows.select(F.concat(F.lit("c:"), "propertyCode").alias("node")).distinct()
+    # Codes without coordinates or size match nothing and stay on their own.
+    codes = inp.listings.where("propertyCode is not null").select(F.concat(F.lit("c:"), "propertyCode").alias("node")).distinct()
     labels = connected_components(codes, edges).where(F.col("node").startswith("c:"))
     per = labels.select(F.regexp_replace("node", "^c:", "").alias("propertyCode"), "component")
     # Per-cluster figures come from a map-side combined aggregate, not a window,
@@ -127,16 +129,16 @@ def price_per_m2_model(
 def income_projection(spark: SparkSession, raw_dir: str, horizon: int = 3) -> DataFrame:
     """Project each place's income index for the ``horizon`` years after the
     last income file: its last observed index continued along the
-    least-squares yearly trend of its observed years (places with at least
-    two years of income)."""
+    least-squares yearly trend of its observed years. A place with a single
+    year of income has no trend and keeps its index."""
     inp = Inputs(spark, raw_dir)
     pi = ind.place_income(inp.income_extended()).where(F.col("income").isNotNull())
     last_file_year = inp.formatted_income().agg(F.max("year")).first()[0]
     trend = pi.groupBy(*rc.IDS).agg(
-        F.regr_slope("income", "year").alias("annual_change"),
+        F.coalesce(F.regr_slope("income", "year"), F.lit(0.0)).alias("annual_change"),
         F.count(F.lit(1)).alias("observed_years"),
         F.max_by(F.struct("year", "income"), "year").alias("last"),
-    ).where(F.col("observed_years") >= 2)
+    )
     years = F.sequence(F.lit(last_file_year + 1), F.lit(last_file_year + horizon))
     return trend.select(
         *rc.IDS, F.explode(years).alias("year"),

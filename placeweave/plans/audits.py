@@ -45,7 +45,7 @@ def profile_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def approx_profile_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The column profile with HyperLogLog++ distinct estimates: one pass, no expansion."""
-    return _union([pf.profile_columns(df, name, exact=False) for name, df in profiled_tables(Inputs(spark, raw_dir))])
+    return _union([pf.approx_profile_columns(df, name) for name, df in profiled_tables(Inputs(spark, raw_dir))])
 
 
 def sample_values(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:

@@ -542,9 +542,9 @@ FROM t JOIN best USING (latitude, longitude)"""
 INCOME_PROJECTION_SQL = f"""{RECONCILED_CTES},
 pi AS (SELECT * FROM place_income WHERE income IS NOT NULL),
 tr AS (
-  SELECT district_id, neighborhood_id, regr_slope(income, year) AS annual_change, count(*) AS observed_years,
+  SELECT district_id, neighborhood_id, CASE WHEN count(*) >= 2 THEN regr_slope(income, year) ELSE 0 END AS annual_change, count(*) AS observed_years,
          max(year) AS base_year, arg_max(income, year) AS base_income
-  FROM pi GROUP BY ALL HAVING count(*) >= 2),
+  FROM pi GROUP BY ALL),
 yrs AS (SELECT unnest(range((SELECT max(year) FROM fi) + 1, (SELECT max(year) FROM fi) + 4)) AS year)
 SELECT district_id, neighborhood_id, CAST(yrs.year AS INTEGER) AS year,
        base_income + annual_change * (yrs.year - base_year) AS projected_income,

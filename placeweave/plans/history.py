@@ -2,65 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.operators import history as hs
 from placeweave.operators import standardize as st
 from placeweave.plans.context import Inputs
-from placeweave.sources.state import commit_marker, latest_version, merge_incrementally, read_version, version_path
-from placeweave.sources.tables import read_table, write_table
-
-PRICE_HISTORY_COLUMNS = ["propertyCode", "version", "valid_from", "valid_to", "price"]
-
+from placeweave.sources.state import merge_incrementally
+from placeweave.sources.tables import read_raw
 
 def listing_latest_state(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Merge newly arrived snapshot rows into the current-state table (one row
-    per listing) and return its published columns. Each run merges the rows
-    fetched since the previous run; the merge is order-independent, so late
-    rows of old snapshots never replace newer observations."""
+    """Current state per hub-city listing. With ``state_dir``, only snapshot
+    files that the state there does not hold are read and merged; files may
+    arrive in any order."""
     inp = Inputs(spark, raw_dir)
-    root = state_dir or inp.out("listing_latest_state", "state", "listing_latest_v2")
-    state = merge_incrementally(spark, root, inp.formatted_listings(), hs.merge_listing_state)
-    return hs.state_view(state)
+    if state_dir is None:
+        return hs.state_view(hs.merge_listing_state(None, inp.formatted_listings()))
+    prepare = lambda rows: st.format_listings(rows, inp.city)
+    return hs.state_view(merge_incrementally(spark, state_dir, read_raw(spark, raw_dir, "listing_snapshot"), prepare, hs.merge_listing_state))
 
 
 def listing_price_history(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Merge newly fetched listing rows into the versioned price history (one
-    row per period of unchanged asking price) and return it.
-
-    The state holds the history and the daily prices it was built from, as
-    one committed version. A run reads only rows fetched since the previous
-    run, merges them into the daily prices, and rebuilds the versions of the
-    listings whose daily prices changed (closing the open version when the
-    price changes); all other listings keep their versions untouched."""
+    """Versioned asking prices, one row per period of unchanged price. With
+    ``state_dir``, daily prices are kept there and only new snapshot files are
+    merged into them; the versions follow from the daily prices, so a late
+    file can split or join earlier periods."""
     inp = Inputs(spark, raw_dir)
-    root = state_dir or inp.out("listing_price_history", "state", "price_history_v2")
-    rows = inp.formatted_listings()
-    current = latest_version(spark, root)
-    version, previous_mark = (1, None) if current is None else (current[0] + 1, current[1])
-    if previous_mark is not None:
-        rows = rows.where(F.unix_micros("fetched_at") >= F.lit(previous_mark))
-    seen = Observation(f"price_history_mark_{version}")
-    new_daily = hs.daily_observations(rows.observe(seen, F.max(F.unix_micros("fetched_at")).alias("mark")))
-    if current is None:
-        new_daily.write.mode("overwrite").parquet(version_path(root, version, "daily"))
-        daily = read_table(spark, version_path(root, version, "daily"))
-        history = hs.price_versions(daily.select("propertyCode", "snapshot_date", "price"))
+    if state_dir is None:
+        daily = hs.daily_observations(inp.formatted_listings())
     else:
-        old_daily = read_version(spark, root, current[0], "daily")
-        old_history = read_version(spark, root, current[0], "history")
-        merged_daily = hs.merge_daily(old_daily.unionByName(new_daily))
-        merged_daily.write.mode("overwrite").parquet(version_path(root, version, "daily"))
-        daily = read_table(spark, version_path(root, version, "daily"))
-        # Listings whose daily prices took a new row in this merge.
-        touched = daily.where(F.unix_micros("fetched_at") >= F.lit(previous_mark)).select("propertyCode").distinct()
-        rebuilt = hs.price_versions(daily.join(touched, "propertyCode", "left_semi").select("propertyCode", "snapshot_date", "price"))
-        history = old_history.join(touched, "propertyCode", "left_anti").unionByName(rebuilt)
-    history.select(*PRICE_HISTORY_COLUMNS).write.mode("overwrite").parquet(version_path(root, version, "history"))
-    mark = seen.get["mark"]
-    commit_marker(spark, root, version, mark if mark is not None else previous_mark)
-    return read_version(spark, root, version, "history")
+        prepare = lambda rows: hs.daily_observations(st.format_listings(rows, inp.city))
+        merge = lambda state, new: new if state is None else hs.merge_daily(state.unionByName(new))
+        daily = merge_incrementally(spark, state_dir, read_raw(spark, raw_dir, "listing_snapshot"), prepare, merge)
+    return hs.price_versions(daily.select("propertyCode", "snapshot_date", "price"))
 
 
 def listing_time_on_market(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -79,13 +53,13 @@ def price_drop_events(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def unemployment_record_upsert(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Merge the records of successful responses fetched since the previous
-    run into the table keyed by record ``_id``; refetched versions replace
-    older ones, failed responses are skipped."""
-    inp = Inputs(spark, raw_dir)
-    records = st.standardize_record_columns(st.unemployment_records(inp.pages))
-    root = state_dir or inp.out("unemployment_record_upsert", "state", "unemployment_records_v2")
-    return merge_incrementally(spark, root, records, hs.merge_records)
+    """The latest fetched version of each job-seeker record; failed responses
+    are skipped. With ``state_dir``, only new response files are merged into
+    the table kept there, in any order."""
+    prepare = lambda pages: st.standardize_record_columns(st.unemployment_records(pages))
+    if state_dir is None:
+        return hs.merge_records(None, prepare(Inputs(spark, raw_dir).pages))
+    return merge_incrementally(spark, state_dir, read_raw(spark, raw_dir, "unemployment_page"), prepare, hs.merge_records)
 
 
 def listing_relisting_events(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def unemployment_per_capita(spark: SparkSession, raw_dir: str) -> DataFrame:
     unemployed = (
         ind.registered_unemployed(inp.unemployment_reconciled())
         .groupBy(*IDS, "year")
-        .agg((F.sum("count") / F.count_distinct("month")).alias("avg_monthly_unemployed"))
+        .agg(F.try_divide(F.sum("count"), F.count_distinct("month")).alias("avg_monthly_unemployed"))
     )
     population = ind.place_income(inp.income_extended()).where(F.col("population") > 0).select(*IDS, "year", "population")
     return unemployed.join(population, [*IDS, "year"], "inner").select(

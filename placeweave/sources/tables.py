@@ -82,7 +82,7 @@ def output_root(spark: SparkSession, raw_dir: str, job: str | None = None) -> st
     each job gets its own folder, so one job rewriting its tables never
     replaces files another job's result is still reading."""
     base = spark.conf.get(OUTPUT_DIR_SETTING, None) or os.path.join(checkpoint_root(spark), "placeweave")
-    tag = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(base, tag, job) if job else os.path.join(base, tag)
 
 
@@ -104,12 +104,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there
-    yet. Local paths are checked directly (no failing query); other file
-    systems are tried and a missing path is recognised from the error."""
-    local = path.startswith("file:") or "://" not in path
-    if local and not os.path.exists(path[len("file:"):] if path.startswith("file:") else path):
-        return None
+    yet. Spark's own file system decides; any other failure is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -6,15 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from placeweave.functions.dates import snapshot_date, snapshot_start_ts
 from placeweave.operators import reconcile as rc
 from placeweave.operators import standardize as st
 from placeweave.plans.columns import FORMATTED_LISTING_COLUMNS, LISTING_COLUMNS, LISTINGS_UNEMPLOYMENT_COLUMNS
 from placeweave.plans.context import Inputs
-from placeweave.sources.tables import read_table
-from placeweave.streaming.common import read_if_present, run_folder, run_to_end, table_stream
+from placeweave.sources.tables import read_if_present, read_table
+from placeweave.streaming.common import run_folder, run_to_end, table_stream
 
 LISTINGS = "listing_snapshot"
 
@@ -25,7 +24,7 @@ def stream_listing_ingest(
     """Format listing rows as they arrive and append them to the formatted
     listings table through the file sink, whose commit log makes every batch
     land exactly once across stops and restarts."""
-    folder = run_folder(spark, raw_dir, "listing_ingest", run_dir)
+    folder = run_folder(spark, raw_dir, "listing_ingest", LISTINGS, run_dir)
     rows = table_stream(spark, raw_dir, LISTINGS, max_files_per_trigger)
     formatted = st.format_listings(rows).select(*FORMATTED_LISTING_COLUMNS)
     sink = os.path.join(folder, "formatted_listings")
@@ -67,7 +66,7 @@ def stream_listing_dedup(
     dates from the batch's oldest onwards: the state it consults is bounded by
     the lateness limit, not by the stream's length. Output for batch ``n`` is
     written to its own folder and replaced whole on replay."""
-    folder = run_folder(spark, raw_dir, "listing_dedup", run_dir)
+    folder = run_folder(spark, raw_dir, "listing_dedup", LISTINGS, run_dir)
     out = os.path.join(folder, "first_arrivals")
     limit = F.expr(f"INTERVAL {int(max_lateness_days)} DAYS")
     rows = table_stream(spark, raw_dir, LISTINGS, max_files_per_trigger)
@@ -112,7 +111,7 @@ def stream_listing_enrichment(
     """Enrich listing rows as they arrive with reconciled place IDs and the
     static job-seeker totals (stream-static joins against broadcast sides)
     and append them exactly once; the final table equals the batch flagship."""
-    folder = run_folder(spark, raw_dir, "listing_enrichment", run_dir)
+    folder = run_folder(spark, raw_dir, "listing_enrichment", LISTINGS, run_dir)
     inp = Inputs(spark, raw_dir)
     totals = rc.broadcast_if_small(_static_totals(inp))
     rows = table_stream(spark, raw_dir, LISTINGS, max_files_per_trigger)
@@ -130,26 +129,6 @@ def stream_listing_enrichment(
     return read_table(spark, sink)
 
 
-END_OF_INPUT_FILE = "9999_12_31_end_of_input.json"
-END_OF_INPUT_TS = "9999-12-31 00:00:00"
-
-
-def _end_of_input_marker(spark: SparkSession, schema: StructType, folder: str, city: str) -> None:
-    """Write one punctuation row dated far in the future. It advances the
-    event-time watermark past every real snapshot so the stream closes them
-    all. It passes every filter that Spark may evaluate below the watermark
-    and is removed just above it by a predicate on the event time itself."""
-    names = schema.fieldNames()
-    row = {n: None for n in names}
-    row.update({
-        "source_file": END_OF_INPUT_FILE, "propertyCode": "", "price": 0.0, "municipality": city,
-        "district": "end of input", "neighborhood": "end of input",
-    })
-    marker = spark.createDataFrame([tuple(row[n] for n in names)], schema)
-    marker = marker.withColumn("fetched_at", F.to_timestamp(F.lit(END_OF_INPUT_TS)))
-    marker.write.mode("overwrite").parquet(folder)
-
-
 def stream_daily_price_by_neighbourhood(
     spark: SparkSession,
     raw_dir: str,
@@ -157,50 +136,36 @@ def stream_daily_price_by_neighbourhood(
     max_files_per_trigger: int | None = None,
     lateness_days: int = 7,
     city: str = st.HUB_CITY,
-    close_at_end: bool = True,
 ) -> DataFrame:
     """Per snapshot date and reconciled neighbourhood: observations and mean
-    price per m², emitted once the snapshot closes.
+    price per m².
 
     Rows fetched more than ``lateness_days`` after their snapshot date are
-    dropped. The event-time watermark on the snapshot date trails the newest
-    snapshot by the same limit; a snapshot's groups are emitted (append mode)
-    once the watermark passes it and its state is then discarded. With
-    ``close_at_end`` (for a finite input), an end-of-input row then closes the
-    remaining snapshots; a job that keeps running on new files passes False,
-    and its newest snapshots close when later snapshots arrive."""
-    folder = run_folder(spark, raw_dir, "daily_price", run_dir)
-    control = os.path.join(folder, "control")
-    sink = os.path.join(folder, "daily_price")
+    dropped. Each batch writes its own partial sums, replaced whole on
+    replay, and the published figures add them up. No state is held between
+    batches, so files may arrive in any order and a later run only adds."""
+    folder = run_folder(spark, raw_dir, "daily_price", LISTINGS, run_dir)
+    sums = os.path.join(folder, "partial_sums")
     inp = Inputs(spark, raw_dir)
-    rows = table_stream(spark, raw_dir, LISTINGS, max_files_per_trigger)
-    spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(os.path.join(control, "start"))
-    marks = spark.readStream.schema(rows.schema).parquet(os.path.join(control, "*"))
     limit = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
-    stamped = rows.unionByName(marks).withColumn("snapshot_ts", snapshot_start_ts())
-    timely = stamped.where(F.col("fetched_at") <= F.col("snapshot_ts") + limit)
-    watermarked = timely.withWatermark("snapshot_ts", f"{int(lateness_days)} days")
-    real = watermarked.where(F.col("snapshot_ts") < F.to_timestamp(F.lit(END_OF_INPUT_TS)))
-    listings = rc.reconcile(st.format_listings(real, city), inp.portal).where(F.col("neighborhood_id").isNotNull())
-    # The date comes from the file name (not from the UTC timestamp), so the
-    # session time zone cannot shift it; it is determined by snapshot_ts.
-    daily = listings.groupBy("snapshot_ts", snapshot_date().alias("snapshot_date"), "neighborhood_id").agg(
-        F.count(F.lit(1)).alias("observations"),
-        F.avg(F.when(F.col("priceByArea") > 0, F.col("priceByArea"))).alias("avg_price_per_m2"),
-    )
+    rows = table_stream(spark, raw_dir, LISTINGS, max_files_per_trigger)
+    timely = rows.where(F.col("fetched_at") <= snapshot_start_ts() + limit)
 
-    def run() -> None:
-        q = (
-            daily.writeStream.outputMode("append").format("parquet")
-            .option("path", sink)
-            .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-            .trigger(availableNow=True)
-            .start()
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        listings = rc.reconcile(st.format_listings(batch, city), inp.portal).where(F.col("neighborhood_id").isNotNull())
+        priced = F.when(F.col("priceByArea") > 0, F.col("priceByArea"))
+        partial = listings.groupBy(snapshot_date().alias("snapshot_date"), "neighborhood_id").agg(
+            F.count(F.lit(1)).alias("observations"), F.sum(priced).alias("total"), F.count(priced).alias("priced")
         )
-        run_to_end(q)
+        partial.write.mode("overwrite").parquet(os.path.join(sums, f"batch_id={batch_id}"))
 
-    run()
-    if close_at_end:
-        _end_of_input_marker(spark, rows.schema, os.path.join(control, "end"), city)
-        run()
-    return read_table(spark, sink).select("snapshot_date", "neighborhood_id", "observations", "avg_price_per_m2")
+    q = (
+        timely.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(q)
+    return read_table(spark, sums).groupBy("snapshot_date", "neighborhood_id").agg(
+        F.sum("observations").alias("observations"), F.try_divide(F.sum("total"), F.sum("priced")).alias("avg_price_per_m2")
+    )

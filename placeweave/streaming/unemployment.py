@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from placeweave.operators import standardize as st
 from placeweave.sources.state import commit_marker, latest_version, read_version, version_path
-from placeweave.streaming.common import read_if_present, run_folder, run_to_end, table_stream
+from placeweave.sources.tables import read_if_present
+from placeweave.streaming.common import run_folder, run_to_end, table_stream
 
 RECORD_TABLE_COLUMNS = [
     "_id", "request_url", "fetched_at", "district", "neighborhood", "tract", "year", "month", "count",
@@ -27,23 +28,21 @@ def stream_unemployment_records(
     """Unpack the records of successful responses as they arrive and upsert
     them by ``_id``: the latest fetched version of each record wins.
 
-    The keyed table lives in the streaming state store (checkpointed, so a
-    restart resumes it); each batch's changed records are written to the
-    batch's own folder of a change log, replaced whole on replay. After the
-    run the log is compacted into the published record table."""
-    folder = run_folder(spark, raw_dir, "unemployment_records", run_dir)
+    Each batch writes its latest records to its own folder of a change log,
+    replaced whole on replay. After the run the log is compacted into the
+    published record table, so the stream itself keeps no state."""
+    folder = run_folder(spark, raw_dir, "unemployment_records", "unemployment_page", run_dir)
     log = os.path.join(folder, "record_changes")
     pages = table_stream(spark, raw_dir, "unemployment_page", max_files_per_trigger)
     records = st.standardize_record_columns(st.unemployment_records(pages))
     payload = [c for c in RECORD_TABLE_COLUMNS if c != "_id"]
-    latest = records.groupBy("_id").agg(F.max_by(F.struct(*payload), st.latest_version_order()).alias("r"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("_id", "r.*").write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
+        latest = batch.groupBy("_id").agg(F.max_by(F.struct(*payload), st.latest_version_order()).alias("r"))
+        latest.select("_id", "r.*").write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
 
     q = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        records.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -72,15 +71,15 @@ def compact_records(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], RECORD_TABLE_SCHEMA)
     parts = []
     if current is not None:
-        parts.append(read_version(spark, compacted, current[0]).withColumn("batch_id", F.lit(current[0])))
+        parts.append(read_version(spark, compacted, current).withColumn("batch_id", F.lit(current)))
     if changes is not None:
-        newer = changes if current is None else changes.where(F.col("batch_id") > F.lit(current[0]))
+        newer = changes if current is None else changes.where(F.col("batch_id") > F.lit(current))
         parts.append(newer.select("_id", *[c for c in RECORD_TABLE_COLUMNS if c != "_id"], "batch_id"))
     last = None if changes is None else changes.agg(F.max("batch_id")).first()[0]
-    if current is not None and (last is None or last <= current[0]):
-        return read_version(spark, compacted, current[0]).select(*RECORD_TABLE_COLUMNS)
+    if current is not None and (last is None or last <= current):
+        return read_version(spark, compacted, current).select(*RECORD_TABLE_COLUMNS)
     table = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     table = _latest_per_id(table).select(*RECORD_TABLE_COLUMNS)
     table.write.mode("overwrite").parquet(version_path(compacted, last))
-    commit_marker(spark, compacted, last, None)
+    commit_marker(spark, compacted, last)
     return read_version(spark, compacted, last).select(*RECORD_TABLE_COLUMNS)

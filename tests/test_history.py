@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from placeweave.operators import history as hs
-from placeweave.plans.history import listing_price_history
+from placeweave.plans.history import listing_latest_state, listing_price_history, unemployment_record_upsert
+from tests.oracle import rows_of
 from tests.test_streaming import OTHER_TABLES
 
 SCHEMA = "propertyCode string, source_file string, fetched_at timestamp, price double, size double, rooms int, district_n string, neighborhood_n string"
@@ -61,28 +62,29 @@ def test_price_versions_and_cuts(spark):
     assert cuts == [("a", "2024-01-07", 90.0, 70.0)]
 
 
-def test_price_history_merge_matches_full_rebuild(spark):
-    first = rows(spark, [d for d in DATA if d[1] < "2024_01_05"])
-    later = rows(spark, [d for d in DATA if d[1] >= "2024_01_05"] + [obs("a", 1, 23, 95.0)])  # a late, later fetch of day 1
-    d1 = hs.daily_observations(first)
-    history, daily = hs.merge_price_history(hs.price_versions(d1.drop("fetched_at")), d1, hs.daily_observations(later))
-    full = hs.price_versions(hs.daily_prices(rows(spark, DATA + [obs("a", 1, 23, 95.0)])))
-    assert sorted(tuple(r) for r in history.collect()) == sorted(tuple(r) for r in full.collect())
-    assert [r.price for r in history.where("propertyCode = 'a' AND version = 1").collect()] == [95.0]
-
-
-def test_price_history_job_runs_incrementally(spark, sf_small, scratch):
+def test_files_merge_in_any_order(spark, sf_small, scratch):
+    """Newest rows first, then a run without new files, then a replaced table."""
     raw = scratch + "/raw"
+    jobs = {"listing_snapshot": (listing_latest_state, listing_price_history), "unemployment_page": (unemployment_record_upsert,)}
     os.makedirs(raw)
-    for name in OTHER_TABLES + ["unemployment_page"]:
-        shutil.copy(os.path.join(sf_small, f"{name}.parquet"), os.path.join(raw, f"{name}.parquet"))
-    table = pq.read_table(os.path.join(sf_small, "listing_snapshot.parquet")).sort_by("fetched_at")
-    state = scratch + "/state"
-    for upto in (table.num_rows // 3, 2 * table.num_rows // 3, table.num_rows):
-        pq.write_table(table.slice(0, upto), os.path.join(raw, "listing_snapshot.parquet"))
-        out = listing_price_history(spark, raw, state_dir=state)
-    whole = listing_price_history(spark, sf_small, state_dir=scratch + "/whole")
-    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in whole.collect())
+    for name in OTHER_TABLES:
+        shutil.copyfile(f"{sf_small}/{name}.parquet", f"{raw}/{name}.parquet")
+    for table, queries in jobs.items():
+        folder = f"{raw}/{table}.parquet"
+        os.makedirs(folder)
+        rows = pq.read_table(f"{sf_small}/{table}.parquet").sort_by("fetched_at")
+        third = rows.num_rows // 3
+        parts = [rows.slice(2 * third), rows.slice(third, third), rows.slice(0, third)]
+        for i, part in enumerate(parts):
+            pq.write_table(part, f"{folder}/part-{i}.parquet")
+            merged = [q(spark, raw, state_dir=f"{scratch}/{q.__name__}") for q in queries]
+        again = [q(spark, raw, state_dir=f"{scratch}/{q.__name__}") for q in queries]
+        for query, one, two in zip(queries, merged, again):
+            assert rows_of(one) == rows_of(two) == rows_of(query(spark, sf_small))
+        for i in range(3):
+            pq.write_table(parts[0].slice(0, 50 if i == 0 else 0), f"{folder}/part-{i}.parquet")
+        for query in queries:
+            assert rows_of(query(spark, raw, state_dir=f"{scratch}/{query.__name__}")) == rows_of(query(spark, raw))
 
 
 def test_snapshot_changes(spark):
@@ -99,24 +101,6 @@ def test_time_on_market(spark):
     assert (out["a"].days_listed, out["a"].still_listed, out["b"].still_listed, out["b"].snapshots) == (6, True, False, 2)
 
 
-def test_incremental_state_runs_equal_one_run(spark, scratch):
-    from placeweave.sources.state import latest_version, merge_incrementally
-
-    root = scratch + "/state"
-    by_fetch = sorted(DATA, key=lambda d: d[2])
-    # Three runs, each seeing the rows ingested so far; the last run sees a
-    # late row of an old snapshot that must not replace newer observations.
-    late = obs("a", 1, 23, 1.0)
-    for upto in (3, 7, len(by_fetch)):
-        state = merge_incrementally(spark, root, rows(spark, by_fetch[:upto]), hs.merge_listing_state)
-    state = merge_incrementally(spark, root, rows(spark, by_fetch + [late]), hs.merge_listing_state)
-    whole = hs.merge_listing_state(None, rows(spark, DATA + [late]))
-    assert sorted(tuple(r) for r in hs.state_view(state).collect()) == sorted(tuple(r) for r in hs.state_view(whole).collect())
-    assert latest_version(spark, root)[0] == 4
-    again = merge_incrementally(spark, root, rows(spark, by_fetch + [late]), hs.merge_listing_state)
-    assert sorted(tuple(r) for r in hs.state_view(again).collect()) == sorted(tuple(r) for r in hs.state_view(whole).collect())
-
-
 def test_relisting_events(spark):
     df = rows(spark, DATA + [obs("d", 1, 4, 10.0), obs("d", 7, 4, 10.0)])
     events = hs.relisting_events(hs.daily_prices(df), hs.snapshot_steps(df)).collect()

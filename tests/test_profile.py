@@ -1,6 +1,6 @@
 """Column profiles and samples against plain Python on made-up rows."""
 
-from placeweave.operators.profile import profile_columns, repeated_rows, sample_values
+from placeweave.operators.profile import approx_profile_columns, profile_columns, repeated_rows, sample_values
 
 SCHEMA = "name string, score double, n bigint, empty string, s struct<a:string, b:boolean>"
 DATA = [
@@ -23,7 +23,7 @@ def test_profile_exact_and_approx(spark):
         "s.a": ("string", 1, 2),
         "s.b": ("boolean", 2, 2),
     }
-    approx = {r.column: (r.null_count, r.approx_distinct) for r in profile_columns(df, "t", exact=False).collect()}
+    approx = {r.column: (r.null_count, r.approx_distinct) for r in approx_profile_columns(df, "t").collect()}
     assert approx["empty"] == (5, 0) and approx["name"] == (1, 2)
 
 
@@ -48,3 +48,21 @@ def test_distinct_sorted_and_funnel(spark):
     assert [r.v for r in distinct_sorted(df, "v", 2).collect()] == [None, "a"]
     r = row_funnel(df, F.col("v").isNotNull(), "t").first()
     assert (r.source, r.rows_read, r.rows_kept) == ("t", 4, 3)
+
+
+def test_instants_at_a_clock_change_differ(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+        df = spark.range(2).selectExpr("timestamp_seconds(1698539400 + 3600 * id) AS at")
+        assert [r.distinct_count for r in profile_columns(df, "t").collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_empty_table_has_a_row_per_column(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    for profile in (profile_columns, approx_profile_columns):
+        rows = profile(empty, "t").collect()
+        assert [r.column for r in rows] == ["name", "score", "n", "empty", "s.a", "s.b"]
+        assert {tuple(r)[3:] for r in rows} == {(0, 0)}

@@ -59,3 +59,16 @@ def test_connected_components_equals_union_find(spark):
         spark.createDataFrame(edges, "src string, dst string"),
     )
     assert {r.node: r.component for r in got.collect()} == expected
+
+
+def test_long_chain_is_one_component(spark):
+    n = 700
+    edges = spark.range(n - 1).selectExpr("(id * 311) % 700 AS src", "((id + 1) * 311) % 700 AS dst")
+    got = connected_components(spark.range(n).toDF("node"), edges).groupBy("component").count().collect()
+    assert [tuple(r) for r in got] == [(0, n)]
+
+
+def test_nothing_to_fill(spark):
+    references = spark.createDataFrame([(1.0, 2.0, "a")], "lat double, lon double, ref_id string")
+    got = nearest_reference(references.select("lat", "lon").limit(0), references)
+    assert got.columns == ["lat", "lon", "ref_id", "distance_km"] and got.count() == 0

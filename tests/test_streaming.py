@@ -14,13 +14,14 @@ OTHER_TABLES = ["official_lookup", "portal_lookup", "income_row"]
 
 
 def split_table(src_dir, dst_dir, table, parts):
-    """Copy a raw table as ``parts`` files ordered by fetched_at (arrival order)."""
+    """A raw table as a folder of ``parts`` files ordered by fetched_at, as yet unwritten."""
+    os.makedirs(os.path.join(dst_dir, f"{table}.parquet"))
     t = pq.read_table(os.path.join(src_dir, f"{table}.parquet")).sort_by("fetched_at")
     n = t.num_rows
     paths = []
     for i in range(parts):
         piece = t.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
-        paths.append((os.path.join(dst_dir, f"{table}-{i:02d}.parquet"), piece))
+        paths.append((os.path.join(dst_dir, f"{table}.parquet", f"part-{i:05d}.parquet"), piece))
     return paths
 
 
@@ -65,14 +66,24 @@ def test_dedup_over_several_batches(spark, sf_small, scratch):
     assert many.count() == many.select("propertyCode", "source_file").distinct().count()
 
 
-def test_daily_price_over_several_batches(spark, sf_small, scratch):
+def test_daily_price_resumes_in_any_order(spark, sf_small, scratch):
+    """Files arrive newest first, and each call goes on where the last one stopped."""
     raw = os.path.join(scratch, "raw")
     os.makedirs(raw)
-    for path, piece in stage(sf_small, raw, "listing_snapshot", 3):
+    for path, piece in reversed(stage(sf_small, raw, "listing_snapshot", 3)):
         pq.write_table(piece, path)
-    many = ls.stream_daily_price_by_neighbourhood(spark, raw, max_files_per_trigger=1)
-    one = ls.stream_daily_price_by_neighbourhood(spark, sf_small)
-    assert rows_of(many) == rows_of(one)
+        many = ls.stream_daily_price_by_neighbourhood(spark, raw, max_files_per_trigger=1)
+    assert rows_of(many) == rows_of(ls.stream_daily_price_by_neighbourhood(spark, sf_small))
+
+
+def test_replaced_input_starts_over(spark, sf_small, scratch):
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(raw)
+    (path, piece), = stage(sf_small, raw, "listing_snapshot", 1)
+    for rows in (piece.slice(0, 900), piece.slice(500, 300)):
+        pq.write_table(rows, path)
+        got = ls.stream_listing_ingest(spark, raw)
+        assert rows_of(got) == rows_of(publish.format_listings(spark, raw))
 
 
 def test_record_upsert_stream_in_pieces(spark, sf_small, scratch):
