@@ -36,7 +36,7 @@ class WaveletMatrix:
 
     def __init__(self, symbols: np.ndarray, alphabet: int):
         self.levels: list[tuple[int, Bits, int]] = []
-        current = symbols
+        current = symbols.astype(np.int32)
         for bit in range(max(1, int(alphabet - 1).bit_length()) - 1, -1, -1):
             ones = (current >> bit) & 1 == 1
             self.levels.append((bit, Bits(ones), int(len(ones) - ones.sum())))
@@ -92,6 +92,7 @@ class FMIndex:
             later[:-near] = rank[near:] + 1
             order = rank * (size + 1) + later
             near *= 2
+        del order, rank, changes
         previous = text[suffixes - 1]
         alphabet = int(text.max()) + 1
         self.ranks = WaveletMatrix(previous, alphabet)

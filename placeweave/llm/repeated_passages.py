@@ -12,8 +12,9 @@ removed; all windows are judged on the input.
    by anchor. Equal passages are merged and counted before they are dealt,
    so a passage in a third of all texts reaches its shard as one row.
 3. Each shard indexes its passages (:mod:`placeweave.llm.fm_index`) and
-   searches them word by word for windows that occur elsewhere. This decides
-   on the words themselves; the hashes before it only route.
+   searches them word by word for windows that occur elsewhere. Words are
+   numbered by their 64-bit hashes, so a shard holds a few numbers per word
+   and no text. The hashes of phrases before it only route.
 4. The covered words are cut out of the texts.
 
 An anchor with more than ``crowd`` runs (the edge of a very common passage)
@@ -143,16 +144,18 @@ def covered_spans(found: np.ndarray, window: int) -> list[int]:
     return np.stack([begins, ends], axis=1).ravel().tolist()
 
 
-def _search_shard(window: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def run(shard: pd.DataFrame) -> pd.DataFrame:
-        split = [p.encode().split() for p in shard["passage"]]
-        bounds = np.concatenate([[0], np.cumsum([len(p) for p in split])])
-        numbers, _ = pd.factorize(np.array([w for p in split for w in p], dtype=object))
-        index = FMIndex(numbers + 1, bounds, shard["copies"].to_numpy(), window)
+def _search_shard(window: int) -> Callable[[pa.Table], pa.Table]:
+    def run(shard: pa.Table) -> pa.Table:
+        parts = [split_words(part.column("passage")) for batch in shard.to_batches() for part in slices(batch, "passage")]
+        numbers, _ = pd.factorize(np.concatenate([words.hashes() for words in parts]))
+        lengths = np.concatenate([np.diff(words.bounds) for words in parts])
+        del parts
+        index = FMIndex(numbers + 1, np.concatenate([[0], np.cumsum(lengths)]), shard.column("copies").to_numpy(), window)
         found = index.repeated_windows()
         spans = [covered_spans(found[s : s + n], window) for s, n in zip(index.starts, index.lengths)]
-        out = pd.DataFrame({"anchor": shard["anchor"], "passage_key": shard["passage_key"], "spans": spans})
-        return out[out["spans"].str.len() > 0]
+        some = pa.array(np.flatnonzero([len(x) > 0 for x in spans]))
+        out = shard.select(["anchor", "passage_key"]).append_column("spans", pa.array(spans, pa.list_(pa.int32())))
+        return out.take(some)
 
     return run
 
@@ -184,7 +187,7 @@ def _keep_rest(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, phrase: int = 16, crowd: int = 20_000, shard_words: int = 1_000_000
+    docs: DataFrame, window: int = 35, phrase: int = 16, crowd: int = 60_000, shard_words: int = 1_000_000
 ) -> DataFrame:
     """``docs`` (doc_id, text, any other columns) with repeated passages cut
     from ``text``, plus ``n_words`` (before) and ``n_removed``.
@@ -221,7 +224,7 @@ def remove_repeated_passages(
     spans = (
         merged.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
         .groupBy("shard")
-        .applyInPandas(_search_shard(window), "anchor long, passage_key long, spans array<int>")
+        .applyInArrow(_search_shard(window), "anchor long, passage_key long, spans array<int>")
     )
     covered = (
         passages.select("anchor", "passage_key", "id_key", "text_key", "start")

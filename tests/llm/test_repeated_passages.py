@@ -40,7 +40,7 @@ def invented(seed, n=120):
     return texts + [None, "", "  ", texts[0], texts[0]]
 
 
-@pytest.mark.parametrize("crowd", [20_000, 3])
+@pytest.mark.parametrize("crowd", [60_000, 3])
 def test_equals_a_count_of_all_windows(spark, crowd):
     texts = invented(crowd)
     rows = [(i, t) for i, t in enumerate(texts)]
@@ -49,7 +49,7 @@ def test_equals_a_count_of_all_windows(spark, crowd):
     assert len(got) == len(rows)
     for r in got:
         n, removed, kept = want[r.doc_id]
-        assert (r.n_words, r.n_removed, " ".join((r.text or "").encode().decode().split(" ")) is not None) == (n, removed, True)
+        assert (r.n_words, r.n_removed) == (n, removed)
         assert b" ".join((r.text or "").encode().split()).decode() == kept
         if not removed:
             assert r.text == texts[r.doc_id]
