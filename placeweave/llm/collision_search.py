@@ -12,7 +12,7 @@ every vector of a block to the same length.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from placeweave.llm.embedding_dedup import usable_vectors
 from placeweave.sources.tables import stored
 
+# Half the width of the first window, in typical distances from the centre, and by how much windows widen.
+START, GROWTH = 1.0, 1.15
+
 
 class CollisionIndex:
     """Sorted projections of one block of vectors."""
@@ -39,26 +42,34 @@ class CollisionIndex:
         self.values = np.sort(values, axis=0).T.copy()
         self.step = np.median(np.abs(values - np.median(values, axis=0))) or 1.0
 
-    def candidates(self, query: np.ndarray, collisions: int, wanted: int) -> np.ndarray:
-        """At least ``wanted`` vectors (or all) that share ``collisions`` windows with ``query``."""
+    def windows(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, where its windows begin and end in every sorted
+        array, from the narrowest to one that holds everything."""
+        widths = np.append(self.step * START * GROWTH ** np.arange(16), np.inf)
+        centres = queries @ self.directions[:-1]  # a query's added component is zero
+        for at in range(0, len(queries), 512):
+            some = centres[at : at + 512, :, None]
+            low, high = (some - widths), (some + widths)
+            for j, values in enumerate(self.values):
+                low[:, j] = np.searchsorted(values, low[:, j])
+                high[:, j] = np.searchsorted(values, high[:, j], side="right")
+            yield from zip(low.astype(np.int64).transpose(0, 2, 1), high.astype(np.int64).transpose(0, 2, 1))
+
+    def candidates(self, begins: np.ndarray, ends: np.ndarray, collisions: int, wanted: int) -> np.ndarray:
+        """At least ``wanted`` vectors (or all) that share ``collisions`` windows with a query."""
         n = len(self.vectors)
         if wanted >= n:
             return np.arange(n)
-        centre = np.append(query, 0.0) @ self.directions
-        low = high = np.array([np.searchsorted(v, c) for v, c in zip(self.values, centre)])
         counts = np.zeros(n, np.int64)
-        width = self.step / 2
-        while True:
-            lower = np.array([np.searchsorted(v, c - width) for v, c in zip(self.values, centre)])
-            upper = np.array([np.searchsorted(v, c + width, side="right") for v, c in zip(self.values, centre)])
+        low = high = begins[0]
+        for lower, upper in zip(begins.tolist(), ends.tolist()):
             pieces = [o[a:b] for o, a, b in zip(self.order, lower, low)] + [o[a:b] for o, a, b in zip(self.order, high, upper)]
             counts += np.bincount(np.concatenate(pieces), minlength=n)
             low, high = lower, upper
             found = np.flatnonzero(counts >= collisions)
             if len(found) >= wanted:
-                return found
-            width *= 1.25
-
+                break
+        return found
 
     def nearest(self, query: np.ndarray, among: np.ndarray) -> np.ndarray:
         """The inner products of ``query`` with the vectors ``among``."""
@@ -72,8 +83,9 @@ def _search_block(k: int, projections: int, collisions: float, share: float) ->
             index = CollisionIndex(np.array(block["vector"].tolist(), np.float64), projections)
             rows, ids = block["row"].to_numpy(), block["vec_id"].to_numpy()
             wanted = max(k + 1, int(np.ceil(share * len(block))))
-            for number, query in zip(queries["row"], queries["vector"]):
-                near = index.candidates(query, int(np.ceil(collisions * projections)), wanted)
+            asked = np.array(queries["vector"].tolist(), np.float64)
+            for number, query, (begins, ends) in zip(queries["row"], asked, index.windows(asked)):
+                near = index.candidates(begins, ends, int(np.ceil(collisions * projections)), wanted)
                 near = near[rows[near] != number]
                 score = index.nearest(query, near)
                 best = np.lexsort((ids[near], -score))[:k]
