@@ -133,23 +133,33 @@ def snapshot_steps(formatted_listings: DataFrame) -> DataFrame:
 
 
 def snapshot_changes(daily: DataFrame, steps: DataFrame) -> DataFrame:
-    """New, gone, repriced and unchanged listings between consecutive snapshot dates."""
-    steps = broadcast_if_small(steps)
-    cur = daily.join(steps.select("snapshot_date", "previous_date"), "snapshot_date")
-    prev = daily.join(steps.select("snapshot_date", "next_date"), "snapshot_date").where(
-        F.col("next_date").isNotNull()
-    ).select(CODE, F.col("next_date").alias("snapshot_date"), F.col("price").alias("previous_price"))
-    both = cur.join(prev, [CODE, "snapshot_date"], "full")
-    here, before = F.col("price").isNotNull(), F.col("previous_price").isNotNull()
-    counts = both.groupBy("snapshot_date").agg(
-        F.count_if(here).alias("listings"),
-        F.count_if(here & ~before).alias("new_listings"),
-        F.count_if(~here & before).alias("gone_listings"),
-        F.count_if(here & before & (F.col("price") != F.col("previous_price"))).alias("price_changed"),
-        F.count_if(here & before & (F.col("price") == F.col("previous_price"))).alias("price_unchanged"),
+    """New, gone, repriced and unchanged listings between consecutive snapshot dates.
+
+    Each listing's dates are compared with its own previous and next ones, so
+    daily prices are read once. A listing that misses the next snapshot counts
+    as gone there; a day without a price counts as missed."""
+    w = Window.partitionBy(CODE).orderBy("snapshot_date")
+    seen = daily.where(F.col("price").isNotNull()).select(
+        "snapshot_date", "price",
+        F.lag("snapshot_date").over(w).alias("last_seen"),
+        F.lag("price").over(w).alias("last_price"),
+        F.lead("snapshot_date").over(w).alias("seen_next"),
+    )
+    before = F.coalesce(F.col("last_seen") == F.col("previous_date"), F.lit(False))
+    after = F.coalesce(F.col("seen_next") == F.col("next_date"), F.lit(False))
+    counts = seen.join(broadcast_if_small(steps), "snapshot_date").groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(~before).alias("new_listings"),
+        F.count_if(~after).alias("leaving"),
+        F.count_if(before & (F.col("price") != F.col("last_price"))).alias("price_changed"),
+        F.count_if(before & (F.col("price") == F.col("last_price"))).alias("price_unchanged"),
     )
-    return counts.join(steps.select("snapshot_date", "previous_date"), "snapshot_date").select(
-        "snapshot_date", "previous_date", "listings", "new_listings", "gone_listings", "price_changed", "price_unchanged"
+    # One row per snapshot date from here on.
+    per_date = steps.where(F.col("snapshot_date").isNotNull()).join(counts, "snapshot_date", "left")
+    gone = F.lag("leaving").over(Window.orderBy("snapshot_date"))
+    return per_date.withColumn("gone_listings", gone).select(
+        "snapshot_date", "previous_date",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("listings", "new_listings", "gone_listings", "price_changed", "price_unchanged")],
     )
 
 

@@ -19,18 +19,14 @@ def _listings(spark: SparkSession, raw_dir: str) -> DataFrame:
 def neighbourhood_price_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Listings, observations, median price per m² and price range per place.
 
-    The distinct count, the price range and the median are separate
-    aggregations joined on the place IDs (all bounded by the crosswalk): in
-    one aggregation Spark's distinct rewrite would keep a median buffer per
-    (place, listing) pair. The median is exact without holding a place's
-    rows in one task."""
+    Counts and the price range are one aggregation; the median is another,
+    exact without holding a place's rows in one task, and joined on the place
+    IDs (bounded by the crosswalk)."""
     inp = Inputs(spark, raw_dir)
     rows = with_ids(inp.reconciled_listings())
     counts = rows.groupBy(*IDS).agg(
         F.count_distinct("propertyCode").alias("listings"),
         F.count(F.lit(1)).alias("observations"),
-    )
-    prices = rows.groupBy(*IDS).agg(
         F.avg(mk.positive("price")).alias("avg_price"),
         F.min(mk.positive("price")).alias("min_price"),
         F.max(mk.positive("price")).alias("max_price"),
@@ -38,8 +34,7 @@ def neighbourhood_price_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     positive = rows.where(F.col("priceByArea") > 0)
     median = exact_quantile(positive, IDS, "priceByArea", 0.5, "median_price_per_m2", inp.portal)
     return (
-        counts.join(broadcast_if_bounded(prices, inp.portal), IDS)
-        .join(broadcast_if_bounded(median, inp.portal), IDS, "left")
+        counts.join(broadcast_if_bounded(median, inp.portal), IDS, "left")
         .select(*IDS, "listings", "observations", "median_price_per_m2", "avg_price", "min_price", "max_price")
     )
 
