@@ -7,8 +7,12 @@ Pairs verified by their cosine are joined to groups across passes. Inside a
 group all links are then counted, so a group far larger than the window has
 its true numbers too.
 
-How many passes are needed follows from the number of rows: the more rows,
-the more bits two vectors must share to lie within one window.
+How many passes all rows take follows from their number: the more rows, the
+more bits two vectors must share to lie within one window. Where many vectors
+point in a similar direction, more rows share their first bits. Each pass
+therefore measures how many bits set a row apart from the ends of its window,
+and rows whose partner may still be unseen go on, with ever wider windows,
+until few enough are left to compare them all.
 """
 
 from __future__ import annotations
@@ -22,10 +26,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.llm.links import block_links, by_group, components, in_block_pairs
+from placeweave.llm.links import block_links, by_group, components, in_block_pairs, local_roots
 from placeweave.sources.tables import stored
 
 BITS = 63
+WIDEST = 2048  # window from which on comparing all remaining rows is cheaper
+DEVIATIONS = np.linspace(0, 8, 1601)
+BELOW = np.array([(1 + math.erf(x / math.sqrt(2))) / 2 for x in DEVIATIONS])  # the normal distribution function
 
 
 def usable_vectors(vectors: DataFrame, column: str) -> DataFrame:
@@ -52,12 +59,17 @@ def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(list(units), pa.list_(pa.float64()))], ["row", "unit"])
 
 
+def even_bits(n_rows: int, window: int) -> int:
+    """Bits that no more than a window of evenly spread rows is expected to share."""
+    return max(0, math.ceil(math.log2(max(1, n_rows / window))) + 1)
+
+
 def passes_needed(n_rows: int, cosine: float, window: int, miss: float) -> int:
     """Passes after which a pair at exactly ``cosine`` has stayed apart with a
     probability of at most ``miss``: its vectors must agree in enough bits
     that no more than a window of rows is expected to share them."""
     agree = 1 - math.acos(cosine) / math.pi
-    bits = max(0, math.ceil(math.log2(max(1, n_rows / window))) + 1)
+    bits = even_bits(n_rows, window)
     return max(1, math.ceil(math.log(miss) / math.log(1 - agree**bits))) if agree**bits < 1 else 1
 
 
@@ -91,7 +103,7 @@ def near_neighbours(vectors: np.ndarray, window: int, cosine: float) -> tuple[np
     out: the other two join the same rows."""
     n = len(vectors)
     linked = np.zeros((window + 1, n), dtype=bool)  # by distance
-    block = 4 * window
+    block = min(4 * window, 1024)
     for start in range(0, n, block):
         stop = min(n, start + block)
         first = max(0, start - window)
@@ -114,7 +126,9 @@ def near_neighbours(vectors: np.ndarray, window: int, cosine: float) -> tuple[np
 PAIRS = pa.schema([
     ("src", pa.int64()), ("dst", pa.int64()),
     ("seam", pa.int32()), ("place", pa.int32()), ("pass", pa.int32()), ("row", pa.int64()), ("unit", pa.list_(pa.float64())),
+    ("apart", pa.float64()),
 ])
+PAIRS_SQL = "src long, dst long, seam int, place int, pass int, row long, unit array<double>, apart double"
 
 
 def _found(number: np.ndarray, rows: np.ndarray, units: np.ndarray, window: int, cosine: float) -> pa.RecordBatch:
@@ -124,29 +138,70 @@ def _found(number: np.ndarray, rows: np.ndarray, units: np.ndarray, window: int,
     return pa.RecordBatch.from_arrays(ends + [pa.nulls(len(ends[0]), f.type) for f in list(PAIRS)[2:]], schema=PAIRS)
 
 
-def _compare_sorted(window: int, cosine: float, batch_rows: int = 8192) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of near neighbours within a task's rows, and the rows at its
-    ends, which :func:`_compare_seam` compares with those of the next task."""
+def shared_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many leading bits two keys have in common."""
+    differ = a ^ b
+    high = differ >> 32
+    return BITS - np.where(high > 0, 32 + np.frexp(high)[1], np.frexp(differ & 0xFFFFFFFF)[1])
+
+
+def chance_apart(
+    number: np.ndarray, keys: np.ndarray, units: np.ndarray, rows: np.ndarray, window: int, cosine: float, even: int
+) -> np.ndarray:
+    """For sorted vectors at the positions ``rows``, the logarithm of the chance
+    that a vector at ``cosine`` to them lies outside their window.
+
+    It lies inside if it shares one bit more than both ends of the window do.
+    How likely it shares a bit follows from the row's distance to that
+    hyperplane. An end that is linked to the row belongs to its own group, not
+    to a crowd around it, and counts as among evenly spread rows."""
+    bits = np.zeros(len(rows), np.int64)
+    for ends in (rows - window, rows + window):
+        shared = shared_bits(keys[rows], keys[ends]) + 1
+        own = np.einsum("ij,ij->i", units[rows], units[ends]) >= cosine
+        shared = np.where(own, np.minimum(shared, even), shared)
+        bits = np.maximum(bits, np.where(number[rows] == number[ends], shared, 0))
+    slope = cosine / math.sqrt(max(1 - cosine**2, 1e-12))
+    chance = np.zeros(len(rows))
+    for one in np.unique(number[rows]):
+        here = np.flatnonzero(number[rows] == one)
+        agree = np.interp(slope * np.abs(units[rows[here]] @ _hyperplanes(units.shape[1], int(one))), DEVIATIONS, BELOW)
+        share = np.column_stack([np.ones(len(here)), np.cumprod(agree, axis=1), np.zeros(len(here))])
+        chance[here] = share[np.arange(len(here)), bits[here]]
+    return np.log1p(-np.minimum(chance, 1 - 1e-12))
+
+
+def _compare_sorted(window: int, cosine: float, even: int, batch_rows: int = 8192) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of near neighbours within a task's rows, each row's
+    :func:`chance_apart` where its whole window is in the task, and the rows at
+    its ends, which :func:`_compare_seam` compares with those of the next task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = held = None  # the first rows of all, the last of what came before
         for batch in batches:
             for at in range(0, batch.num_rows, batch_rows):
                 part = batch.slice(at, batch_rows)
-                new = part.column("pass").to_numpy(), part.column("row").to_numpy(), matrix(part.column("unit"))
+                new = part.column("pass").to_numpy(), part.column("row").to_numpy(), matrix(part.column("unit")), part.column("key").to_numpy()
                 if first is None or len(first[0]) < window:
                     first = tuple(x[:window] if f is None else np.concatenate([f, x])[:window] for f, x in zip(first or (None,) * 3, new))
                 held = new if held is None else tuple(np.concatenate([h, x]) for h, x in zip(held, new))
-                yield _found(*held, window, cosine)
-                held = tuple(x[-window:] for x in held)
+                number, rows, units, keys = held
+                yield _found(number, rows, units, window, cosine)
+                if len(rows) > 2 * window:
+                    inner = np.arange(window, len(rows) - window)
+                    apart = pa.array(chance_apart(number, keys, units, inner, window, cosine, even))
+                    columns = {"row": pa.array(rows[inner]), "apart": apart}
+                    yield pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(len(inner), f.type)) for f in PAIRS], schema=PAIRS)
+                held = tuple(x[-2 * window :] for x in held)
         task = TaskContext.get().partitionId()
-        for seam, place, ends in ((task - 1, 1, first), (task, 0, held)):
+        for seam, place, ends in ((task - 1, 1, first), (task, 0, held and tuple(x[-window:] for x in held[:3]))):
             if ends is not None:
                 number, rows, units = ends
                 places = place * window + np.arange(len(rows))
                 yield pa.RecordBatch.from_arrays([
                     *(pa.nulls(len(rows), pa.int64()) for _ in range(2)), pa.array(np.full(len(rows), seam, np.int32)),
                     pa.array(places.astype(np.int32)), pa.array(number), pa.array(rows), pa.array(list(units), pa.list_(pa.float64())),
+                    pa.nulls(len(rows), pa.float64()),
                 ], schema=PAIRS)
 
     return run
@@ -160,6 +215,19 @@ def _compare_seam(window: int, cosine: float) -> Callable[[pa.Table], pa.RecordB
     return run
 
 
+def _join_linked(cosine: float) -> Callable[[pa.Table], pa.RecordBatch]:
+    """One edge for each row that is linked to an earlier one, directly or not."""
+
+    def run(group: pa.Table) -> pa.RecordBatch:
+        units, rows = matrix(group.column("unit")), group.column("row").to_numpy()
+        left, right, linked = block_links(group, lambda a, b: units[a] @ units[b].T >= cosine)
+        root = local_roots(linked, left, right, len(rows))
+        joined = np.flatnonzero(root != np.arange(len(rows)))
+        return pa.RecordBatch.from_arrays([pa.array(rows[joined]), pa.array(rows[root[joined]])], ["src", "dst"])
+
+    return run
+
+
 def _count_links(cosine: float) -> Callable[[pa.Table], pa.RecordBatch]:
     def run(group: pa.Table) -> pa.RecordBatch:
         units = matrix(group.column("unit"))
@@ -174,7 +242,8 @@ def _count_links(cosine: float) -> Callable[[pa.Table], pa.RecordBatch]:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, cosine: float = 0.95, window: int = 48, miss: float = 1e-3, passes_at_once: int = 8, block: int = 2048
+    vectors: DataFrame, cosine: float = 0.95, window: int = 48, miss: float = 1e-3, passes_at_once: int = 8, block: int = 2048,
+    few: int = 16_384,
 ) -> DataFrame:
     """Link the rows of ``vectors`` (vec_id, embedding) whose cosine is at
     least ``cosine``, and group linked rows.
@@ -188,7 +257,9 @@ def near_duplicate_vectors(
 
     No pair below ``cosine`` is ever linked. A pair above it stays unlinked
     only if no pass brings its two groups together; ``miss`` bounds that
-    chance for a lone pair at exactly ``cosine``."""
+    chance for a lone pair at exactly ``cosine``, however crowded its
+    direction is. Once at most ``few`` rows are left above that chance, they
+    are all compared with each other."""
     rows = stored(
         vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
         .withColumn("row", F.monotonically_increasing_id()),
@@ -198,19 +269,29 @@ def near_duplicate_vectors(
     units = stored(usable.mapInArrow(_normalise, "row long, unit array<double>"), "units")
     count = units.count()
     passes = passes_needed(count, cosine, window, miss)
-    # Enough rows in each task that its two ends don't meet.
-    tasks = max(1, min(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // (8 * window)))
-    edges = None
-    for first in range(0, passes, passes_at_once):
-        keyed = units.mapInArrow(_sort_keys(range(first, min(passes, first + passes_at_once))), "pass int, key long, row long, unit array<double>")
+    edges, chances, rest, done, width = units.select(F.col("row").alias("src"), F.col("row").alias("dst")).limit(0), None, units, 0, window
+    while done < passes or (count > few and width < WIDEST):
+        if done >= passes:
+            width *= 2
+        numbers = range(done, min(passes, done + passes_at_once) if done < passes else done + passes_at_once)
+        done = numbers.stop
+        # Enough rows in each task that its two ends don't meet.
+        tasks = max(1, min(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // (8 * width)))
+        keyed = rest.mapInArrow(_sort_keys(numbers), "pass int, key long, row long, unit array<double>")
         ordered = keyed.repartitionByRange(tasks, "pass", "key", "row").sortWithinPartitions("pass", "key", "row")
-        found = stored(ordered.mapInArrow(
-            _compare_sorted(window, cosine), "src long, dst long, seam int, place int, pass int, row long, unit array<double>"
-        ), "pairs")
+        found = stored(ordered.mapInArrow(_compare_sorted(width, cosine, even_bits(count, width)), PAIRS_SQL), "pairs")
         seams = found.where("seam is not null").drop("src", "dst").repartition("seam").sortWithinPartitions("seam", "place")
-        across = seams.mapInArrow(by_group(["seam"], _compare_seam(window, cosine)), "src long, dst long")
-        found = found.where("src is not null").select("src", "dst").unionByName(across)
-        edges = found if edges is None else edges.unionByName(found)
+        across = seams.mapInArrow(by_group(["seam"], _compare_seam(width, cosine)), "src long, dst long")
+        edges = edges.unionByName(found.where("src is not null").select("src", "dst")).unionByName(across)
+        measured = found.where("apart is not null").select("row", "apart")
+        chances = measured if chances is None else chances.unionByName(measured)
+        if done >= passes:
+            # A pair is as good as seen once one of its rows is, so that row can go.
+            seen = chances.groupBy("row").agg(F.sum("apart").alias("apart")).where(F.col("apart") <= math.log(miss))
+            rest = stored(rest.join(seen, "row", "left_anti"), "rest")
+            count = rest.count()
+    everyone = in_block_pairs(rest.withColumn("all", F.lit(0)), "all", "row", block)
+    edges = edges.unionByName(everyone.mapInArrow(by_group(["all", "first", "second"], _join_linked(cosine)), "src long, dst long"))
     groups = stored(components(edges), "groups")
     members = units.join(groups.withColumnRenamed("node", "row"), "row")
     links = (

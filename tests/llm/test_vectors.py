@@ -49,6 +49,22 @@ def test_near_duplicates_equal_brute_force(spark, block):
     assert all(got[10_000 + i].n_links == 0 and got[10_000 + i].kept for i in range(len(BAD)))
 
 
+def test_lone_pairs_in_a_dense_cone(spark):
+    random = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    n, pairs = 12_000, 400
+    cone = unit(np.sqrt(0.8) * np.eye(64)[0] + np.sqrt(0.2) * unit(random.standard_normal((n, 64))))
+    aside = random.standard_normal((pairs, 64))
+    aside = unit(aside - (aside * cone[:pairs]).sum(axis=1, keepdims=True) * cone[:pairs])
+    vectors = np.concatenate([cone, 0.951 * cone[:pairs] + np.sqrt(1 - 0.951**2) * aside])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], SCHEMA)
+    links = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    assert links.sum() >= 2 * pairs
+    for few in (16_384, 1000):
+        got = near_duplicate_vectors(rows, few=few).orderBy("vec_id").toPandas()
+        assert np.abs(got["n_links"].to_numpy() - links).sum() <= 0.01 * links.sum()
+
+
 def test_passes_grow_slowly():
     assert passes_needed(1000, 0.95, 48, 1e-3) < passes_needed(10**6, 0.95, 48, 1e-3) < 12 * passes_needed(1000, 0.95, 48, 1e-3)
 
