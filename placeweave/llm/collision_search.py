@@ -7,11 +7,13 @@ The search of a block ends when a given share of it has been compared, so
 what is found depends on how near vectors are, not on how many there are.
 
 Largest inner products are found as nearest points: one more component brings
-every vector of a block to the same length.
+every vector of a block to the same length. That component must stay small, or
+it hides how near vectors are, so each block holds vectors of similar length.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +26,14 @@ from placeweave.sources.tables import stored
 
 # Half the width of the first window, in typical distances from the centre, and by how much windows widen.
 START, GROWTH = 1.0, 1.15
+SPREAD = 1.1  # how many times as long as its shortest vector a block's longest may be
+
+
+def length_class(vector: str) -> Column:
+    """A number that vectors share whose lengths differ by a factor of at most SPREAD."""
+    largest = F.array_max(F.transform(vector, F.abs))  # taken out so that no square overflows
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))
+    return F.round((F.log(largest) + F.log(squares) / 2) / math.log(SPREAD)).cast("int")
 
 
 class CollisionIndex:
@@ -32,7 +42,7 @@ class CollisionIndex:
     def __init__(self, vectors: np.ndarray, projections: int, seed: int = 0):
         squares = (vectors**2).sum(axis=1)
         level = np.sqrt(np.maximum(squares.max() - squares, 0))
-        self.vectors = vectors
+        self.vectors, self.length = vectors, np.sqrt(squares.max())
         points = np.column_stack([vectors, level])
         random = np.random.default_rng(seed)
         directions = [np.linalg.qr(random.standard_normal((points.shape[1],) * 2))[0] for _ in range(-(-projections // points.shape[1]))]
@@ -46,6 +56,8 @@ class CollisionIndex:
         """For each query, where its windows begin and end in every sorted
         array, from the narrowest to one that holds everything."""
         widths = np.append(self.step * START * GROWTH ** np.arange(16), np.inf)
+        # A query's length doesn't change which products are largest, but it has to fit the block's.
+        queries = queries * (self.length / np.linalg.norm(queries, axis=1, keepdims=True))
         centres = queries @ self.directions[:-1]  # a query's added component is zero
         for at in range(0, len(queries), 512):
             some = centres[at : at + 512, :, None]
@@ -82,7 +94,7 @@ def _search_block(k: int, projections: int, collisions: float, share: float) ->
         if len(block) and len(queries):
             index = CollisionIndex(np.array(block["vector"].tolist(), np.float64), projections)
             rows, ids = block["row"].to_numpy(), block["vec_id"].to_numpy()
-            wanted = max(k + 1, int(np.ceil(share * len(block))))
+            wanted = max(50 * k, int(np.ceil(share * len(block))))
             asked = np.array(queries["vector"].tolist(), np.float64)
             for number, query, (begins, ends) in zip(queries["row"], asked, index.windows(asked)):
                 near = index.candidates(begins, ends, int(np.ceil(collisions * projections)), wanted)
@@ -104,21 +116,29 @@ def nearest_vectors(
     the ``k`` other rows with the largest inner product that the search finds.
 
     Returns query_id, ``rank`` from 1, vec_id and ``score``; ties go to the
-    smaller vec_id. Every row is indexed, in blocks of about ``block`` rows
-    that see the queries block by block. A block is searched until ``share``
-    of it lies in ``collisions`` of a query's ``projections`` windows; larger
-    values find more. Vectors that are null, zero, of another length than
+    smaller vec_id. Every row is indexed, in blocks of at most about
+    ``block`` rows of similar length that see the queries block by block. A
+    block is searched until ``share`` of it, and at least 50 * ``k`` rows, lie
+    in ``collisions`` of a query's ``projections`` windows; larger values find
+    more. Vectors that are null, zero, of another length than
     most, or hold null or non-finite components take no part. Rows that share
     a vec_id are queries and results each on their own."""
     embedding = F.col("embedding").cast("array<double>")
     numbered = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), embedding.alias("vector"), queries.alias("asks"))
     rows = stored(usable_vectors(numbered.withColumn("row", F.monotonically_increasing_id()).where("vec_id is not null"), "vector"), "vectors")
-    blocks, asking = (max(1, -(-n // block)) for n in rows.agg(F.count("*"), F.count_if("asks")).first())
-    deal = lambda n, seed: F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    base = rows.select("row", "vec_id", "vector", deal(blocks, 1).alias("block"), every(asking).alias("part"))
-    asked = rows.where("asks").select("row", "vector", deal(asking, 2).alias("part"), every(blocks).alias("block"))
-    found = base.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInPandas(
+    asking = max(1, -(-rows.where("asks").count() // block))
+    deal = lambda n, seed: F.pmod(F.xxhash64("row", F.lit(seed)), n).cast("int")
+    classed = rows.withColumn("class", length_class("vector"))
+    sizes = stored(classed.groupBy("class").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")), "lengths")
+    every = F.explode(F.sequence(F.lit(0), F.lit(asking - 1)))
+    base = classed.join(F.broadcast(sizes), "class").select(
+        "row", "vec_id", "vector", F.col("class").alias("lengths"), deal(F.col("blocks"), 1).alias("block"), every.alias("part")
+    )
+    blocks = sizes.select(F.col("class").alias("lengths"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    asked = rows.where("asks").select(
+        F.col("row").alias("row"), F.col("vector").alias("vector"), deal(F.lit(asking), 2).alias("part")
+    ).crossJoin(F.broadcast(blocks))
+    found = base.groupBy("lengths", "block", "part").cogroup(asked.groupBy("lengths", "block", "part")).applyInPandas(
         _search_block(k, projections, collisions, share), "query long, row long, vec_id long, score double"
     )
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row")

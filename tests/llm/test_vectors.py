@@ -86,6 +86,20 @@ def test_search_finds_most_neighbours(spark):
         assert (-one["score"]).is_monotonic_increasing
 
 
+def test_long_vectors_hide_no_neighbours(spark):
+    random = np.random.default_rng(11)
+    vectors = random.standard_normal((16_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7::4000] *= 3
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], SCHEMA)
+    got = nearest_vectors(rows, F.col("vec_id") % 80 == 0).toPandas().groupby("query_id")["vec_id"].apply(set)
+    asked = np.arange(0, 16_000, 80)
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    recall = np.mean([len(got[q] & set(np.argsort(-s)[:20])) / 20 for q, s in zip(asked, scores)])
+    assert recall >= 0.9
+
+
 def test_few_and_equal_vectors(spark):
     rows = [(20, [1.0, 0.0]), (7, [1.0, 0.0]), (3, [1.0, 0.0]), (20, [1.0, 0.0])]
     got = nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect()
