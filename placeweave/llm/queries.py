@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.llm.chat import conversation_digests, format_conversations
+from placeweave.llm.class_scores import score_texts
 from placeweave.llm.collision_search import nearest_vectors
 from placeweave.llm.embedding_dedup import near_duplicate_vectors
 from placeweave.llm.mixing import mix_sources
@@ -35,9 +36,9 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def held_out() -> F.Column:
-    """A fifth of all documents, kept out of training to measure the model."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+def held_out(one_in: int = 5) -> F.Column:
+    """A fifth (or another part) of all documents, kept out of training to measure the model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % one_in == 0, F.lit(False))
 
 
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -91,6 +92,12 @@ def similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return similar_texts(read_corpus(spark, corpus_dir, "documents")).select("doc_id", "class_id", "n_links", "kept")
 
 
+def document_likelihood(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How likely each document is under a language model of nine tenths of them."""
+    scored = score_texts(read_corpus(spark, corpus_dir, "documents"), ~held_out(10))
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def packed_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where every document's tokens lie in the training sequences."""
     pieces = pack_texts(read_corpus(spark, corpus_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
