@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeweave.llm.word_classes import ALONE, ClassModel, best_between, exchange
@@ -21,9 +21,10 @@ from placeweave.llm.words import Words, slices, split_words
 from placeweave.sources.tables import stored
 
 END = 0  # stands for the end of a text among word hashes
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 2_000_000
 CLASSES = 64
 CORE = 1024  # the most frequent words, whose bigrams shape the classes
+FREQUENT = 1e-5  # the share of a chunk's tokens from which a word is counted for the core
 NO_CLASS = -1
 
 Batches = Iterator[pa.RecordBatch]
@@ -128,38 +129,60 @@ def core_bigrams(core: np.ndarray) -> Callable[[Batches], Batches]:
 
 
 def fitting_classes(core: np.ndarray, own: np.ndarray, between: np.ndarray) -> Callable[[Batches], Batches]:
-    """For each word, how often each class fits best where the word occurs.
+    """For each word of a chunk, how often each class fits best where it occurs.
 
     A word of ``core`` has its ``own`` class. Another fits the class that is
-    likeliest ``between`` the nearest core words on both sides."""
+    likeliest ``between`` the nearest core words on both sides. Every word has
+    one row with its ``place`` in the chunk's dictionary, also one that is not
+    learned; rows for further classes have none."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
             for row in range(batch.num_rows):
                 words, tokens = values(batch, "words", row), learned(batch, row)
-                places = core_places(words, core)[tokens]
-                classes = own[places]
+                core_place = core_places(words, core)[tokens]
+                classes = own[core_place]
                 here = np.arange(len(tokens))
-                before = np.maximum.accumulate(np.where(places >= 0, here, -1))
-                after = np.minimum.accumulate(np.where(places >= 0, here, len(tokens))[::-1])[::-1]
-                other = np.flatnonzero(places < 0)
-                classes[other] = between[np.where(before[other] < 0, ALONE, own[places[before[other]]]), own[places[after[other]]]]
+                before = np.maximum.accumulate(np.where(core_place >= 0, here, -1))
+                after = np.minimum.accumulate(np.where(core_place >= 0, here, len(tokens))[::-1])[::-1]
+                other = np.flatnonzero(core_place < 0)
+                classes[other] = between[np.where(before[other] < 0, ALONE, own[core_place[before[other]]]), own[core_place[after[other]]]]
                 found, n = np.unique(tokens.astype(np.int64) * CLASSES + classes, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(words[found // CLASSES]), pa.array((found % CLASSES).astype(np.int32)), pa.array(n)], names=["word", "class", "n"]
-                )
+                unseen = np.setdiff1d(np.arange(len(words)), found // CLASSES)
+                place = np.concatenate([found // CLASSES, unseen])
+                more = previous(place, -1) == place
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(words[place]), pa.array(np.concatenate([found % CLASSES, unseen * 0]).astype(np.int32)), pa.array(np.concatenate([n, unseen * 0])),
+                    pa.repeat(batch.column("chunk")[row], len(place)), pa.array(np.where(more, -1, place).astype(np.int32)),
+                ], names=["word", "class", "n", "of", "place"])
 
     return run
 
 
+def vocabulary(fits: DataFrame) -> DataFrame:
+    """Give every word of every chunk its count in the corpus and the class that
+    fits it most often. Each word is marked as ``new`` in one chunk."""
+    by_word = Window.partitionBy("word")
+    number = F.row_number().over(by_word.orderBy("class", "of", "place"))
+    fits = fits.repartition("word").withColumn("new", number == 1).withColumn("votes", F.sum("n").over(Window.partitionBy("word", "class")))
+    best = F.max(F.struct("votes", (-F.col("class")).alias("class"))).over(by_word)
+    words = fits.select("of", "place", "new", F.sum("n").over(by_word).alias("n"), (-best["class"]).alias("class"))
+    return words.where("n > 0 and (place >= 0 or new)")
+
+
 def with_vocabulary(chunk: pa.Table, known: pa.Table) -> pa.Table:
-    """Replace a chunk's dictionary by the words' counts and classes."""
-    size = len(chunk.column("words")[0])
-    counts, classes = np.zeros(size, np.int64), np.full(size, NO_CLASS, np.int32)
-    at = known.column("place").to_numpy()
-    counts[at], classes[at] = known.column("n").to_numpy(), known.column("class").to_numpy()
+    """Replace a chunk's dictionary by the words' counts and classes, and sum up
+    its new words per class: tokens, words, and words seen once and twice."""
+    place, n, own = (known.column(c).to_numpy() for c in ("place", "n", "class"))
+    new = known.column("new").to_numpy()
+    figures = [np.bincount(own[new], weight[new], CLASSES) for weight in (n, n > 0, n == 1, n == 2)]
+    counts, classes = np.zeros(chunk.column("size")[0].as_py(), np.int64), np.full(chunk.column("size")[0].as_py(), NO_CLASS, np.int32)
+    counts[place[place >= 0]], classes[place[place >= 0]] = n[place >= 0], own[place >= 0]
+    added = {"counts": counts.tobytes(), "classes": classes.tobytes(), "figures": np.concatenate(figures).astype(np.int64).tolist()}
     kept = chunk.select(["texts", "learn", "lengths", "tokens"])
-    return kept.append_column("counts", pa.array([counts.tobytes()])).append_column("classes", pa.array([classes.tobytes()]))
+    for name, value in added.items():
+        kept = kept.append_column(name, pa.array([value]))
+    return kept
 
 
 def class_bigrams(batches: Batches) -> Batches:
@@ -226,7 +249,8 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id") -> DataFram
     rows = docs.select(F.col(key).alias("key"), F.coalesce(learn, F.lit(False)).alias("learn"), "text")
     chunks = stored(rows.mapInArrow(encode, ENCODED.format(key=kind)), "chunks")
 
-    counts = chunks.select(F.inline(F.arrays_zip("words", "counts"))).where("counts > 0 and words != 0")
+    least = (F.octet_length("tokens") / 4 * FREQUENT).alias("least")
+    counts = chunks.select("words", "counts", least).select("least", F.inline(F.arrays_zip("words", "counts"))).where("counts > least and words != 0")
     frequent = counts.groupBy("words").agg(F.sum("counts").alias("n")).orderBy(F.desc("n"), "words").limit(CORE - 1)
     core = np.array([END, *[r.words for r in frequent.collect()]])
     pairs = counted(chunks, core_bigrams(core), len(core))
@@ -234,26 +258,20 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id") -> DataFram
     of_class = np.eye(CLASSES)[own]
     between = best_between(of_class.T @ pairs @ of_class)
 
-    fits = chunks.mapInArrow(fitting_classes(core, own, between), "word long, class int, n long")
-    fits = fits.repartition("word").groupBy("word", "class").agg(F.sum("n").alias("n"))
-    best = F.max_by("class", F.struct("n", -F.col("class")))
-    vocabulary = stored(fits.groupBy("word").agg(F.sum("n").alias("n"), best.alias("class")), "vocabulary")
-    per_class = vocabulary.groupBy("class").agg(
-        F.count("*").alias("types"), F.sum("n").alias("tokens"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")
-    ).collect()
-
-    entries = chunks.select(F.col("chunk").alias("of"), F.posexplode("words").alias("place", "word")).join(vocabulary, "word").select("of", "place", "n", "class")
-    known = chunks.groupBy("chunk").cogroup(entries.groupBy("of")).applyInArrow(
-        with_vocabulary, f"texts array<{kind}>, learn array<boolean>, lengths binary, tokens binary, counts binary, classes binary"
+    fits = chunks.mapInArrow(fitting_classes(core, own, between), "word long, class int, n long, of long, place int")
+    numbered = chunks.select("chunk", "texts", "learn", "lengths", "tokens", F.size("words").alias("size"))
+    known = numbered.groupBy("chunk").cogroup(vocabulary(fits).groupBy("of")).applyInArrow(
+        with_vocabulary, f"texts array<{kind}>, learn array<boolean>, lengths binary, tokens binary, counts binary, classes binary, figures array<long>"
     )
     known = stored(known, "known")
-    tokens, types = sum(r.tokens for r in per_class), sum(r.types for r in per_class)
+    figures = np.zeros(4 * CLASSES)
+    for place, total in known.select(F.posexplode("figures")).groupBy("pos").agg(F.sum("col")).collect():
+        figures[place] = total
+    per_class, words, once, twice = figures.reshape(4, CLASSES)
+    tokens, types = int(per_class.sum()), int(words.sum())
     model = None
     if tokens:
-        once, twice = sum(r.once for r in per_class), sum(r.twice for r in per_class)
-        different = np.zeros(CLASSES)
-        different[[r["class"] for r in per_class]] = [r.types for r in per_class]
-        model = ClassModel(counted(known, class_bigrams, CLASSES), different, (once + 0.5) / (once + 2 * twice + 1))
+        model = ClassModel(counted(known, class_bigrams, CLASSES), words, (once.sum() + 0.5) / (once.sum() + 2 * twice.sum() + 1))
     scored = known.mapInArrow(scores(model, tokens, types), f"key {kind}, learn boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(
         F.col("key").alias(key), F.col("learn").alias("learned"), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
