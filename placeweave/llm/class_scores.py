@@ -45,8 +45,19 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes().view(np.int64), words.bounds[1:], END), (lengths + 1).astype(np.int32)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as their lowest bytes, then the next ones and so on: small
+    numbers then compress well."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(data.reshape(4, -1).T).view("<i4").ravel()
+
+
 def encode(batches: Batches) -> Batches:
-    """Number the tokens of (key, learn, text) rows, a chunk at a time."""
+    """Number the tokens of (key, learn, text) rows, a chunk at a time; frequent
+    words get small numbers."""
     held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]] = []
     number = TaskContext.get().partitionId() << 32
 
@@ -55,11 +66,13 @@ def encode(batches: Batches) -> Batches:
         rows = pa.Table.from_batches([h[0] for h in held])
         lengths = np.concatenate([h[2] for h in held])
         learn = rows.column("learn").to_numpy()
-        words, tokens = np.unique(np.concatenate([h[1] for h in held]), return_inverse=True)
+        words, tokens, n = np.unique(np.concatenate([h[1] for h in held]), return_inverse=True, return_counts=True)
+        order = np.argsort(-n, kind="stable")
+        words, tokens = words[order], np.argsort(order)[tokens]
         counts = np.bincount(tokens[np.repeat(learn, lengths)], minlength=len(words))
         columns = {
             "chunk": number, "texts": rows.column("key").combine_chunks(), "learn": learn, "lengths": lengths.tobytes(),
-            "tokens": tokens.astype(np.int32).tobytes(), "words": words, "counts": counts,
+            "tokens": packed(tokens), "words": words, "counts": counts,
         }
         number += 1
         held.clear()
@@ -96,7 +109,7 @@ def values(batch: pa.RecordBatch, column: str, row: int, kind: type = np.int32)
 def learned(batch: pa.RecordBatch, row: int) -> np.ndarray:
     """The tokens of a chunk that are learned from. Every text closes with its
     end, so the token before a text's first one is always an end."""
-    return values(batch, "tokens", row)[np.repeat(values(batch, "learn", row), values(batch, "lengths", row))]
+    return unpacked(values(batch, "tokens", row, np.uint8))[np.repeat(values(batch, "learn", row), values(batch, "lengths", row))]
 
 
 def previous(items: np.ndarray, first: int) -> np.ndarray:
@@ -209,7 +222,7 @@ def scores(model: ClassModel | None, tokens: int, types: int) -> Callable[[Batch
     def run(batches: Batches) -> Batches:
         for batch in batches:
             for row in range(batch.num_rows):
-                lengths, text = values(batch, "lengths", row), values(batch, "tokens", row)
+                lengths, text = values(batch, "lengths", row), unpacked(values(batch, "tokens", row, np.uint8))
                 counts, classes = values(batch, "counts", row, np.int64), values(batch, "classes", row)
                 starts = np.cumsum(lengths) - lengths
                 base = np.log10((counts + 0.1) / (tokens + 0.1 * (types + 1)))[text]
