@@ -177,11 +177,11 @@ def price_cuts(daily: DataFrame) -> DataFrame:
 
 def merge_records(state: DataFrame | None, records: DataFrame) -> DataFrame:
     """Upsert job-seeker records by ``_id``: the version with the latest
-    ``fetched_at`` (then the greater request URL) wins whatever order
-    responses are merged in."""
+    ``fetched_at`` (then the greater request URL, then the greater row) wins
+    whatever order responses are merged in."""
     both = records if state is None else state.unionByName(records)
     payload = [c for c in both.columns if c != "_id"]
-    order = F.struct(F.col("fetched_at"), F.col("request_url"))
+    order = F.struct("fetched_at", "request_url", F.struct(*payload).alias("row"))
     return both.groupBy("_id").agg(F.max_by(F.struct(*payload), order).alias("r")).select("_id", "r.*")
 
 
@@ -208,3 +208,22 @@ def relisting_events(daily: DataFrame, steps: DataFrame) -> DataFrame:
         (F.col("ordinal") - F.col("previous_ordinal") - 1).cast("int").alias("missed_snapshots"),
         F.datediff("snapshot_date", "last_seen_before").alias("gap_days"),
     )
+
+
+def survival(listings: DataFrame, group: str) -> DataFrame:
+    """Kaplan-Meier estimate per ``group`` of how long listings stay.
+
+    ``listings`` has one row per listing and group: its ``days_listed``, and
+    whether it is ``still_listed``. A listing that is still there counts as at
+    risk up to its days so far, and never as withdrawn. Returns a row for every
+    number of days after which a listing was withdrawn. Listings are first
+    counted per number of days, so a window holds at most as many rows as
+    there are different spans between two snapshots."""
+    per_day = listings.groupBy(group, F.col("days_listed").alias("days")).agg(
+        F.count(F.lit(1)).alias("ended"), F.count_if(~F.col("still_listed")).alias("withdrawn")
+    )
+    as_long = Window.partitionBy(group).orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(group).orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = per_day.withColumn("at_risk", F.sum("ended").over(as_long)).where("withdrawn > 0")
+    stays = at_risk.withColumn("share_remaining", F.product(1 - F.col("withdrawn") / F.col("at_risk")).over(so_far))
+    return stays.select(group, "days", "at_risk", "withdrawn", "share_remaining")

@@ -133,18 +133,13 @@ def unemployment_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def latest_version_order() -> Column:
-    """Orders versions of a record: later fetch first; among copies fetched at
-    the same instant, the greater request URL, so the choice is repeatable."""
-    return F.struct(F.col("fetched_at"), F.col("request_url"))
-
-
 def latest_record_versions(records: DataFrame, with_copies: bool = False) -> DataFrame:
-    """One row per record ``_id``: the version from the latest response
+    """One row per record ``_id``: the version from the latest response, then
+    from the greater request URL, then the greater row, so the choice is repeatable
     (with ``copies``, how many stored versions there were, if asked).
     Aggregated with max_by, which combines map-side before the shuffle."""
     payload = [c for c in records.columns if c != "_id"]
-    aggs = [F.max_by(F.struct(*payload), latest_version_order()).alias("r")]
+    aggs = [F.max_by(F.struct(*payload), F.struct("fetched_at", "request_url", F.struct(*payload).alias("row"))).alias("r")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
     return records.groupBy("_id").agg(*aggs).select("_id", "r.*", *(["copies"] if with_copies else []))

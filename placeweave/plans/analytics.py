@@ -71,8 +71,8 @@ DWELLING_CELL_DEG = 0.00045
 
 
 def property_entity_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Cluster listing codes that describe one dwelling (relistings under new
-    codes, the same flat offered by several agencies).
+    """Cluster the codes of portal listings and agency ads that describe one
+    dwelling (relistings under new codes, the same flat offered by several agencies).
 
     Each code is linked to a block per shifted grid: its attributes plus its
     cell on four grids offset by half a cell, so two codes closer than half a
@@ -81,9 +81,10 @@ def property_entity_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
     inp = Inputs(spark, raw_dir)
     s = DWELLING_CELL_DEG
     attrs = ["propertyType", "size", "rooms", "bathrooms", "floor"]
-    rows = inp.listings.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("size").isNotNull()).select(
-        "propertyCode", *attrs, "latitude", "longitude"
-    ).distinct()
+    offers = inp.listings.select("propertyCode", *attrs, "latitude", "longitude").unionByName(
+        inp.agency_ads.select("propertyCode", *attrs, "latitude", "longitude")
+    )
+    rows = offers.dropna(subset=["latitude", "longitude", "size"]).distinct()
     grids = []
     for a, b in ((0.0, 0.0), (0.5, 0.0), (0.0, 0.5), (0.5, 0.5)):
         block = F.concat_ws(
@@ -95,7 +96,7 @@ def property_entity_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
     for g in grids[1:]:
         edges = edges.unionByName(g)
     # Codes without coordinates or size match nothing and stay on their own.
-    codes = inp.listings.where("propertyCode is not null").select(F.concat(F.lit("c:"), "propertyCode").alias("node")).distinct()
+    codes = offers.where("propertyCode is not null").select(F.concat(F.lit("c:"), "propertyCode").alias("node")).distinct()
     labels = connected_components(codes, edges).where(F.col("node").startswith("c:"))
     per = labels.select(F.regexp_replace("node", "^c:", "").alias("propertyCode"), "component")
     # Per-cluster figures come from a map-side combined aggregate, not a window,
@@ -106,6 +107,26 @@ def property_entity_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
     return per.join(sizes, "component").select("propertyCode", "dwelling_id", "dwelling_codes")
 
 
+def dwelling_price_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How the asking price of each dwelling with several codes changed from its
+    first to its last offer, over portal listings and agency ads: relisting under
+    a new code then hides no price cut. Offers without a price don't count."""
+    inp = Inputs(spark, raw_dir)
+    dwellings = property_entity_resolution(spark, raw_dir).where("dwelling_codes > 1")
+    offers = inp.listings.select("propertyCode", snapshot_date().alias("date"), "price", F.lit(None).cast("string").alias("agency")).unionByName(
+        inp.agency_ads.select("propertyCode", F.col("listed_on").alias("date"), "price", "agency")
+    )
+    first, last = F.min(F.struct("date", "price")), F.max(F.struct("date", (-F.col("price")).alias("price")))
+    changes = offers.where("price > 0").join(dwellings, "propertyCode").groupBy(F.col("dwelling_id").alias("dwelling"), F.col("dwelling_codes").alias("codes")).agg(
+        F.count_distinct("agency").alias("agencies"), first.alias("first"), last.alias("last"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
+    )
+    return changes.select(
+        "dwelling", "codes", "agencies", F.col("first.date").alias("first_date"), F.col("last.date").alias("last_date"),
+        F.col("first.price").alias("first_price"), (-F.col("last.price")).alias("last_price"), "min_price", "max_price",
+        (100 * (-F.col("last.price") - F.col("first.price")) / F.col("first.price")).alias("change_pct"),
+    )
+
+
 def price_per_m2_model(
     spark: SparkSession, raw_dir: str, split_date: str = "2024-07-01", model_dir: str | None = None
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from placeweave.functions.text import name_key, strip_accents
 from placeweave.operators import profile as pf
 from placeweave.operators import reconcile as rc
 from placeweave.operators import standardize as st
+from placeweave.operators.similar_names import most_similar
 from placeweave.plans.context import Inputs
 from placeweave.sources.tables import read_table, write_table
 
@@ -344,3 +345,18 @@ def crosswalk_coverage_by_source(spark: SparkSession, raw_dir: str) -> DataFrame
             ).select(F.lit(source).alias("source"), "district_n", "rows", "matched_rows", "keys", "matched_keys")
         )
     return _union(parts)
+
+
+def crosswalk_suggestions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The most similar place of either crosswalk for every place name that the
+    source's own crosswalk lacks, with their edit distance."""
+    inp = Inputs(spark, raw_dir)
+    missing = unmatched_name_keys(spark, raw_dir).where("level = 'neighborhood' and side = 'data_only'").checkpoint()
+    ids = F.struct("district_id", "neighborhood_id").alias("value")
+    known = inp.official.unionByName(inp.portal).select(F.col("neighborhood_n").alias("name"), F.col("district_n").alias("area"), ids)
+    place = F.struct("district_n", "neighborhood_n")
+    names = missing.select(place.alias("id"), F.col("neighborhood_n").alias("name"), F.col("district_n").alias("area")).distinct()
+    return missing.withColumn("id", place).join(most_similar(names, known.where("neighborhood_n is not null")), "id", "left").select(
+        "source", "district_n", "neighborhood_n", "rows", F.col("found.name").alias("suggested_name"),
+        F.col("found.value.district_id").alias("suggested_district_id"), F.col("found.value.neighborhood_id").alias("suggested_neighborhood_id"), "distance",
+    )

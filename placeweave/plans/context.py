@@ -41,6 +41,10 @@ class Inputs:
     def listings(self) -> DataFrame:
         return self.raw("listing_snapshot")
 
+    @property
+    def agency_ads(self) -> DataFrame:
+        return self.raw("agency_listing")
+
     @property
     def pages(self) -> DataFrame:
         return self.raw("unemployment_page")

@@ -612,3 +612,58 @@ z AS (
          (l.average_family_income - m.place_income) / m.place_sd AS z
   FROM l JOIN m USING (district_id, neighborhood_id, year) WHERE m.place_sd > 0)
 SELECT * FROM z WHERE abs(z) > 2.0"""
+
+_SNAPSHOT_DATE = "CAST(strptime(left(source_file, 10), '%Y_%m_%d') AS DATE)"
+
+LISTINGS_WITH_INDICATORS_AS_OF_SQL = f"""{RECONCILED_CTES},
+asked AS (SELECT *, {_SNAPSHOT_DATE} AS snapshot_date FROM rl),
+monthly AS (SELECT district_id, neighborhood_id, make_date(year, month, 1) AS unemployment_month, CAST(sum(count) AS BIGINT) AS unemployed
+            FROM {_REGISTERED} AND count IS NOT NULL GROUP BY ALL),
+yearly AS (SELECT district_id, neighborhood_id, year AS income_year, income, population FROM place_income WHERE income IS NOT NULL)
+SELECT propertyCode, source_file, fetched_at, snapshot_date, a.district_id, a.neighborhood_id, price, priceByArea, size, rooms,
+       unemployment_month, unemployed, income_year, income, population
+FROM asked a
+ASOF LEFT JOIN monthly m ON a.district_id = m.district_id AND a.neighborhood_id = m.neighborhood_id AND date_trunc('month', snapshot_date) > unemployment_month
+ASOF LEFT JOIN yearly y ON a.district_id = y.district_id AND a.neighborhood_id = y.neighborhood_id AND year(snapshot_date) > income_year"""
+
+LISTING_SURVIVAL_BY_DISTRICT_SQL = f"""{RECONCILED_CTES},
+seen AS (SELECT propertyCode, district_id, {_SNAPSHOT_DATE} AS d FROM rl),
+code AS (SELECT propertyCode, CAST(max(d) - min(d) AS INTEGER) AS days, max(d) = (SELECT max(d) FROM seen) AS still FROM seen GROUP BY 1),
+listed AS (SELECT DISTINCT district_id, propertyCode, days, still FROM seen JOIN code USING (propertyCode) WHERE district_id IS NOT NULL),
+steps AS (SELECT district_id, days, count(*) AS withdrawn FROM listed WHERE NOT still GROUP BY 1, 2),
+risk AS (SELECT s.*, (SELECT count(*) FROM listed l WHERE l.district_id = s.district_id AND l.days >= s.days) AS at_risk FROM steps s)
+SELECT district_id, days, at_risk, withdrawn,
+       product(1 - withdrawn / at_risk) OVER (PARTITION BY district_id ORDER BY days) AS share_remaining FROM risk"""
+
+CROSSWALK_SUGGESTIONS_SQL = f"""WITH missing AS (SELECT * FROM ({UNMATCHED_NAME_KEYS_SQL}) WHERE level = 'neighborhood' AND side = 'data_only'),
+known AS (SELECT district_n AS area, neighborhood_n AS name, district_id, neighborhood_id FROM official_lookup
+          UNION SELECT district_n, neighborhood_n, district_id, neighborhood_id FROM portal_lookup)
+SELECT source, district_n, neighborhood_n, rows, name AS suggested_name, district_id AS suggested_district_id,
+       neighborhood_id AS suggested_neighborhood_id, distance
+FROM (SELECT *, CAST(levenshtein(neighborhood_n, name) AS INTEGER) AS distance FROM missing CROSS JOIN known)
+QUALIFY row_number() OVER (PARTITION BY source, district_n, neighborhood_n
+                           ORDER BY distance, area <> district_n, name, district_id, neighborhood_id) = 1"""
+
+INCREMENTAL_PUBLICATION_SQL = f"""{RECONCILED_CTES},
+arrivals AS (SELECT date_trunc('month', fetched_at) AS m, district_id || '|' || neighborhood_id AS place, count(*) AS n FROM rl GROUP BY ALL),
+months AS (SELECT DISTINCT CAST(date_trunc('month', fetched_at) AS DATE) AS m FROM (SELECT fetched_at FROM listing_snapshot UNION ALL SELECT fetched_at FROM unemployment_page)),
+versions AS (
+  SELECT months.m, r.* FROM months JOIN rec ON date_trunc('month', fetched_at) <= months.m
+  QUALIFY row_number() OVER (PARTITION BY months.m, r._id ORDER BY fetched_at DESC, request_url DESC) = 1
+),
+per_place AS (
+  SELECT m, district_id || '|' || neighborhood_id AS place, sum({lenient_int_sql('Nombre')}) AS total, count(*) AS n
+  FROM versions JOIN official_lookup o ON o.district_n = {name_key_sql('Nom_Districte')} AND o.neighborhood_n = {name_key_sql('Nom_Barri')}
+  WHERE Nom_Districte <> 'No consta' AND Nom_Barri <> 'No consta' GROUP BY ALL
+),
+places AS (SELECT DISTINCT place FROM arrivals WHERE place IS NOT NULL),
+totals_by_month AS (
+  SELECT m, place, total, lag(total) OVER (PARTITION BY place ORDER BY m) AS earlier FROM months CROSS JOIN places LEFT JOIN per_place USING (m, place)
+),
+corrections AS (
+  SELECT t.m, sum(a.n) AS corrected FROM totals_by_month t JOIN arrivals a ON a.place = t.place AND a.m < t.m
+  WHERE total IS DISTINCT FROM earlier GROUP BY 1
+)
+SELECT m AS batch, CAST(coalesce((SELECT sum(n) FROM arrivals a WHERE a.m = months.m), 0) AS BIGINT) AS added,
+       CAST(coalesce(corrected, 0) AS BIGINT) AS corrected, CAST(coalesce((SELECT sum(n) FROM arrivals a WHERE a.m <= months.m), 0) AS BIGINT) AS total
+FROM months LEFT JOIN corrections USING (m)"""

@@ -11,6 +11,7 @@ from placeweave.plans.context import Inputs
 from placeweave.sources.state import merge_incrementally
 from placeweave.sources.tables import read_raw
 
+
 def listing_latest_state(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
     """Current state per hub-city listing. With ``state_dir``, only snapshot
     files that the state there does not hold are read and merged; files may
@@ -67,3 +68,17 @@ def listing_relisting_events(spark: SparkSession, raw_dir: str) -> DataFrame:
     withdrawn-and-relisted offers, or portal gaps, per listing and return."""
     formatted = Inputs(spark, raw_dir).formatted_listings()
     return hs.relisting_events(hs.daily_prices(formatted), hs.snapshot_steps(formatted))
+
+
+def listing_survival_by_district(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per district, the share of listings still on the portal after each number
+    of days, allowing for those that are still listed."""
+    seen = hs.with_snapshot_date(Inputs(spark, raw_dir).reconciled_listings())
+    latest = hs.with_snapshot_date(Inputs(spark, raw_dir).formatted_listings()).agg(F.max("snapshot_date")).first()[0]
+    per_code = seen.groupBy("propertyCode").agg(
+        F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last"), F.collect_set("district_id").alias("districts")
+    )
+    listings = per_code.select(
+        F.explode("districts").alias("district_id"), F.datediff("last", "first").alias("days_listed"), (F.col("last") == F.lit(latest)).alias("still_listed")
+    )
+    return hs.survival(listings, "district_id")

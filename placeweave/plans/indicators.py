@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placeweave.functions.dates import snapshot_date
 from placeweave.operators import indicators as ind
+from placeweave.operators.as_of import as_of_join
 from placeweave.operators.quantiles import exact_quantile
 from placeweave.operators.reconcile import IDS, broadcast_if_bounded
 from placeweave.plans.columns import LISTINGS_UNEMPLOYMENT_COLUMNS, TOTALS_COLUMNS
@@ -177,3 +179,22 @@ def income_tract_outliers(spark: SparkSession, raw_dir: str, deviations: float =
         .select(*IDS, "year", "tract", "average_family_income", "population", "place_income", "place_sd", z.alias("z"))
         .where(F.abs(F.col("z")) > deviations)
     )
+
+
+def listings_with_indicators_as_of(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each reconciled listing with its place's latest registered unemployed from
+    a month before the snapshot's, and latest income from a year before it. Data
+    of later periods never changes a row, so models can learn from it."""
+    inp = Inputs(spark, raw_dir)
+    listings = inp.reconciled_listings().select(
+        "propertyCode", "source_file", "fetched_at", snapshot_date().alias("snapshot_date"), *IDS, "price", "priceByArea", "size", "rooms"
+    ).withColumns({"_month": F.trunc("snapshot_date", "month"), "_year": F.year("snapshot_date")})
+    valid = F.col("month").between(1, 12) & F.col("year").between(1, 9999)
+    month = F.when(valid, F.make_date("year", "month", F.lit(1))).alias("unemployment_month")
+    unemployed = (
+        ind.registered_unemployed(inp.unemployment_reconciled()).where("count is not null")
+        .groupBy(*IDS, month).agg(F.sum("count").cast("long").alias("unemployed"))
+    )
+    income = ind.place_income(inp.income_extended()).where("income is not null").select(*IDS, F.col("year").alias("income_year"), "income", "population")
+    found = as_of_join(listings, unemployed, IDS, "_month", "unemployment_month", ["unemployed"])
+    return as_of_join(found, income, IDS, "_year", "income_year", ["income", "population"]).drop("_month", "_year")

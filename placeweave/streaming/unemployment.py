@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.operators import standardize as st
@@ -38,7 +38,7 @@ def stream_unemployment_records(
     payload = [c for c in RECORD_TABLE_COLUMNS if c != "_id"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("_id").agg(F.max_by(F.struct(*payload), st.latest_version_order()).alias("r"))
+        latest = batch.groupBy("_id").agg(F.max_by(F.struct(*payload), _version_order()).alias("r"))
         latest.select("_id", "r.*").write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
 
     q = (
@@ -51,10 +51,15 @@ def stream_unemployment_records(
     return compact_records(spark, folder)
 
 
+def _version_order() -> Column:
+    """Later fetches win, then greater request URLs, then greater rows, so
+    the order and size of batches don't matter."""
+    return F.struct("fetched_at", "request_url", F.struct(*[c for c in RECORD_TABLE_COLUMNS if c != "_id"]).alias("row"))
+
+
 def _latest_per_id(changes: DataFrame) -> DataFrame:
     payload = [c for c in RECORD_TABLE_COLUMNS if c != "_id"]
-    order = F.struct(F.col("fetched_at"), F.col("request_url"), F.col("batch_id"))
-    return changes.groupBy("_id").agg(F.max_by(F.struct(*payload), order).alias("r")).select("_id", "r.*")
+    return changes.groupBy("_id").agg(F.max_by(F.struct(*payload), _version_order()).alias("r")).select("_id", "r.*")
 
 
 def compact_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@ smallest scale and on the tables with nulls, repeats and repeated keys."""
 
 import pytest
 
-from placeweave.plans import analytics, audits, history, indicators, market, pipeline, publish
+from placeweave.plans import analytics, audits, history, indicators, market, pipeline, publish, upkeep
 from placeweave.plans import duckdb_sql as ref
 from placeweave.streaming import listings as listing_streams
 from placeweave.streaming import unemployment as unemployment_streams
@@ -65,6 +65,10 @@ CASES = [
     (history.price_drop_events, ref.PRICE_DROP_EVENTS_SQL),
     (history.unemployment_record_upsert, ref.UNEMPLOYMENT_RECORD_UPSERT_SQL),
     (history.listing_relisting_events, ref.LISTING_RELISTING_EVENTS_SQL),
+    (history.listing_survival_by_district, ref.LISTING_SURVIVAL_BY_DISTRICT_SQL),
+    (indicators.listings_with_indicators_as_of, ref.LISTINGS_WITH_INDICATORS_AS_OF_SQL),
+    (audits.crosswalk_suggestions, ref.CROSSWALK_SUGGESTIONS_SQL),
+    (upkeep.incremental_publication, ref.INCREMENTAL_PUBLICATION_SQL),
     (analytics.missing_neighbourhood_fill, ref.MISSING_NEIGHBOURHOOD_FILL_SQL),
     (analytics.income_projection, ref.INCOME_PROJECTION_SQL),
     (listing_streams.stream_listing_ingest, ref.FORMAT_LISTINGS_SQL),
