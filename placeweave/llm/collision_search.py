@@ -30,10 +30,12 @@ SPREAD = 1.1  # how many times as long as its shortest vector a block's longest
 
 
 def length_class(vector: str) -> Column:
-    """A number that vectors share whose lengths differ by a factor of at most SPREAD."""
+    """A number that vectors share which have the same number of dimensions and
+    whose lengths differ by a factor of at most SPREAD."""
     largest = F.array_max(F.transform(vector, F.abs))  # taken out so that no square overflows
     squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))
-    return F.round((F.log(largest) + F.log(squares) / 2) / math.log(SPREAD)).cast("int")
+    level = F.round((F.log(largest) + F.log(squares) / 2) / math.log(SPREAD)).cast("long")
+    return F.size(vector) * F.lit(100_000).cast("long") + level  # levels lie between -8000 and 8000
 
 
 class CollisionIndex:
@@ -120,24 +122,24 @@ def nearest_vectors(
     ``block`` rows of similar length that see the queries block by block. A
     block is searched until ``share`` of it, and at least 50 * ``k`` rows, lie
     in ``collisions`` of a query's ``projections`` windows; larger values find
-    more. Vectors that are null, zero, of another length than
-    most, or hold null or non-finite components take no part. Rows that share
-    a vec_id are queries and results each on their own."""
+    more. Vectors that are null or zero, or hold null or non-finite components,
+    take no part, and only vectors with the same number of dimensions are
+    compared. Rows that share a vec_id are queries and results each on their own."""
     embedding = F.col("embedding").cast("array<double>")
     numbered = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), embedding.alias("vector"), queries.alias("asks"))
     rows = stored(usable_vectors(numbered.withColumn("row", F.monotonically_increasing_id()).where("vec_id is not null"), "vector"), "vectors")
     asking = max(1, -(-rows.where("asks").count() // block))
     deal = lambda n, seed: F.pmod(F.xxhash64("row", F.lit(seed)), n).cast("int")
-    classed = rows.withColumn("class", length_class("vector"))
-    sizes = stored(classed.groupBy("class").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")), "lengths")
+    classed = rows.withColumn("class", length_class("vector")).withColumn("dimensions", F.size("vector"))
+    sizes = stored(classed.groupBy("class", "dimensions").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")), "lengths")
     every = F.explode(F.sequence(F.lit(0), F.lit(asking - 1)))
-    base = classed.join(F.broadcast(sizes), "class").select(
+    base = classed.join(F.broadcast(sizes.drop("dimensions")), "class").select(
         "row", "vec_id", "vector", F.col("class").alias("lengths"), deal(F.col("blocks"), 1).alias("block"), every.alias("part")
     )
-    blocks = sizes.select(F.col("class").alias("lengths"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    blocks = sizes.select("dimensions", F.col("class").alias("lengths"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     asked = rows.where("asks").select(
-        F.col("row").alias("row"), F.col("vector").alias("vector"), deal(F.lit(asking), 2).alias("part")
-    ).crossJoin(F.broadcast(blocks))
+        F.col("row").alias("row"), F.col("vector").alias("vector"), deal(F.lit(asking), 2).alias("part"), F.size("vector").alias("dimensions")
+    ).join(F.broadcast(blocks), "dimensions").drop("dimensions")
     found = base.groupBy("lengths", "block", "part").cogroup(asked.groupBy("lengths", "block", "part")).applyInPandas(
         _search_block(k, projections, collisions, share), "query long, row long, vec_id long, score double"
     )

@@ -36,12 +36,9 @@ BELOW = np.array([(1 + math.erf(x / math.sqrt(2))) / 2 for x in DEVIATIONS])  #
 
 
 def usable_vectors(vectors: DataFrame, column: str) -> DataFrame:
-    """Rows whose vector has no null or non-finite component, is not zero and
-    has the length that most such rows have (the greater on a tie)."""
+    """Rows whose vector has no null or non-finite component and is not zero."""
     finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    good = vectors.where(finite & F.exists(column, lambda x: x != 0))
-    common = good.groupBy(F.size(column).alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
-    return good.where(F.size(column) == (common["length"] if common else 0))
+    return vectors.where(finite & F.exists(column, lambda x: x != 0))
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -241,32 +238,9 @@ def _count_links(cosine: float) -> Callable[[pa.Table], pa.RecordBatch]:
     return run
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame, cosine: float = 0.95, window: int = 48, miss: float = 1e-3, passes_at_once: int = 8, block: int = 2048,
-    few: int = 16_384,
-) -> DataFrame:
-    """Link the rows of ``vectors`` (vec_id, embedding) whose cosine is at
-    least ``cosine``, and group linked rows.
-
-    Returns vec_id, ``n_links`` (other rows linked directly), ``component_id``
-    (smallest vec_id reachable by links, itself included) and ``kept`` (vec_id
-    is component_id). Cosines are worked out in double precision. Null, empty
-    and zero vectors, and those with null or non-finite components, link with
-    nothing, nor do vectors of another length than most. Rows that share a vec_id
-    are linked like any others. Other columns are ignored.
-
-    No pair below ``cosine`` is ever linked. A pair above it stays unlinked
-    only if no pass brings its two groups together; ``miss`` bounds that
-    chance for a lone pair at exactly ``cosine``, however crowded its
-    direction is. Once at most ``few`` rows are left above that chance, they
-    are all compared with each other."""
-    rows = stored(
-        vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-        .withColumn("row", F.monotonically_increasing_id()),
-        "vectors",
-    )
-    usable = usable_vectors(rows.select("row", "embedding"), "embedding")
-    units = stored(usable.mapInArrow(_normalise, "row long, unit array<double>"), "units")
+def _find_edges(units: DataFrame, cosine: float, window: int, miss: float, passes_at_once: int, block: int, few: int) -> DataFrame:
+    """Edges that join the similar rows of ``units`` (row, unit), whose vectors
+    all have one number of dimensions, to groups."""
     count = units.count()
     passes = passes_needed(count, cosine, window, miss)
     edges, chances, rest, done, width = units.select(F.col("row").alias("src"), F.col("row").alias("dst")).limit(0), None, units, 0, window
@@ -276,7 +250,7 @@ def near_duplicate_vectors(
         numbers = range(done, min(passes, done + passes_at_once) if done < passes else done + passes_at_once)
         done = numbers.stop
         # Enough rows in each task that its two ends don't meet.
-        tasks = max(1, min(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // (8 * width)))
+        tasks = max(1, min(int(units.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // (8 * width)))
         keyed = rest.mapInArrow(_sort_keys(numbers), "pass int, key long, row long, unit array<double>")
         ordered = keyed.repartitionByRange(tasks, "pass", "key", "row").sortWithinPartitions("pass", "key", "row")
         found = stored(ordered.mapInArrow(_compare_sorted(width, cosine, even_bits(count, width)), PAIRS_SQL), "pairs")
@@ -291,7 +265,42 @@ def near_duplicate_vectors(
             rest = stored(rest.join(seen, "row", "left_anti"), "rest")
             count = rest.count()
     everyone = in_block_pairs(rest.withColumn("all", F.lit(0)), "all", "row", block)
-    edges = edges.unionByName(everyone.mapInArrow(by_group(["all", "first", "second"], _join_linked(cosine)), "src long, dst long"))
+    return edges.unionByName(everyone.mapInArrow(by_group(["all", "first", "second"], _join_linked(cosine)), "src long, dst long"))
+
+
+def near_duplicate_vectors(
+    vectors: DataFrame, cosine: float = 0.95, window: int = 48, miss: float = 1e-3, passes_at_once: int = 8, block: int = 2048,
+    few: int = 16_384,
+) -> DataFrame:
+    """Link the rows of ``vectors`` (vec_id, embedding) whose cosine is at
+    least ``cosine``, and group linked rows.
+
+    Returns vec_id, ``n_links`` (other rows linked directly), ``component_id``
+    (smallest vec_id reachable by links, itself included) and ``kept`` (vec_id
+    is component_id). Cosines are worked out in double precision. Null, empty
+    and zero vectors, and those with null or non-finite components, link with
+    nothing. Only vectors with the same number of dimensions can be linked; each
+    number is searched on its own. Rows that share a vec_id are linked like any
+    others. Other columns are ignored.
+
+    No pair below ``cosine`` is ever linked. A pair above it stays unlinked
+    only if no pass brings its two groups together; ``miss`` bounds that
+    chance for a lone pair at exactly ``cosine``, however crowded its
+    direction is. Once at most ``few`` rows are left above that chance, they
+    are all compared with each other."""
+    rows = stored(
+        vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+        .withColumn("row", F.monotonically_increasing_id()),
+        "vectors",
+    )
+    usable = stored(usable_vectors(rows.select("row", "embedding"), "embedding").withColumn("size", F.size("embedding")), "usable")
+    none = usable.limit(0)
+    units, edges = none.select("row", F.col("embedding").alias("unit")), none.select(F.col("row").alias("src"), F.col("row").alias("dst"))
+    for (size,) in usable.select("size").distinct().orderBy("size").collect():
+        alike = usable.where(F.col("size") == size).select("row", "embedding")
+        found = stored(alike.mapInArrow(_normalise, "row long, unit array<double>"), "units")
+        units = units.unionByName(found)
+        edges = edges.unionByName(_find_edges(found, cosine, window, miss, passes_at_once, block, few))
     groups = stored(components(edges), "groups")
     members = units.join(groups.withColumnRenamed("node", "row"), "row")
     links = (

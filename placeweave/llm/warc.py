@@ -33,7 +33,8 @@ MEMBER = b"\x1f\x8b\x08"  # gzip magic and method
 VERSION = b"WARC/1."
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNK = 1 << 20
-LONGEST_HEADER = 1 << 16
+LONGEST_HEADER = 1 << 28  # addresses can hold whole images
+LONGEST_HTTP_HEADER = 1 << 16
 PAGE = "urn:page:"
 
 
@@ -163,7 +164,7 @@ class RecordReader:
             self.head += data
             if not self.head.startswith(VERSION[: len(self.head)]):
                 raise Damaged("no version line")
-            end = self.head.find(BLANK)
+            end = self.head.find(BLANK, max(0, len(self.head) - len(data) - 3))
             if end < 0:
                 if len(self.head) > LONGEST_HEADER:
                     raise Damaged("header without end")
@@ -181,7 +182,7 @@ class RecordReader:
         if self.in_http:
             self.http += content
             end = self.http.find(BLANK)
-            self.in_http = 0 <= len(self.http) <= LONGEST_HEADER and end < 0
+            self.in_http = 0 <= len(self.http) <= LONGEST_HTTP_HEADER and end < 0
             content = b"" if self.in_http else self.http[end + 4 :] if end >= 0 else self.http
             if not self.in_http:
                 self.http = self.http[: max(end, 0)]

@@ -100,6 +100,23 @@ def test_long_vectors_hide_no_neighbours(spark):
     assert recall >= 0.9
 
 
+def test_each_number_of_dimensions_is_searched(spark):
+    random = np.random.default_rng(12)
+    groups = {0: random.standard_normal((400, 8)), 1000: random.standard_normal((60, 5)), 2000: np.ones((3, 2))}
+    for vectors in groups.values():
+        vectors[1] = vectors[0] * 2
+    rows = spark.createDataFrame([(first + i, v.tolist()) for first, vectors in groups.items() for i, v in enumerate(vectors)], SCHEMA)
+    links = {r.vec_id: r.n_links for r in near_duplicate_vectors(rows).collect()}
+    near = {q: set(part["vec_id"]) for q, part in nearest_vectors(rows, F.col("vec_id") % 20 == 0, k=5).toPandas().groupby("query_id")}
+    for first, vectors in groups.items():
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        assert [links[first + i] for i in range(len(units))] == ((units @ units.T >= 0.95).sum(axis=1) - 1).tolist()
+        for query in range(0, len(vectors), 20):
+            scores = vectors @ vectors[query]
+            scores[query] = -np.inf
+            assert near[first + query] == {first + int(i) for i in np.argsort(-scores)[: min(5, len(vectors) - 1)]}
+
+
 def test_few_and_equal_vectors(spark):
     rows = [(20, [1.0, 0.0]), (7, [1.0, 0.0]), (3, [1.0, 0.0]), (20, [1.0, 0.0])]
     got = nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect()

@@ -39,6 +39,12 @@ def test_round_trip(spark, data_root, sf_small):
     assert archived_pages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_very_long_address(spark):
+    address = "data:image/png;base64," + "".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(4000))
+    rows = spark.createDataFrame([(1, address, "x" * 200), (2, "http://a/", "x" * 200)], SCHEMA)
+    assert sorted((r.page_id, r.record_type) for r in archived_pages(rows).collect()) == [(1, "response"), (2, "revisit")]
+
+
 def test_files(spark, scratch):
     rows = spark.createDataFrame([(i, f"http://a/{i}", f"page {i} " * 50) for i in range(300)], SCHEMA).coalesce(1)
     paths = write_archives(rows, scratch, file_bytes=5000)
