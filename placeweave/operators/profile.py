@@ -2,7 +2,7 @@
 
 Exact profiles unpivot rows into (column, value) pairs that feed a map-side
 partial aggregation, so only per-task distinct values are shuffled.
-Approximate ones keep one HyperLogLog++ sketch per column. Samples and sorted lists
+Approximate ones keep one HyperLogLog sketch per column. Samples and sorted lists
 keep the first k distinct values per column with a ranking window whose
 limit Spark applies per task before the shuffle (window group limit), so a
 column with billions of distinct values never reaches one task whole.
@@ -61,17 +61,19 @@ def profile_columns(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def approx_profile_columns(df: DataFrame, table: str, rsd: float = 0.02) -> DataFrame:
-    """:func:`profile_columns` with HyperLogLog++ estimates: one aggregate over
-    the table as it is, with a sketch of fixed size per column."""
+def approx_profile_columns(df: DataFrame, table: str, log_size: int = 13) -> DataFrame:
+    """:func:`profile_columns` with HyperLogLog estimates: one aggregate over the
+    table as it is, with one sketch of at most ``2 ** log_size`` bytes per column
+    (13 gives a standard error of about 1 %)."""
     flat = flatten_structs(df)
-    figures = [
-        F.struct(
+    figures = []
+    for f in flat.schema.fields:
+        value = F.when(_column(f).isNotNull(), F.xxhash64(_column(f)))
+        distinct = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(log_size))), F.lit(0)).cast("long")
+        figures.append(F.struct(
             F.lit(table).alias("table"), F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.count_if(_column(f).isNull()).alias("null_count"), F.approx_count_distinct(F.xxhash64(_column(f)) if f.dataType.typeName() in ("array", "map") else _column(f), rsd).alias("approx_distinct"),
-        )
-        for f in flat.schema.fields
-    ]
+            F.count_if(_column(f).isNull()).alias("null_count"), distinct.alias("approx_distinct"),
+        ))
     return flat.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
 
 
