@@ -24,8 +24,9 @@ FEATURES = ["prior_or_zero", "has_prior", "area_median", "area_median_unseen"]
 
 def one_row_per_snapshot(listings: DataFrame) -> DataFrame:
     """Per (propertyCode, snapshot_date): the row with the latest fetched_at,
-    the lowest price on ties; then only rows with a positive price per m²."""
-    order = F.struct(F.col("fetched_at"), (-F.col("price")).alias("neg_price"))
+    on ties the lowest price, then the highest price per m²; then only rows with
+    a positive price per m²."""
+    order = F.struct(F.col("fetched_at"), (-F.col("price")).alias("neg_price"), F.col("priceByArea"))
     cols = ["neighborhood_id", "priceByArea", "size", "rooms"]
     best = listings.groupBy("propertyCode", "snapshot_date").agg(F.max_by(F.struct(*cols), order).alias("r"))
     return best.select("propertyCode", "snapshot_date", "r.*").where(F.col("priceByArea") > 0)

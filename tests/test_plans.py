@@ -58,3 +58,17 @@ def test_pipeline_twice_gives_same_tables(spark, sf_small, scratch):
     first = rows_of(pipeline.landing_to_exploitation(spark, sf_small, root))
     again = rows_of(pipeline.landing_to_exploitation(spark, sf_small, root))
     assert first == again
+
+
+def test_preview_is_the_first_published_rows(spark, sf_small):
+    order = ["source_file", "propertyCode", "fetched_at"]
+    first = sorted(tuple(r) for r in publish.listings_with_unemployment(spark, sf_small).select(*order).collect())[:5]
+    assert [tuple(r[c] for c in order) for r in publish.preview_rows(spark, sf_small).collect()] == first
+
+
+def test_lookup_copies_are_counted(spark, odd_dir):
+    got = {r.lookup: (r.rows, r.distinct_keys, r.repeated_keys) for r in publish.format_lookups(spark, odd_dir).collect()}
+    for name in got:
+        keys = [(r.district_n, r.neighborhood_n) for r in spark.read.parquet(f"{odd_dir}/{name}_lookup.parquet").collect()]
+        assert got[name] == (len(keys), len(set(keys)), sum(keys.count(k) > 1 for k in set(keys)))
+    assert set(got) == {"official", "portal"}
