@@ -4,7 +4,6 @@ import math
 
 from pyspark.sql import functions as F
 
-from placeweave.operators.model import one_row_per_snapshot
 from placeweave.functions.dates import snapshot_date
 from placeweave.operators import model as md
 from placeweave.plans import analytics, market
@@ -82,4 +81,4 @@ def test_price_model_settles_ties_by_price_per_area(spark):
     schema = "propertyCode string, snapshot_date string, fetched_at int, price double, neighborhood_id string, priceByArea double, size double, rooms int"
     rows = [("a", "d", 2, 100.0, "x", area, 50.0, 2) for area in (3.0, 7.0, 5.0)] + [("a", "d", 2, 120.0, "x", 9.0, 50.0, 2), ("a", "d", 1, 1.0, "x", 11.0, 50.0, 2)]
     for order in (rows, rows[::-1]):
-        assert [r.priceByArea for r in one_row_per_snapshot(spark.createDataFrame(order, schema)).collect()] == [7.0]
+        assert [r.priceByArea for r in md.one_row_per_snapshot(spark.createDataFrame(order, schema)).collect()] == [7.0]
