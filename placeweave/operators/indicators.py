@@ -82,3 +82,10 @@ def change_pct(current: str, previous: str) -> Column:
 
 def registered_unemployed(unemployment_reconciled: DataFrame) -> DataFrame:
     return with_ids(unemployment_reconciled).where(F.col("demand_type") == F.lit(REGISTERED_UNEMPLOYED))
+
+
+def monthly_unemployed(unemployment_reconciled: DataFrame) -> DataFrame:
+    """Per place and year: registered unemployed in the average month with records."""
+    return registered_unemployed(unemployment_reconciled).groupBy(*IDS, "year").agg(
+        F.try_divide(F.sum("count"), F.count_distinct("month")).alias("avg_monthly_unemployed")
+    )

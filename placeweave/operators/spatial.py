@@ -34,7 +34,7 @@ def grid_levels(finest: float = FINEST_CELL_DEG, levels: int = LEVELS) -> list[f
     return [finest * 4**k for k in range(levels)] + [GLOBE_CELL_DEG]
 
 
-def _block_bound_km(lat: Column, lon: Column, s: float) -> Column:
+def block_bound_km(lat: Column, lon: Column, s: float) -> Column:
     """Smallest possible distance from (lat, lon) to any point outside the 3x3
     block of cells of size ``s`` degrees around it."""
     i = F.floor(lat / s)
@@ -78,7 +78,7 @@ def nearest_reference(points: DataFrame, references: DataFrame, levels: list[flo
             .select("lat", "lon", F.col("b.ref_id").alias("ref_id"), F.col("b.distance_km").alias("distance_km"))
         )
         if s < GLOBE_CELL_DEG:
-            best = best.where(F.col("distance_km") < _block_bound_km(F.col("lat"), F.col("lon"), s))
+            best = best.where(F.col("distance_km") < block_bound_km(F.col("lat"), F.col("lon"), s))
         best = best.checkpoint()
         resolved_parts.append(best)
         pending = pending.join(best.select("lat", "lon"), ["lat", "lon"], "left_anti").checkpoint()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.dates import snapshot_date
 from placeweave.functions.text import name_key
+from placeweave.operators import history as hs
 from placeweave.operators import indicators as ind
 from placeweave.operators import model as md
 from placeweave.operators import reconcile as rc
@@ -20,6 +21,7 @@ from placeweave.operators.graph import connected_components
 from placeweave.operators.spatial import nearest_reference
 from placeweave.plans.audits import unemployment_record_rows
 from placeweave.plans.context import Inputs
+from placeweave.sources.tables import stored
 
 
 def missing_neighbourhood_fill(spark: SparkSession, raw_dir: str, city: str = st.HUB_CITY) -> DataFrame:
@@ -127,6 +129,31 @@ def dwelling_price_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def competing_offers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Agency ads for dwellings that the portal lists on the day of the ad, with
+    both asking prices.
+
+    An ad meets only the price periods of its own dwelling that touch its month,
+    so a dwelling relisted for years is not compared with all its past offers."""
+    inp = Inputs(spark, raw_dir)
+    dwellings = stored(property_entity_resolution(spark, raw_dir).where("dwelling_codes > 1").select("propertyCode", "dwelling_id"), "dwellings")
+    daily = hs.daily_prices(inp.formatted_listings()).join(dwellings, "propertyCode", "left_semi").checkpoint()
+    last_seen = daily.groupBy("propertyCode").agg(F.max("snapshot_date").alias("last_seen"))
+    until = F.coalesce(F.date_sub("valid_to", 1), "last_seen")
+    months = F.sequence(F.trunc("valid_from", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))
+    periods = hs.price_versions(daily).join(last_seen, "propertyCode").withColumn("until", until).join(dwellings, "propertyCode").select(
+        "dwelling_id", F.explode(months).alias("month"), F.col("propertyCode").alias("portal_code"), F.col("price").alias("portal_price"), "valid_from", "until"
+    )
+    ads = inp.agency_ads.select("propertyCode", "agency", "listed_on", "price").distinct().join(dwellings, "propertyCode").select(
+        "dwelling_id", F.trunc("listed_on", "month").alias("month"), F.col("propertyCode").alias("ad_code"), "agency", "listed_on", F.col("price").alias("ad_price")
+    )
+    live = ads.join(periods, ["dwelling_id", "month"]).where("listed_on between valid_from and until")
+    return live.select(
+        "ad_code", "agency", "listed_on", "ad_price", "portal_code", "portal_price",
+        F.when(F.col("portal_price") != 0, 100 * (F.col("ad_price") - F.col("portal_price")) / F.col("portal_price")).alias("difference_pct"),
+    )
+
+
 def price_per_m2_model(
     spark: SparkSession, raw_dir: str, split_date: str = "2024-07-01", model_dir: str | None = None
 ) -> DataFrame:

@@ -667,3 +667,52 @@ corrections AS (
 SELECT m AS batch, CAST(coalesce((SELECT sum(n) FROM arrivals a WHERE a.m = months.m), 0) AS BIGINT) AS added,
        CAST(coalesce(corrected, 0) AS BIGINT) AS corrected, CAST(coalesce((SELECT sum(n) FROM arrivals a WHERE a.m <= months.m), 0) AS BIGINT) AS total
 FROM months LEFT JOIN corrections USING (m)"""
+
+NEIGHBOURHOOD_YEAR_PANEL_SQL = f"""{RECONCILED_CTES},
+seen AS (SELECT district_id, neighborhood_id, CAST(year({_SNAPSHOT_DATE}) AS INTEGER) AS year, propertyCode, priceByArea FROM {_RL_IDS}),
+keys AS (SELECT district_id, neighborhood_id, year FROM seen UNION SELECT district_id, neighborhood_id, year FROM ur
+         UNION SELECT district_id, neighborhood_id, year FROM place_income),
+u AS (SELECT district_id, neighborhood_id, year, sum(count) / count(DISTINCT month) AS unemployed FROM {_REGISTERED} GROUP BY ALL),
+l AS (SELECT district_id, neighborhood_id, year, count(DISTINCT propertyCode) AS listings,
+             median(priceByArea) FILTER (WHERE priceByArea > 0) AS median_price_per_m2 FROM seen GROUP BY ALL),
+p AS ({INCOME_PROJECTION_SQL})
+SELECT district_id, neighborhood_id, year, unemployed, coalesce(income, projected_income) AS income,
+       CASE WHEN coalesce(income, projected_income) IS NOT NULL THEN income IS NULL END AS income_projected,
+       population, coalesce(listings, 0) AS listings, median_price_per_m2
+FROM keys LEFT JOIN u USING (district_id, neighborhood_id, year) LEFT JOIN l USING (district_id, neighborhood_id, year)
+LEFT JOIN place_income USING (district_id, neighborhood_id, year) LEFT JOIN p USING (district_id, neighborhood_id, year)
+WHERE district_id IS NOT NULL AND neighborhood_id IS NOT NULL AND year IS NOT NULL"""
+
+STREAM_WITHDRAWAL_ALERTS_SQL = f"""WITH {FORMATTED_LISTINGS_CTE},
+seen AS (SELECT propertyCode, {_SNAPSHOT_DATE} AS d, min(price) AS price FROM fl
+         WHERE fetched_at <= CAST({_SNAPSHOT_DATE} AS TIMESTAMP) + INTERVAL 7 DAYS GROUP BY ALL),
+due AS (SELECT a.d, min(b.d) AS alerted_on FROM (SELECT DISTINCT d FROM seen) a JOIN (SELECT DISTINCT d FROM seen) b ON b.d >= a.d + 30 GROUP BY 1)
+SELECT propertyCode, d AS last_seen, alerted_on, price AS last_price FROM seen s JOIN due USING (d)
+WHERE NOT EXISTS (SELECT 1 FROM seen o WHERE o.propertyCode = s.propertyCode AND o.d > s.d AND o.d <= alerted_on)"""
+
+COMPARABLE_LISTINGS_SQL = f"""WITH {FORMATTED_LISTINGS_CTE},
+offers AS (
+  SELECT propertyCode, {_SNAPSHOT_DATE} AS snapshot_date, propertyType, rooms, latitude, longitude, priceByArea FROM fl
+  WHERE rooms IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND priceByArea > 0
+  QUALIFY row_number() OVER (PARTITION BY propertyCode, snapshot_date
+                             ORDER BY fetched_at DESC, priceByArea, propertyType, rooms, latitude, longitude) = 1),
+pairs AS (
+  SELECT a.propertyCode, a.snapshot_date, b.priceByArea AS price,
+         1000 * {_haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS metres
+  FROM offers a JOIN offers b USING (snapshot_date, propertyType, rooms) WHERE a.propertyCode <> b.propertyCode
+  QUALIFY row_number() OVER (PARTITION BY a.propertyCode, a.snapshot_date ORDER BY metres, b.propertyCode) <= 5),
+found AS (SELECT propertyCode, snapshot_date, count(*) AS n, max(metres) AS farthest_m, median(price) AS middle FROM pairs GROUP BY ALL)
+SELECT propertyCode, snapshot_date, priceByArea, CAST(coalesce(n, 0) AS INTEGER) AS comparables, farthest_m,
+       middle AS comparable_price_per_m2, 100 * (priceByArea - middle) / middle AS difference_pct
+FROM offers LEFT JOIN found USING (propertyCode, snapshot_date)"""
+
+LISTING_HOTSPOTS_SQL = f"""WITH RECURSIVE {FORMATTED_LISTINGS_CTE},
+codes AS (SELECT DISTINCT CAST(floor(latitude * 500) AS INTEGER) AS a, CAST(floor(longitude * 500) AS INTEGER) AS b, propertyCode FROM fl
+          WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+cells AS (SELECT a, b, count(*) AS n FROM codes GROUP BY ALL),
+dense AS (SELECT a, b FROM cells WHERE n * (SELECT count(*) FROM cells) >= 2 * (SELECT sum(n) FROM cells)),
+reach AS (SELECT a, b, a AS ra, b AS rb FROM dense
+          UNION SELECT r.a, r.b, d.a, d.b FROM reach r JOIN dense d ON abs(d.a - r.ra) <= 1 AND abs(d.b - r.rb) <= 1),
+spots AS (SELECT a, b, min((ra, rb)) AS low FROM reach GROUP BY ALL)
+SELECT any_value(low[1]) AS lat_cell, any_value(low[2]) AS lon_cell, count(DISTINCT (a, b)) AS cells, count(DISTINCT propertyCode) AS listings
+FROM spots JOIN codes USING (a, b) GROUP BY low"""

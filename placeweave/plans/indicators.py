@@ -62,11 +62,7 @@ def unemployment_sex_share(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def unemployment_per_capita(spark: SparkSession, raw_dir: str) -> DataFrame:
     inp = Inputs(spark, raw_dir)
-    unemployed = (
-        ind.registered_unemployed(inp.unemployment_reconciled())
-        .groupBy(*IDS, "year")
-        .agg(F.try_divide(F.sum("count"), F.count_distinct("month")).alias("avg_monthly_unemployed"))
-    )
+    unemployed = ind.monthly_unemployed(inp.unemployment_reconciled())
     population = ind.place_income(inp.income_extended()).where(F.col("population") > 0).select(*IDS, "year", "population")
     return unemployed.join(population, [*IDS, "year"], "inner").select(
         *IDS, "year", "avg_monthly_unemployed", "population",

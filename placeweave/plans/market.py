@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeweave.functions.dates import snapshot_date
 from placeweave.operators import market as mk
+from placeweave.operators import standardize as st
 from placeweave.operators.quantiles import exact_quantile
-from placeweave.operators.reconcile import IDS, broadcast_if_bounded, with_ids
+from placeweave.operators.reconcile import IDS, broadcast_if_bounded, reconcile, with_ids
 from placeweave.plans.context import Inputs
+from placeweave.sources.state import input_files, merge_incrementally
+from placeweave.sources.tables import read_raw
 
 
 def _listings(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -118,6 +124,33 @@ def approx_distinct_listings_by_district(spark: SparkSession, raw_dir: str, rsd:
     )
 
 
+def distinct_listings_by_period(spark: SparkSession, raw_dir: str, state_dir: str | None = None, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct listings per district and month, quarter and year.
+
+    Each district and snapshot keeps one summary of its codes (a sketch of at
+    most 2^``log2_size`` bytes). Periods are counted by merging summaries, and a
+    later snapshot file only adds its own: listing rows are read once. The
+    standard error is below 1%; small counts are exact. Summaries belong to the
+    crosswalk they were made with; after a change of it, new ones are made."""
+    inp = Inputs(spark, raw_dir)
+    crosswalk = hashlib.sha1(repr(sorted(input_files(read_raw(spark, raw_dir, "portal_lookup")))).encode()).hexdigest()[:12]
+    root = os.path.join(state_dir or inp.out("distinct_listings_by_period", "state", "distinct_listings"), crosswalk)
+    key = ["district_id", "snapshot_date"]
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        placed = reconcile(st.format_listings(rows, inp.city), inp.portal).where("district_id is not null")
+        return placed.groupBy("district_id", snapshot_date().alias("snapshot_date")).agg(F.hll_sketch_agg("propertyCode", log2_size).alias("codes"))
+
+    def merge(state: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if state is None else state.unionByName(new).groupBy(*key).agg(F.hll_union_agg("codes").alias("codes"))
+
+    summaries = merge_incrementally(spark, root, read_raw(spark, raw_dir, "listing_snapshot"), summarise, merge)
+    periods = F.explode(F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("snapshot_date", p).alias("period_start")) for p in ("month", "quarter", "year")]))
+    return summaries.select("district_id", "codes", periods.alias("p")).groupBy("district_id", "p.period", "p.period_start").agg(
+        F.count(F.lit(1)).alias("snapshots"), F.hll_sketch_estimate(F.hll_union_agg("codes")).alias("approx_listings")
+    )
+
+
 def approx_frequent_spellings(spark: SparkSession, raw_dir: str, min_share: float = 0.01) -> DataFrame:
     """Raw neighbourhood spellings making up at least ``min_share`` of all
     listing rows. Counts are exact (a map-side combined count per value), which

@@ -3,10 +3,11 @@ smallest scale and on the tables with nulls, repeats and repeated keys."""
 
 import pytest
 
-from placeweave.plans import analytics, audits, history, indicators, market, pipeline, publish, upkeep
+from placeweave.plans import analytics, audits, history, indicators, location, market, panel, pipeline, publish, upkeep
 from placeweave.plans import duckdb_sql as ref
 from placeweave.streaming import listings as listing_streams
 from placeweave.streaming import unemployment as unemployment_streams
+from placeweave.streaming import withdrawals
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -75,6 +76,10 @@ CASES = [
     (listing_streams.stream_listing_enrichment, ref.LISTINGS_WITH_UNEMPLOYMENT_SQL),
     (listing_streams.stream_daily_price_by_neighbourhood, ref.STREAM_DAILY_PRICE_BY_NEIGHBOURHOOD_SQL),
     (unemployment_streams.stream_unemployment_records, ref.UNEMPLOYMENT_RECORD_UPSERT_SQL),
+    (withdrawals.stream_withdrawal_alerts, ref.STREAM_WITHDRAWAL_ALERTS_SQL),
+    (location.comparable_listings, ref.COMPARABLE_LISTINGS_SQL),
+    (location.listing_hotspots, ref.LISTING_HOTSPOTS_SQL),
+    (panel.neighbourhood_year_panel, ref.NEIGHBOURHOOD_YEAR_PANEL_SQL),
 ]
 
 

@@ -5,7 +5,9 @@ import os
 
 import pytest
 
-from placeweave.plans import analytics
+from placeweave.plans import analytics, history
+from placeweave.sources.tables import read_raw
+from tests.oracle import rows_of
 
 PORTAL = (
     "propertyCode string, source_file string, price double, propertyType string, size double, rooms long, bathrooms long, floor string, "
@@ -50,3 +52,21 @@ def test_price_changes_over_all_codes(spark, offers):
     (row,) = analytics.dwelling_price_changes(spark, offers).collect()
     assert tuple(row)[:9] == ("10", 3, 2, dt.date(2024, 1, 5), dt.date(2024, 6, 1), 300_000.0, 270_000.0, 270_000.0, 300_000.0)
     assert row.change_pct == pytest.approx(-10)
+
+
+@pytest.mark.parametrize("tables", ["sf_medium", "odd_dir"])
+def test_competing_offers_equal_a_plain_join(spark, request, tables):
+    """Every ad is compared with every listing of its dwelling, then with every price version."""
+    raw = request.getfixturevalue(tables)
+    read_raw(spark, raw, "agency_listing").select("propertyCode", "agency", "listed_on", "price").distinct().createOrReplaceTempView("ads")
+    analytics.property_entity_resolution(spark, raw).createOrReplaceTempView("dwellings")
+    history.listing_time_on_market(spark, raw).createOrReplaceTempView("stays")
+    history.listing_price_history(spark, raw).createOrReplaceTempView("versions")
+    plain = spark.sql("""
+        SELECT a.propertyCode, agency, listed_on, a.price, s.propertyCode, v.price, try_divide(100 * (a.price - v.price), v.price)
+        FROM ads a JOIN dwellings d ON d.propertyCode = a.propertyCode JOIN dwellings e ON e.dwelling_id = d.dwelling_id
+        JOIN stays s ON s.propertyCode = e.propertyCode AND listed_on BETWEEN first_seen AND last_seen
+        JOIN versions v ON v.propertyCode = s.propertyCode AND valid_from <= listed_on AND (valid_to IS NULL OR valid_to > listed_on)""")
+    expected = rows_of(plain)
+    assert expected or tables == "odd_dir"
+    assert rows_of(analytics.competing_offers(spark, raw)) == expected

@@ -8,6 +8,7 @@ from placeweave.plans import publish
 from placeweave.plans.history import unemployment_record_upsert
 from placeweave.streaming import listings as ls
 from placeweave.streaming import unemployment as us
+from placeweave.streaming import withdrawals as wd
 from tests.oracle import rows_of
 
 OTHER_TABLES = ["official_lookup", "portal_lookup", "income_row"]
@@ -95,3 +96,23 @@ def test_record_upsert_stream_in_pieces(spark, sf_small, scratch):
         pq.write_table(piece, path)
         out = us.stream_unemployment_records(spark, raw, run_dir=run)
     assert rows_of(out) == rows_of(unemployment_record_upsert(spark, sf_small))
+
+
+def test_withdrawal_alerts_are_raised_once(spark, sf_small, scratch):
+    """Each run adds a file; an alert keeps the number of the run that raised it."""
+    raw, run = os.path.join(scratch, "raw"), os.path.join(scratch, "run")
+    os.makedirs(raw)
+    raised = {}
+    for number, (path, piece) in enumerate(stage(sf_small, raw, "listing_snapshot", 3), start=1):
+        pq.write_table(piece, path)
+        out = wd.stream_withdrawal_alerts(spark, raw, run_dir=run)
+        alerts = spark.read.parquet(os.path.join(run, "alerts", f"v={number}", "data"))
+        now = {(r.propertyCode, r.last_seen): r.run for r in alerts.collect()}
+        assert all(r == raised.get(key, number) for key, r in now.items())
+        raised |= now
+    assert set(raised.values()) == {1, 2, 3}
+    whole = rows_of(wd.stream_withdrawal_alerts(spark, sf_small))
+    assert rows_of(out) == whole
+    # A restart without new rows raises nothing.
+    assert rows_of(wd.stream_withdrawal_alerts(spark, raw, run_dir=run)) == whole
+    assert spark.read.parquet(os.path.join(run, "alerts", "v=4", "data")).where("run = 4").count() == 0
