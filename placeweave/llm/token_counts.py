@@ -31,17 +31,21 @@ NO_RANK = np.iinfo(np.int64).max
 @dataclass
 class MergeTable:
     """Pairs of symbols that form a piece. ``pairs`` is sorted and holds
-    ``left * symbols + right``; ``rank`` and ``result`` go with it. ``early``
-    marks symbols that can merge on at a better rank than their own."""
+    ``left * symbols + right``; ``rank`` and ``result`` go with it. ``inside``
+    holds, written likewise, the characters that stand side by side in some
+    piece. ``early`` marks symbols that can merge on at a better rank than
+    their own, and ``longest`` is the length of the longest piece."""
 
     symbol_of: dict[str, int]
     symbols: int
     pairs: np.ndarray
     rank: np.ndarray
     result: np.ndarray
+    inside: np.ndarray
     early: np.ndarray
     in_vocabulary: np.ndarray
     breaks_lines: bool
+    longest: int
 
     @classmethod
     def load(cls, model_path: str) -> MergeTable:
@@ -59,6 +63,7 @@ class MergeTable:
             for p, score in pieces.items() for i in range(1, len(p)) if p[:i] in symbol_of and p[i:] in symbol_of
         ]
         pairs, rank, result = np.array(sorted(rows), np.int64).reshape(-1, 3).T
+        inside = np.unique([symbol_of[a] * symbols + symbol_of[b] for p in pieces for a, b in zip(p, p[1:])])
         own = np.full(symbols, -1, np.int64)
         own[result] = rank
         early = np.zeros(symbols, dtype=bool)
@@ -66,7 +71,8 @@ class MergeTable:
             early[part[rank <= own[part]]] = True
         known = np.zeros(symbols, dtype=bool)
         known[: len(pieces)] = True
-        return cls(symbol_of, symbols, pairs, rank, result, early, known, not any("\n" in p[1:] or "\n" in p[:-1] for p in pieces))
+        breaks_lines = not any("\n" in p[1:] or "\n" in p[:-1] for p in pieces)
+        return cls(symbol_of, symbols, pairs, rank, result, inside, early, known, breaks_lines, max(map(len, pieces)))
 
     def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and result of each pair; NO_RANK where it forms no piece."""
@@ -83,8 +89,15 @@ class MergeTable:
         lookup = np.array([self.symbol_of.get(chr(c), self.symbols - 1) for c in distinct], np.int64)
         n_bytes = np.array([len(chr(c).encode()) for c in distinct], np.int64)
         symbol, weight = lookup[inverse], n_bytes[inverse]
-        owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        tokens = np.zeros(len(texts), np.int64)
+        starts = np.cumsum([0, *[len(t) for t in texts[:-1]]])
+        # No merge crosses two characters that no piece holds side by side, so a
+        # long string without spaces falls into many short stretches.
+        begins = np.ones(len(symbol), dtype=bool)
+        begins[1:] = ~np.isin(symbol[:-1] * self.symbols + symbol[1:], self.inside)
+        begins[starts] = True
+        owner, place = np.cumsum(begins) - 1, np.arange(len(symbol))
+        first_stretch = owner[starts]
+        tokens = np.zeros(owner[-1] + 1, np.int64)
         while True:
             rank = np.full(len(symbol), NO_RANK)
             result = np.zeros(len(symbol), np.int64)
@@ -98,21 +111,23 @@ class MergeTable:
             done = np.repeat(best == NO_RANK, sizes)
             np.add.at(tokens, owner[done], np.where(self.in_vocabulary[symbol[done]], 1, weight[done]))
             if done.all():
-                return tokens
+                return np.add.reduceat(tokens, first_stretch)
             live = ~done
-            symbol, weight, owner, rank, result = symbol[live], weight[live], owner[live], rank[live], result[live]
+            symbol, weight, owner, place, rank, result = (x[live] for x in (symbol, weight, owner, place, rank, result))
             sizes, best = sizes[best != NO_RANK], best[best != NO_RANK]
             chosen = np.flatnonzero(rank == np.repeat(best, sizes))
             # In order from the left: a merge takes the symbol to its right, and
-            # waits if the piece just made might merge on before the next pair.
+            # waits if the piece just made might merge on before the next pair. Two
+            # pieces can't reach the same character from twice their greatest length.
             first = np.concatenate([[True], owner[chosen[1:]] != owner[chosen[:-1]]])
             chain = np.concatenate([[False], (chosen[1:] == chosen[:-1] + 1)]) & ~first
             run = np.arange(len(chosen)) - np.maximum.accumulate(np.where(chain, 0, np.arange(len(chosen))))
-            chosen = chosen[np.where(self.early[result[chosen]], first, run % 2 == 0)]
+            apart = first | (np.diff(place[chosen], prepend=0) >= 2 * self.longest)
+            chosen = chosen[np.where(self.early[result[chosen]], apart, run % 2 == 0)]
             symbol[chosen] = result[chosen]
             stays = np.ones(len(symbol), dtype=bool)
             stays[chosen + 1] = False
-            symbol, weight, owner = symbol[stays], weight[stays], owner[stays]
+            symbol, weight, owner, place = symbol[stays], weight[stays], owner[stays], place[stays]
 
 
 def pre_tokens(buffer: np.ndarray, offsets: np.ndarray, breaks_lines: bool) -> np.ndarray:

@@ -1,10 +1,13 @@
 """Token counts and packed ids against the tokenizer libraries."""
 
+import base64
 import os
 import random
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from tokenizers import Tokenizer
 
 from placeweave.llm.packing import Example, Limits, Packer, pack_texts
 from placeweave.llm.queries import document_tokens, packed_documents
-from placeweave.llm.token_counts import token_count
+from placeweave.llm.token_counts import TokenCounter, token_count
 
 
 def path(name):
@@ -35,6 +38,20 @@ def test_counts_equal_the_library(spark):
     assert got == {i: len(model.encode(t or "")) for i, t in enumerate(texts)}
 
 
+def test_long_strings_without_spaces():
+    """Made-up data addresses and glued words: exact, and quick although nothing cuts them into words."""
+    draw = random.Random(3)
+    words = ["the", "house", "report", "ing", "es", "casa", "barri", "0", "Xy", "==", "ttt"]
+    texts = [base64.b64encode(draw.randbytes(60_000)).decode(), "".join(draw.choice(words) for _ in range(20_000))]
+    texts += ["".join(draw.choice(words[:n]) for _ in range(400)) for n in range(1, 12) for _ in range(20)]
+    model = sentencepiece.SentencePieceProcessor(model_file=path("piece_bpe_32k.model"))
+    counter = TokenCounter(path("piece_bpe_32k.model"))
+    began = time.process_time()
+    got = counter.count(pa.array(texts))
+    assert time.process_time() - began < 20
+    assert got.tolist() == [len(model.encode(t)) for t in texts]
+
+
 def check_sequences(pieces, limits):
     ordered = pieces.sort_values(["sequence_id", "offset"])
     groups = ordered.groupby("sequence_id")["length"]
