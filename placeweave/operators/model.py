@@ -1,9 +1,10 @@
 """Price-per-m² model: a linear model over a listing's own earlier asking
-price per m² and its neighbourhood's training median.
+price per m², its neighbourhood's training median and its attributes.
 
 Listings recur across snapshots, so the strongest signal for a listing is its
 own most recent earlier price per m²; listings never seen before fall back
-to their neighbourhood's median. Spark ML's linear regression learns how
+to their neighbourhood's median, corrected for size, rooms, type, lift and
+outlook. Spark ML's linear regression learns how
 much to trust each. Features for a row never use that row's own price: in
 training, the prior is the listing's value on an earlier snapshot date; when
 scoring, it is the listing's last value in the training period.
@@ -19,7 +20,10 @@ from pyspark.sql import functions as F
 from placeweave.operators.quantiles import exact_quantile
 from placeweave.operators.reconcile import broadcast_if_small
 
-FEATURES = ["prior_or_zero", "has_prior", "area_median", "area_median_unseen"]
+# Types that differ from the usual flat.
+TYPES = ["chalet", "penthouse", "studio"]
+ATTRIBUTES = ["size", "rooms", "bathrooms", "hasLift", "exterior"]
+FEATURES = ["prior_or_zero", "has_prior", "area_median", "area_median_unseen", *[f"{c}_unseen" for c in [*ATTRIBUTES, *TYPES]]]
 
 
 def one_row_per_snapshot(listings: DataFrame) -> DataFrame:
@@ -27,7 +31,7 @@ def one_row_per_snapshot(listings: DataFrame) -> DataFrame:
     on ties the lowest price, then the highest price per m²; then only rows with
     a positive price per m²."""
     order = F.struct(F.col("fetched_at"), (-F.col("price")).alias("neg_price"), F.col("priceByArea"))
-    cols = ["neighborhood_id", "priceByArea", "size", "rooms"]
+    cols = ["neighborhood_id", "priceByArea", "propertyType", *ATTRIBUTES]
     best = listings.groupBy("propertyCode", "snapshot_date").agg(F.max_by(F.struct(*cols), order).alias("r"))
     return best.select("propertyCode", "snapshot_date", "r.*").where(F.col("priceByArea") > 0)
 
@@ -51,12 +55,16 @@ def with_features(rows: DataFrame, prior: DataFrame, per_area: DataFrame, overal
     out = rows.join(prior, keys, "left").join(broadcast_if_small(per_area), "neighborhood_id", "left")
     seen_area = F.col("area_median").isNotNull()
     median = F.coalesce(F.col("area_median"), F.lit(overall).cast("double"))
+    # A listing's own earlier price already reflects its attributes.
+    unseen = lambda value: F.when(F.col("prior").isNull(), F.coalesce(value.cast("double"), F.lit(0.0))).otherwise(0.0)
     return out.select(
         *rows.columns,
         F.coalesce(F.col("prior"), F.lit(0.0)).alias("prior_or_zero"),
         F.col("prior").isNotNull().cast("double").alias("has_prior"),
         median.alias("area_median"),
-        F.when(F.col("prior").isNull(), median).otherwise(0.0).alias("area_median_unseen"),
+        unseen(median).alias("area_median_unseen"),
+        *[unseen(F.col(c)).alias(f"{c}_unseen") for c in ATTRIBUTES],
+        *[unseen(F.col("propertyType") == t).alias(f"{t}_unseen") for t in TYPES],
         seen_area.alias("area_seen"),
     )
 

@@ -40,7 +40,7 @@ def stream_listing_ingest(
 
 
 def _first_arrivals(batch: DataFrame) -> DataFrame:
-    """Earliest-fetched row per (propertyCode, source_file) within one batch."""
+    """Earliest-fetched row per (propertyCode, source_file)."""
     payload = [c for c in batch.columns if c not in ("propertyCode", "source_file")]
     firsts = batch.groupBy("propertyCode", "source_file").agg(
         F.min_by(F.struct(*payload), F.col("fetched_at")).alias("r")
@@ -59,8 +59,9 @@ def stream_listing_dedup(
     repeats and rows fetched more than ``max_lateness_days`` after their
     snapshot date.
 
-    Each batch keeps its earliest row per key and drops keys that an earlier
-    batch already emitted. Because rows later than the limit are dropped, a
+    Each batch keeps its earliest row per key and drops it if an earlier batch
+    already emitted one fetched no later. An earlier row that arrives in a later
+    batch is kept too, and takes the other's place when the table is read. Because rows later than the limit are dropped, a
     key can only recur within ``max_lateness_days`` of its snapshot date, so
     the lookup of emitted keys reads only the output partitions of snapshot
     dates from the batch's oldest onwards: the state it consults is bounded by
@@ -81,8 +82,9 @@ def stream_listing_dedup(
         if emitted is not None:
             seen = emitted.where(
                 (F.col("batch_id") < batch_id) & (F.col("snapshot_date") >= F.lit(oldest))
-            ).select("propertyCode", "source_file")
-            firsts = firsts.join(seen, ["propertyCode", "source_file"], "left_anti")
+            ).select(F.col("propertyCode").alias("code"), F.col("source_file").alias("file"), F.col("fetched_at").alias("at"))
+            known = (F.col("propertyCode") == F.col("code")) & (F.col("source_file") == F.col("file")) & (F.col("fetched_at") >= F.col("at"))
+            firsts = firsts.join(seen, known, "left_anti")
         firsts.write.mode("overwrite").partitionBy("snapshot_date").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
     q = (
@@ -95,7 +97,7 @@ def stream_listing_dedup(
     emitted = read_if_present(spark, out)
     if emitted is None:
         return spark.createDataFrame([], rows.schema).select(*LISTING_COLUMNS)
-    return emitted.select(*LISTING_COLUMNS)
+    return _first_arrivals(emitted.select(*LISTING_COLUMNS)).select(*LISTING_COLUMNS)
 
 
 def _static_totals(inp: Inputs) -> DataFrame:

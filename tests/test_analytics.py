@@ -80,5 +80,7 @@ def test_clusters_and_index_are_consistent(spark, sf_small):
 def test_price_model_settles_ties_by_price_per_area(spark):
     schema = "propertyCode string, snapshot_date string, fetched_at int, price double, neighborhood_id string, priceByArea double, size double, rooms int"
     rows = [("a", "d", 2, 100.0, "x", area, 50.0, 2) for area in (3.0, 7.0, 5.0)] + [("a", "d", 2, 120.0, "x", 9.0, 50.0, 2), ("a", "d", 1, 1.0, "x", 11.0, 50.0, 2)]
+    others = {c: F.lit(None) for c in ["propertyType", *md.ATTRIBUTES] if c not in schema}
     for order in (rows, rows[::-1]):
-        assert [r.priceByArea for r in md.one_row_per_snapshot(spark.createDataFrame(order, schema)).collect()] == [7.0]
+        listings = spark.createDataFrame(order, schema).withColumns(others)
+        assert [r.priceByArea for r in md.one_row_per_snapshot(listings).collect()] == [7.0]

@@ -67,6 +67,17 @@ def test_dedup_over_several_batches(spark, sf_small, scratch):
     assert many.count() == many.select("propertyCode", "source_file").distinct().count()
 
 
+def test_dedup_keeps_the_earliest_row_that_arrives_last(spark, sf_small, scratch):
+    """Files arrive newest first, so each later batch brings earlier rows."""
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(raw)
+    keys = ["propertyCode", "source_file", "fetched_at"]
+    for path, piece in reversed(stage(sf_small, raw, "listing_snapshot", 3)):
+        pq.write_table(piece, path)
+        many = ls.stream_listing_dedup(spark, raw, run_dir=os.path.join(scratch, "run"))
+    assert rows_of(many.select(*keys)) == rows_of(ls.stream_listing_dedup(spark, sf_small).select(*keys))
+
+
 def test_daily_price_resumes_in_any_order(spark, sf_small, scratch):
     """Files arrive newest first, and each call goes on where the last one stopped."""
     raw = os.path.join(scratch, "raw")
