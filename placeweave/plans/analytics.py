@@ -72,41 +72,47 @@ def name_variant_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
 DWELLING_CELL_DEG = 0.00045
 
 
+def _dwelling_links(offers: DataFrame, attrs: list[str]) -> DataFrame:
+    """(src, dst): each code and the smallest code of every block that it shares.
+
+    A block is the attributes plus a cell on one of four grids offset by half a
+    cell, so two codes closer than half a cell in both coordinates always share
+    one. Most blocks hold a single code and drop out before any codes are linked."""
+    s = DWELLING_CELL_DEG
+    rows = stored(offers.dropna(subset=["propertyCode", "latitude", "longitude", "size"]).distinct(), "offers")
+    same = [F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in attrs]
+    grids = [
+        F.concat_ws("|", F.lit(f"{a}{b}"), *same, F.floor(F.col("latitude") / s + a).cast("string"), F.floor(F.col("longitude") / s + b).cast("string"))
+        for a, b in ((0.0, 0.0), (0.5, 0.0), (0.0, 0.5), (0.5, 0.5))
+    ]
+    blocks = rows.select("propertyCode", F.explode(F.array(*grids)).alias("block"))
+    shared = blocks.groupBy("block").agg(F.min("propertyCode").alias("low"), F.max("propertyCode").alias("high")).where("low < high")
+    found = blocks.join(shared.select("block", "low"), "block").where("propertyCode > low")
+    return found.select(F.col("propertyCode").alias("src"), F.col("low").alias("dst")).distinct()
+
+
 def property_entity_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cluster the codes of portal listings and agency ads that describe one
     dwelling (relistings under new codes, the same flat offered by several agencies).
 
-    Each code is linked to a block per shifted grid: its attributes plus its
-    cell on four grids offset by half a cell, so two codes closer than half a
-    cell in both coordinates always share a block. Codes are clustered by
-    connected components over code-block links; no pairs of codes are formed."""
+    Codes are clustered by connected components over links to the smallest code
+    of each block they share; no pairs of codes are formed."""
     inp = Inputs(spark, raw_dir)
-    s = DWELLING_CELL_DEG
     attrs = ["propertyType", "size", "rooms", "bathrooms", "floor"]
     offers = inp.listings.select("propertyCode", *attrs, "latitude", "longitude").unionByName(
         inp.agency_ads.select("propertyCode", *attrs, "latitude", "longitude")
     )
-    rows = offers.dropna(subset=["latitude", "longitude", "size"]).distinct()
-    grids = []
-    for a, b in ((0.0, 0.0), (0.5, 0.0), (0.0, 0.5), (0.5, 0.5)):
-        block = F.concat_ws(
-            "|", F.lit(f"{a}{b}"), *[F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in attrs],
-            F.floor(F.col("latitude") / s + a).cast("string"), F.floor(F.col("longitude") / s + b).cast("string"),
-        )
-        grids.append(rows.select(F.concat(F.lit("c:"), "propertyCode").alias("src"), F.concat(F.lit("b:"), block).alias("dst")))
-    edges = grids[0]
-    for g in grids[1:]:
-        edges = edges.unionByName(g)
-    # Codes without coordinates or size match nothing and stay on their own.
-    codes = offers.where("propertyCode is not null").select(F.concat(F.lit("c:"), "propertyCode").alias("node")).distinct()
-    labels = connected_components(codes, edges).where(F.col("node").startswith("c:"))
-    per = labels.select(F.regexp_replace("node", "^c:", "").alias("propertyCode"), "component")
+    links = stored(_dwelling_links(offers, attrs), "dwelling-links")
+    labels = stored(connected_components(links.select(F.col("src").alias("node")).limit(0), links), "dwellings")
     # Per-cluster figures come from a map-side combined aggregate, not a window,
     # so one very large cluster never has to fit in one task.
-    sizes = per.groupBy("component").agg(
-        F.min("propertyCode").alias("dwelling_id"), F.count(F.lit(1)).alias("dwelling_codes")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("dwelling_codes"))
+    shared = labels.join(sizes, "component").select(F.col("node").alias("propertyCode"), F.col("component").alias("dwelling_id"), "dwelling_codes")
+    # Codes that share no block, or lack coordinates or size, stay on their own.
+    codes = offers.where("propertyCode is not null").select("propertyCode").distinct()
+    return codes.join(shared, "propertyCode", "left").select(
+        "propertyCode", F.coalesce("dwelling_id", "propertyCode").alias("dwelling_id"), F.coalesce("dwelling_codes", F.lit(1)).alias("dwelling_codes")
     )
-    return per.join(sizes, "component").select("propertyCode", "dwelling_id", "dwelling_codes")
 
 
 def dwelling_price_changes(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ def test_clusters_and_index_are_consistent(spark, sf_small):
         assert c == min(members)
         assert all(r.cluster_size == len(by_cluster[r.cluster]) for r in clusters if r.cluster == c)
     dwellings = analytics.property_entity_resolution(spark, sf_small)
-    codes = Inputs(spark, sf_small).listings.where(F.col("latitude").isNotNull() & F.col("size").isNotNull()).select("propertyCode").distinct().count()
+    inp = Inputs(spark, sf_small)
+    codes = inp.listings.select("propertyCode").union(inp.agency_ads.select("propertyCode")).distinct().count()
     assert dwellings.count() == codes
     index = analytics.listing_price_index(spark, sf_small).orderBy("month").collect()
     assert math.isclose(index[0]["index"], 100.0)

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from placeweave.operators.graph import connected_components
 from placeweave.plans import analytics, history
 from placeweave.sources.tables import read_raw
 from tests.oracle import rows_of
@@ -70,3 +71,17 @@ def test_competing_offers_equal_a_plain_join(spark, request, tables):
     expected = rows_of(plain)
     assert expected or tables == "odd_dir"
     assert rows_of(analytics.competing_offers(spark, raw)) == expected
+
+
+@pytest.mark.parametrize("job", [analytics.property_entity_resolution])
+def test_only_codes_that_meet_are_linked(spark, offers, monkeypatch, job):
+    """Most dwellings have one code; clustering them would only cost time."""
+    linked = []
+
+    def clustered(nodes, edges):
+        linked.extend(edges.collect())
+        return connected_components(nodes, edges)
+
+    monkeypatch.setattr(analytics, "connected_components", clustered)
+    job(spark, offers).collect()
+    assert linked and {code for link in linked for code in link} == {"10", "11", "90"}
