@@ -143,7 +143,7 @@ def competing_offers(spark: SparkSession, raw_dir: str) -> DataFrame:
     so a dwelling relisted for years is not compared with all its past offers."""
     inp = Inputs(spark, raw_dir)
     dwellings = stored(property_entity_resolution(spark, raw_dir).where("dwelling_codes > 1").select("propertyCode", "dwelling_id"), "dwellings")
-    daily = hs.daily_prices(inp.formatted_listings()).join(dwellings, "propertyCode", "left_semi").checkpoint()
+    daily = stored(hs.daily_prices(inp.formatted_listings().join(dwellings, "propertyCode", "left_semi")), "daily-prices")
     last_seen = daily.groupBy("propertyCode").agg(F.max("snapshot_date").alias("last_seen"))
     until = F.coalesce(F.date_sub("valid_to", 1), "last_seen")
     months = F.sequence(F.trunc("valid_from", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))

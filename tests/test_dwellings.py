@@ -6,6 +6,7 @@ import os
 import pytest
 
 from placeweave.operators.graph import connected_components
+from placeweave.operators.history import daily_prices
 from placeweave.plans import analytics, history
 from placeweave.sources.tables import read_raw
 from tests.oracle import rows_of
@@ -85,3 +86,16 @@ def test_only_codes_that_meet_are_linked(spark, offers, monkeypatch, job):
     monkeypatch.setattr(analytics, "connected_components", clustered)
     job(spark, offers).collect()
     assert linked and {code for link in linked for code in link} == {"10", "11", "90"}
+
+
+def test_competing_offers_read_prices_of_shared_dwellings_only(spark, sf_small, monkeypatch):
+    priced = []
+
+    def daily(listings):
+        priced.extend(r.propertyCode for r in listings.select("propertyCode").distinct().collect())
+        return daily_prices(listings)
+
+    monkeypatch.setattr(analytics.hs, "daily_prices", daily)
+    analytics.competing_offers(spark, sf_small)
+    shared = {r.propertyCode for r in analytics.property_entity_resolution(spark, sf_small).where("dwelling_codes > 1").collect()}
+    assert priced and set(priced) <= shared
