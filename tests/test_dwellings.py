@@ -74,7 +74,7 @@ def test_competing_offers_equal_a_plain_join(spark, request, tables):
     assert rows_of(analytics.competing_offers(spark, raw)) == expected
 
 
-@pytest.mark.parametrize("job", [analytics.property_entity_resolution])
+@pytest.mark.parametrize("job", [analytics.property_entity_resolution, analytics.dwelling_price_changes])
 def test_only_codes_that_meet_are_linked(spark, offers, monkeypatch, job):
     """Most dwellings have one code; clustering them would only cost time."""
     linked = []
