@@ -120,11 +120,13 @@ def month_of(instant: str) -> Column:
     return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(F.col(instant)) / 86400).cast("int")), "month")
 
 
-def arrived_in(table: DataFrame, month: datetime.date) -> DataFrame:
-    """The rows of ``table`` fetched in a UTC month."""
-    start = datetime.datetime(month.year, month.month, 1, tzinfo=datetime.timezone.utc)
-    end = (start + datetime.timedelta(days=32)).replace(day=1)
-    return table.where((F.col("fetched_at") >= F.lit(start)) & (F.col("fetched_at") < F.lit(end)))
+def by_month(table: DataFrame, months: list[datetime.date], label: str) -> DataFrame:
+    """The rows of ``table`` fetched in these UTC months, stored in a folder per
+    ``month``, so that each month is read without the others."""
+    path = shared_folder(table.sparkSession, label)
+    rows = table.withColumn("month", month_of("fetched_at"))
+    rows.where(F.col("month").isin(months)).write.option("compression", "zstd").partitionBy("month").parquet(path)
+    return table.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def incremental_publication(spark: SparkSession, raw_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -137,8 +139,12 @@ def incremental_publication(spark: SparkSession, raw_dir: str, state_dir: str |
     inp = Inputs(spark, raw_dir)
     months = inp.listings.select(month_of("fetched_at").alias("m")).unionByName(inp.pages.select(month_of("fetched_at").alias("m")))
     published = PublishedListings(spark, state_dir or shared_folder(spark, "upkeep"), inp.portal, inp.official, inp.city)
-    for row in months.where("m is not null").distinct().orderBy("m").collect():
-        published.apply(row.m, arrived_in(inp.listings, row.m), arrived_in(inp.pages, row.m))
+    applied = {r.batch for r in published.report().collect()}
+    new = [r.m for r in months.where("m is not null").distinct().orderBy("m").collect() if r.m not in applied]
+    if new:
+        arrived = [by_month(table, new, label) for table, label in ((inp.listings, "listings"), (inp.pages, "pages"))]
+        for month in new:
+            published.apply(month, *[table.where(F.col("month") == month).drop("month") for table in arrived])
     report = published.report()
     if not report.isEmpty():
         write_table(published.rows(), inp.out("incremental_publication", "exploitation", "listings_unemployment"))

@@ -27,3 +27,14 @@ def test_two_batches_equal_one_table_and_repeats_change_nothing(spark, sf_small,
     again = upkeep.PublishedListings(spark, scratch, inp.portal, inp.official)
     again.apply(dt.date(2023, 9, 1), inp.listings.where(late), inp.pages.where(late))
     assert rows_of(again.rows()) == published and rows_of(again.report()) == report
+
+
+def test_each_month_reads_its_own_rows_only(spark, sf_small, scratch, monkeypatch):
+    plans = {}
+
+    def planned(self, batch, listings, pages):
+        plans[batch] = listings._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(upkeep.PublishedListings, "apply", planned)
+    upkeep.incremental_publication(spark, sf_small, scratch)
+    assert len(plans) > 1 and all("PartitionFilters: [isnotnull(month" in plan for plan in plans.values())
