@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from placeweave.operators import neighbours
 from placeweave.operators.hotspots import hotspots
 from placeweave.operators.neighbours import nearest_offers
 
@@ -39,6 +40,16 @@ def test_nearest_offers_equal_brute_force(spark, small):
         assert [(round(n.km, 9), n.code, n.value) for n in row.nearest] == best
 
 
+def test_runs_settle_nearly_all_offers(spark, monkeypatch):
+    """Only offers that no run settles are paired with others, so few rows are shuffled."""
+    r, left = random.Random(7), []
+    rows = [(1, f"{i}", 41 + r.random() / 10, 2 + r.random() / 10, 1.0) for i in range(5000)]
+    around = neighbours._around
+    monkeypatch.setattr(neighbours, "_around", lambda pending, *rest: left.append(pending.count()) or around(pending, *rest))
+    found = nearest_offers(spark.createDataFrame(rows, OFFER), ["market"], 3, small=500)
+    assert found.where("size(nearest) = 3").count() == 5000 and sum(left) < 250
+
+
 def test_hotspots_join_at_corners(spark):
     """Cells (0, 0), (1, 1) and (5, 5) are dense; the first two touch at a corner."""
     crowd = lambda cell, codes: [(c, cell + 0.5, cell + 0.5) for c in codes]
