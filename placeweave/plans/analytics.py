@@ -79,35 +79,45 @@ def _dwelling_links(offers: DataFrame, attrs: list[str]) -> DataFrame:
     cell, so two codes closer than half a cell in both coordinates always share
     one. Most blocks hold a single code and drop out before any codes are linked."""
     s = DWELLING_CELL_DEG
-    rows = stored(offers.dropna(subset=["propertyCode", "latitude", "longitude", "size"]).distinct(), "offers")
-    same = [F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in attrs]
+    rows = offers.dropna(subset=["propertyCode", "latitude", "longitude", "size"]).distinct()
+    same = [F.coalesce(F.col(c).cast("string"), F.lit("?")).alias(c) for c in attrs]
+    # Offers with equal attributes are brought together once, whatever blocks they fall into.
+    alike = rows.select("propertyCode", *same, "latitude", "longitude").repartition(*attrs)
     grids = [
-        F.concat_ws("|", F.lit(f"{a}{b}"), *same, F.floor(F.col("latitude") / s + a).cast("string"), F.floor(F.col("longitude") / s + b).cast("string"))
+        F.struct(F.lit(a).alias("up"), F.lit(b).alias("right"), F.floor(F.col("latitude") / s + a).alias("i"), F.floor(F.col("longitude") / s + b).alias("j"))
         for a, b in ((0.0, 0.0), (0.5, 0.0), (0.0, 0.5), (0.5, 0.5))
     ]
-    blocks = rows.select("propertyCode", F.explode(F.array(*grids)).alias("block"))
-    shared = blocks.groupBy("block").agg(F.min("propertyCode").alias("low"), F.max("propertyCode").alias("high")).where("low < high")
-    found = blocks.join(shared.select("block", "low"), "block").where("propertyCode > low")
-    return found.select(F.col("propertyCode").alias("src"), F.col("low").alias("dst")).distinct()
+    blocks = alike.select("propertyCode", *attrs, F.explode(F.array(*grids)).alias("cell"))
+    low = F.min("propertyCode").over(Window.partitionBy(*attrs, "cell"))
+    return blocks.select(F.col("propertyCode").alias("src"), low.alias("dst")).where("src > dst").distinct()
 
 
-def property_entity_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Cluster the codes of portal listings and agency ads that describe one
-    dwelling (relistings under new codes, the same flat offered by several agencies).
+def _shared_dwellings(offers: DataFrame, attrs: list[str]) -> DataFrame:
+    """(propertyCode, dwelling_id, dwelling_codes) of the codes that share a dwelling.
 
     Codes are clustered by connected components over links to the smallest code
     of each block they share; no pairs of codes are formed."""
-    inp = Inputs(spark, raw_dir)
-    attrs = ["propertyType", "size", "rooms", "bathrooms", "floor"]
-    offers = inp.listings.select("propertyCode", *attrs, "latitude", "longitude").unionByName(
-        inp.agency_ads.select("propertyCode", *attrs, "latitude", "longitude")
-    )
     links = stored(_dwelling_links(offers, attrs), "dwelling-links")
     labels = stored(connected_components(links.select(F.col("src").alias("node")).limit(0), links), "dwellings")
     # Per-cluster figures come from a map-side combined aggregate, not a window,
     # so one very large cluster never has to fit in one task.
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("dwelling_codes"))
-    shared = labels.join(sizes, "component").select(F.col("node").alias("propertyCode"), F.col("component").alias("dwelling_id"), "dwelling_codes")
+    return labels.join(sizes, "component").select(F.col("node").alias("propertyCode"), F.col("component").alias("dwelling_id"), "dwelling_codes")
+
+
+DWELLING_ATTRIBUTES = ["propertyType", "size", "rooms", "bathrooms", "floor"]
+
+
+def _all_offers(inp: Inputs) -> DataFrame:
+    columns = ["propertyCode", *DWELLING_ATTRIBUTES, "latitude", "longitude"]
+    return inp.listings.select(*columns).unionByName(inp.agency_ads.select(*columns))
+
+
+def property_entity_resolution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cluster the codes of portal listings and agency ads that describe one
+    dwelling (relistings under new codes, the same flat offered by several agencies)."""
+    offers = _all_offers(Inputs(spark, raw_dir))
+    shared = _shared_dwellings(offers, DWELLING_ATTRIBUTES)
     # Codes that share no block, or lack coordinates or size, stay on their own.
     codes = offers.where("propertyCode is not null").select("propertyCode").distinct()
     return codes.join(shared, "propertyCode", "left").select(
@@ -120,7 +130,7 @@ def dwelling_price_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     first to its last offer, over portal listings and agency ads: relisting under
     a new code then hides no price cut. Offers without a price don't count."""
     inp = Inputs(spark, raw_dir)
-    dwellings = property_entity_resolution(spark, raw_dir).where("dwelling_codes > 1")
+    dwellings = _shared_dwellings(_all_offers(inp), DWELLING_ATTRIBUTES)
     offers = inp.listings.select("propertyCode", snapshot_date().alias("date"), "price", F.lit(None).cast("string").alias("agency")).unionByName(
         inp.agency_ads.select("propertyCode", F.col("listed_on").alias("date"), "price", "agency")
     )
@@ -142,7 +152,7 @@ def competing_offers(spark: SparkSession, raw_dir: str) -> DataFrame:
     An ad meets only the price periods of its own dwelling that touch its month,
     so a dwelling relisted for years is not compared with all its past offers."""
     inp = Inputs(spark, raw_dir)
-    dwellings = stored(property_entity_resolution(spark, raw_dir).where("dwelling_codes > 1").select("propertyCode", "dwelling_id"), "dwellings")
+    dwellings = stored(_shared_dwellings(_all_offers(inp), DWELLING_ATTRIBUTES).select("propertyCode", "dwelling_id"), "dwellings")
     daily = stored(hs.daily_prices(inp.formatted_listings().join(dwellings, "propertyCode", "left_semi")), "daily-prices")
     last_seen = daily.groupBy("propertyCode").agg(F.max("snapshot_date").alias("last_seen"))
     until = F.coalesce(F.date_sub("valid_to", 1), "last_seen")

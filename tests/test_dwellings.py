@@ -8,6 +8,7 @@ import pytest
 from placeweave.operators.graph import connected_components
 from placeweave.operators.history import daily_prices
 from placeweave.plans import analytics, history
+from placeweave.plans.context import Inputs
 from placeweave.sources.tables import read_raw
 from tests.oracle import rows_of
 
@@ -88,6 +89,13 @@ def test_only_codes_that_meet_are_linked(spark, offers, monkeypatch, job):
     assert linked and {code for link in linked for code in link} == {"10", "11", "90"}
 
 
+def test_offers_are_not_shuffled_for_every_block(spark, offers):
+    """Each offer falls into four blocks; only the links found there are shuffled, once."""
+    links = analytics._dwelling_links(analytics._all_offers(Inputs(spark, offers)), analytics.DWELLING_ATTRIBUTES)
+    after_blocks = links._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    assert after_blocks.count("Exchange") == 1
+
+
 def test_competing_offers_read_prices_of_shared_dwellings_only(spark, sf_small, monkeypatch):
     priced = []
 
