@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from placeweave.plans import landing, pipeline, publish
 from placeweave.sources.files import INCOME_HEADERS
-from placeweave.sources.tables import read_raw
+from placeweave.sources.tables import read_raw, write_table
 from tests.oracle import rows_of
 
 
@@ -48,3 +48,11 @@ def test_pipeline_from_published_files(spark, sf_small, scratch):
     )
     for job in (pipeline.landing_to_formatted, publish.listings_with_unemployment, publish.income_extended):
         assert rows_of(job(spark, raw)) == rows_of(job(spark, sf_small))
+
+
+def test_tables_are_written_compactly(spark, scratch):
+    rows = spark.range(20000).selectExpr("concat('https://www.portal.example/inmueble/', 80000000 + id * 7919 % 99991, '/') AS url").coalesce(1)
+    size = lambda path: sum(os.path.getsize(os.path.join(path, name)) for name in os.listdir(path) if name.startswith("part-"))
+    write_table(rows, f"{scratch}/table")
+    rows.write.option("compression", "snappy").parquet(f"{scratch}/plain")
+    assert size(f"{scratch}/table") < 0.8 * size(f"{scratch}/plain")
